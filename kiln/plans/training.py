@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kiln.functions import arrays as A
 from kiln.operators import metrics as M
 from kiln.operators import training as TR
+from kiln.operators.ordering import row_index
 from kiln.session import new_work_dir
 from kiln.sources.tables import read_table
 
@@ -28,6 +29,14 @@ def samples(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("pred_id", F.col("scores").alias("x"), "label")
 
 
+BATCH_SAMPLES_SQL = """
+SELECT pred_id, ((row_number() OVER (ORDER BY pred_id) - 1) // 128)::BIGINT AS batch,
+  ((row_number() OVER (ORDER BY pred_id) - 1) % 128)::INTEGER AS slot
+FROM predictions
+WHERE label BETWEEN 1 AND 10 AND len(list_filter(scores, lambda x: isnan(x))) = 0
+"""
+
+
 def _model() -> TR.LinearSoftmax:
     return TR.LinearSoftmax(N_CLASSES, N_FEATURES)
 
@@ -134,3 +143,15 @@ def class_accuracy_report(spark: SparkSession, folder: str, steps: int = 3, lr:
     return M.evaluate(held, ["label"], metrics=["top1", "top5", "loss"]).select(
         "label", "n", "top1", "top5", "loss"
     )
+
+
+def sample_batches(spark: SparkSession, folder: str, batch_size: int = 128) -> DataFrame:
+    """(pred_id, batch, slot): samples in pred_id order cut into global mini-batches of
+    ``batch_size``; the last may be short. Positions come from a range-bucketed global index,
+    so no task holds the whole table."""
+    indexed = row_index(samples(spark, folder).select("pred_id"), ["pred_id"], "pred_id")
+    return indexed.select(
+        "pred_id",
+        F.floor(F.col("index") / batch_size).cast("long").alias("batch"),
+        (F.col("index") % batch_size).cast("int").alias("slot"),
+    )
