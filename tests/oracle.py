@@ -78,9 +78,8 @@ def assert_rows_match(cols_a, rows_a, cols_e, rows_e, key, rtol=1e-6, atol=1e-9)
     rows_e = [[_norm(v) for v in r] for r in rows_e]
     assert len(rows_a) == len(rows_e), f"{len(rows_a)} rows, expected {len(rows_e)}"
     kidx = [cols_e.index(k) for k in key] if key else list(range(len(cols_e)))
-    if key:
-        rows_a.sort(key=lambda r: _sort_key(r, kidx))
-        rows_e.sort(key=lambda r: _sort_key(r, kidx))
+    rows_a.sort(key=lambda r: _sort_key(r, kidx) if key else repr(r))
+    rows_e.sort(key=lambda r: _sort_key(r, kidx) if key else repr(r))
     bad, first = 0, None
     for x, y in zip(rows_a, rows_e):
         for c, a, b in zip(cols_e, x, y):
