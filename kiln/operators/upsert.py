@@ -39,6 +39,7 @@ class LatestTable:
     values: Sequence[str]
     rank: Sequence[str]
     validate: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+    count_versions: bool = True
 
     def _path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -70,7 +71,8 @@ class LatestTable:
         snaps = self._snapshots()
         if not snaps:
             raise FileNotFoundError(f"no snapshot under {self._path('latest')}")
-        return self.spark.read.parquet(self._path(f"latest/{snaps[-1]}"))
+        table = self.spark.read.parquet(self._path(f"latest/{snaps[-1]}"))
+        return table if self.count_versions else table.drop("n_versions")
 
     def quarantine(self) -> DataFrame:
         snaps = self._snapshots()
@@ -96,6 +98,9 @@ class LatestTable:
         nxt = current + 1
         fresh = valid.select(*self._version_cols).distinct()
         versions_path = self._path("versions")
+        if not self.count_versions:
+            self._merge_latest(fresh, snaps, nxt, bad)
+            return
         if self._exists(versions_path):
             seen = self.spark.read.parquet(versions_path).filter(F.col("_snapshot") <= current)
             fresh = fresh.join(seen.select(*self._version_cols), on=self._version_cols, how="left_anti")
@@ -103,11 +108,14 @@ class LatestTable:
         fresh.write.mode("overwrite").parquet(staged)
         fresh = self.spark.read.parquet(staged)
         fresh.withColumn("_snapshot", F.lit(nxt)).write.mode("append").parquet(versions_path)
+        self._merge_latest(fresh, snaps, nxt, bad)
+
+    def _merge_latest(self, fresh: DataFrame, snaps: list[int], nxt: int, bad: DataFrame | None) -> None:
         if bad is not None:
             bad.withColumn("_snapshot", F.lit(nxt)).write.mode("append").parquet(self._path("quarantine"))
         delta = self._fold(fresh)
         if snaps:
-            both = self.read().unionByName(delta)
+            both = self.spark.read.parquet(self._path(f"latest/{snaps[-1]}")).unionByName(delta)
             best = F.max(F.struct(*[F.col(c) for c in self.rank], *[F.col(c) for c in self.values if c not in self.rank]))
             merged = both.groupBy(*self.keys).agg(best.alias("_best"), F.sum("n_versions").alias("n_versions"))
             merged = merged.select(*self.keys, *[F.col(f"_best.{c}").alias(c) for c in self.values], "n_versions")
@@ -129,6 +137,18 @@ def rating_validation(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, bad
 
 
+def no_validation(batch: DataFrame) -> tuple[DataFrame, None]:
+    return batch, None
+
+
+def latest_history(spark: SparkSession, root: str) -> LatestTable:
+    """Training history: per (run, split, tag, step) the value logged last wins."""
+    return LatestTable(
+        spark, root, keys=["run_id", "split", "tag", "step"], values=["value", "wall_time"],
+        rank=["wall_time", "value"], validate=no_validation, count_versions=False,
+    )
+
+
 def latest_ratings(spark: SparkSession, root: str) -> LatestTable:
     return LatestTable(
         spark, root, keys=["user_id", "item_id"], values=["rating", "rated_at"],
