@@ -135,22 +135,26 @@ def hflip(df: DataFrame, threshold: float = 0.0, seed: int = 0, epoch: int = 1)
     return df.withColumn("flipped", flipped).withColumn("data", F.when(F.col("flipped"), mirrored).otherwise(F.col("data")))
 
 
-def to_planes(df: DataFrame) -> DataFrame:
-    """(image_id, shape, data): colour becomes planes in R, G, B order ([3, h, w]); grey keeps
-    its values with shape [h, w]."""
-    h, w, c = F.col("height"), F.col("width"), F.col("channels")
+def planes_data() -> Column:
+    """``data`` laid out as planes: colour in R, G, B plane order, grey unchanged."""
+    h, w = F.col("height"), F.col("width")
 
     def src(j):
         p = F.floor(j / (h * w)).cast("int")
         rest = j % (h * w)
         return F.element_at("data", rest * 3 + (2 - p) + 1)
 
-    planes = _remap(F.size("data"), src)
-    colour = c == 3
+    return F.when(F.col("channels") == 3, _remap(F.size("data"), src)).otherwise(F.col("data"))
+
+
+def to_planes(df: DataFrame) -> DataFrame:
+    """(image_id, shape, data): colour becomes planes in R, G, B order ([3, h, w]); grey keeps
+    its values with shape [h, w]."""
+    h, w, c = F.col("height"), F.col("width"), F.col("channels")
     return df.select(
         "image_id",
-        F.when(colour, F.array(F.lit(3), h, w)).otherwise(F.array(h, w)).alias("shape"),
-        F.when(colour, planes).otherwise(F.col("data")).alias("data"),
+        F.when(c == 3, F.array(F.lit(3), h, w)).otherwise(F.array(h, w)).alias("shape"),
+        planes_data().alias("data"),
     )
 
 
