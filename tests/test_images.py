@@ -1,7 +1,7 @@
 import numpy as np
 
 from kiln.plans import images as IP
-from tests import reference_images as R
+from tests import brute_images as R
 
 
 def _arr(r):

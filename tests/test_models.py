@@ -4,7 +4,7 @@ import pytest
 from kiln.operators import arrow_training as AT
 from kiln.operators.ml import LinearSoftmaxClassifier
 from kiln.plans import models as MP
-from tests.reference_math import labelled_samples
+from tests.brute_math import labelled_samples
 
 
 def test_logistic_classifier_law_and_reload(spark, sf001, tmp_path):

@@ -4,7 +4,7 @@ import pytest
 
 from kiln.plans import posts as PP
 from kiln.plans import text as TP
-from tests import reference_text as R
+from tests import brute_text as R
 from tests.oracle import check
 
 

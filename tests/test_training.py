@@ -2,7 +2,7 @@ import numpy as np
 
 from kiln.operators import training as TR
 from kiln.plans import training as P
-from tests.reference_math import labelled_samples, softmax_loss_grad
+from tests.brute_math import labelled_samples, softmax_loss_grad
 
 
 def _matrix(rows, value="weight"):
