@@ -1,8 +1,10 @@
 """Greedy non-maximum suppression of detector boxes, per (image, class) group.
 
-Groups are the boxes of one class in one image, so they are small; each group is handled
-inside one task with NumPy. The suppression is vectorized per kept box (one row of
-overlaps at a time), so a group of n boxes costs O(kept x n), never an all-pairs table.
+Groups are the boxes of one class in one image. Boxes are hash-partitioned by group and
+sorted within partitions, then one pass per partition walks the groups in order (a group
+cut by an Arrow batch boundary is carried into the next batch), so there is no per-group
+Python call. The suppression is vectorized per kept box (one row of overlaps at a time),
+so a group of n boxes costs O(kept x n), never an all-pairs table.
 """
 
 from __future__ import annotations
@@ -47,16 +49,38 @@ def greedy_keep(x1, y1, x2, y2, order: np.ndarray, thresh: float) -> list[int]:
     return kept
 
 
-def _group(thresh: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["score", "det_id"], ascending=[False, True], kind="mergesort").reset_index(drop=True)
-        cols = [pdf[c].to_numpy(dtype=np.float64) for c in ("x1", "y1", "x2", "y2")]
-        kept = greedy_keep(*cols, np.arange(len(pdf)), thresh)
-        out = pdf.iloc[kept][["det_id", "image_id", "class_id", "score"]].copy()
+def _suppress_sorted(thresh: float):
+    """Per-partition pass over boxes sorted by (image, class, score desc, det_id)."""
+
+    def keep_group(g: pd.DataFrame) -> pd.DataFrame:
+        cols = [g[c].to_numpy(dtype=np.float64) for c in ("x1", "y1", "x2", "y2")]
+        kept = greedy_keep(*cols, np.arange(len(g)), thresh)
+        out = g.iloc[kept][["det_id", "image_id", "class_id", "score"]].copy()
         out["rank"] = np.arange(1, len(kept) + 1, dtype=np.int32)
+        return out
+
+    def finish(frame: pd.DataFrame) -> pd.DataFrame:
+        parts = [keep_group(g) for _, g in frame.groupby(["image_id", "class_id"], sort=False)]
+        out = pd.concat(parts) if parts else frame.iloc[:0][["det_id", "image_id", "class_id", "score"]].assign(rank=np.int32(0))
         out["score"] = out["score"].astype(np.float32)
+        out["rank"] = out["rank"].astype(np.int32)
         return out
 
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = (pdf["image_id"] == pdf["image_id"].iloc[-1]) & (pdf["class_id"] == pdf["class_id"].iloc[-1])
+            carry = pdf[last]
+            done = pdf[~last]
+            if not done.empty:
+                yield finish(done)
+        if carry is not None and not carry.empty:
+            yield finish(carry)
+
     return run
 
 
@@ -69,5 +93,9 @@ def suppress(boxes: DataFrame, thresh: float = 0.4) -> tuple[DataFrame, DataFram
         "det_id", "image_id", "class_id", F.when(bad_score, "score").otherwise("corners").alias("reason")
     )
     good = boxes.filter(~bad_score & ~swapped).select("det_id", "image_id", "class_id", "x1", "y1", "x2", "y2", "score")
-    kept = good.groupBy("image_id", "class_id").applyInPandas(_group(thresh), schema=KEPT_SCHEMA)
+    n = int(boxes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = good.repartition(n, "image_id", "class_id").sortWithinPartitions(
+        "image_id", "class_id", F.desc("score"), "det_id"
+    )
+    kept = ordered.mapInPandas(_suppress_sorted(thresh), schema=KEPT_SCHEMA)
     return kept, quarantine

@@ -1,10 +1,11 @@
 """Full-batch training whose per-step work is one distributed aggregation.
 
-Each step broadcasts the current weights into the plan as literals, computes every row's
-loss and gradient contribution with Catalyst expressions, and sums them with a hash
-aggregate: partial sums inside every task, one tiny merge. Only the weights and the summed
-gradient (both the size of the model, never the size of the data) pass through the driver,
-where the solver updates the weights.
+Each step broadcasts the current weights, every task sums its rows' loss and gradient
+contributions over Arrow batches with NumPy, and the per-task partial sums are merged by a
+grouped sum per parameter; the plan is the same at every step, so nothing is re-planned.
+Only the weights and the summed gradient (both the size of the model, never the size of
+the data) pass through the driver, where the solver updates the weights. Scoring a fitted
+linear model is a Catalyst projection with the weights inlined.
 
 Models:
     LinearSoftmax  -- p = softmax(W x + b), mean negative log-likelihood
@@ -28,6 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kiln.operators.arrow_training import batch_sums
+
 
 # ---------------------------------------------------------------------------------------
 # models
@@ -67,31 +70,36 @@ class LinearSoftmax:
         return df.withColumn(out, F.array(*self.logits(w, x)))
 
     def loss_and_gradient(self, df: DataFrame, w: np.ndarray, x: str = "x", label: str = "label"):
-        """Mean loss and gradient over all rows of ``df``, in one aggregation job."""
-        k = self.n_classes
-        z = df.select(F.col(x), F.col(label), F.array(*self.logits(w, x)).alias("_z"))
-        z = z.withColumn("_m", F.array_max("_z"))
-        z = z.withColumn(
-            "_lse",
-            F.col("_m") + F.log(F.aggregate("_z", F.lit(0.0), lambda acc, v: acc + F.exp(v - F.col("_m")))),
-        )
-        z = z.select(
-            F.col(x),
-            F.col(label),
-            (F.col("_lse") - F.element_at("_z", F.col(label))).alias("_loss"),
-            F.transform("_z", lambda v, i: F.exp(v - F.col("_lse")) - F.when(i + 1 == F.col(label), 1.0).otherwise(0.0)).alias("_d"),
-        )
-        aggs = [F.count(F.lit(1)).alias("n"), F.sum("_loss").alias("loss")]
-        for c in range(k):
-            aggs.append(F.sum(F.col("_d")[c]).alias(f"g{c}_0"))
-            for f in range(self.n_features):
-                aggs.append(F.sum(F.col("_d")[c] * F.col(x)[f]).alias(f"g{c}_{f + 1}"))
-        row = z.agg(*aggs).collect()[0]
-        n = int(row["n"])
+        """Mean loss and gradient over all rows of ``df``, in one job: every task sums its
+        rows' contributions on Arrow batches and the partial sums are merged by parameter."""
+        k, nf = self.n_classes, self.n_features
+        loss, g, n = batch_sums(df, [x, label], lambda wv, xs, ys: softmax_nll_sums(wv, xs, ys, k, nf),
+                                np.asarray(w, dtype=float).reshape(-1))
         if n == 0:
             raise ValueError("no training rows")
-        grad = np.array([[row[f"g{c}_{f}"] for f in range(self.n_features + 1)] for c in range(k)], dtype=float)
-        return float(row["loss"]) / n, grad / n
+        return loss / n, g.reshape(k, nf + 1) / n
+
+
+def softmax_nll_sums(w: np.ndarray, x: np.ndarray, y: np.ndarray, k: int, nf: int):
+    """Sum over a batch of -log softmax(W [1, x])[y] and its gradient (labels 1-based)."""
+    W = w.reshape(k, nf + 1)
+    xb = np.hstack([np.ones((len(x), 1)), x])
+    z = xb @ W.T
+    m = z.max(axis=1, keepdims=True)
+    lse = m[:, 0] + np.log(np.exp(z - m).sum(axis=1))
+    yi = y.astype(np.int64) - 1
+    rows = np.arange(len(yi))
+    loss = float((lse - z[rows, yi]).sum())
+    p = np.exp(z - lse[:, None])
+    p[rows, yi] -= 1.0
+    return loss, (p.T @ xb).reshape(-1), len(yi)
+
+
+def squared_error_sums(w: np.ndarray, x: np.ndarray, y: np.ndarray):
+    """Sum over a batch of (b + w.x - y)^2 and its gradient."""
+    xb = np.hstack([np.ones((len(x), 1)), x])
+    r = xb @ w - y.astype(np.float64)
+    return float(r @ r), 2.0 * (xb.T @ r), len(r)
 
 
 class LeastSquares:
@@ -114,16 +122,10 @@ class LeastSquares:
         return e
 
     def loss_and_gradient(self, df: DataFrame, w: np.ndarray, x: str = "x", label: str = "label"):
-        r = df.select(F.col(x), (self.prediction(w, x) - F.col(label).cast("double")).alias("_r"))
-        aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col("_r") * F.col("_r")).alias("loss"), F.sum("_r").alias("g0")]
-        for f in range(self.n_features):
-            aggs.append(F.sum(F.col("_r") * F.col(x)[f]).alias(f"g{f + 1}"))
-        row = r.agg(*aggs).collect()[0]
-        n = int(row["n"])
+        loss, g, n = batch_sums(df, [x, label], squared_error_sums, np.asarray(w, dtype=float))
         if n == 0:
             raise ValueError("no training rows")
-        grad = np.array([row[f"g{f}"] for f in range(self.n_features + 1)], dtype=float)
-        return float(row["loss"]) / n, 2.0 * grad / n
+        return loss / n, g / n
 
 
 # ---------------------------------------------------------------------------------------
