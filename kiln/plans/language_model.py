@@ -221,3 +221,61 @@ def generate(spark: SparkSession, folder: str, prompt_len: int = 3, n_words: int
     result = prompts.mapInPandas(run, schema).collect()
     pairs.unpersist()
     return spark.createDataFrame(result, schema)
+
+
+def sequence_tagger(spark: SparkSession, folder: str, size: int = 8, stride: int = 4, hidden: int = 16,
+                    epochs: int = 30, lr: float = 0.05, p: float = 0.8, seed: int = 13) -> DataFrame:
+    """Tag every step of each user's rating windows with its rating, reading the ratings
+    before it: a recurrent tagger over (start, r_1, ..., r_(n-1)) predicting (r_1, ..., r_n).
+    Users are split by a seeded hash (about ``p`` train); returns held-out n_steps, the
+    tagger's per-step accuracy and that of always tagging the most common training rating."""
+    from kiln.functions.random import uniform
+    from kiln.plans.ratings import sequence_windows
+
+    wins = sequence_windows(spark, folder, size, stride)
+    side = uniform(seed, "tagger-split", "user_id") < p
+    rows = wins.select(
+        side.alias("train"),
+        F.concat(F.array(F.lit(0)), F.slice("ratings", 1, size - 1)).alias("input"),
+        F.col("ratings").alias("target"),
+    )
+    rows = TR.cached(rows)
+    model = ElmanLM(6, hidden)
+    try:
+        train = rows.filter("train").select("input", "target")
+        counts = {r["t"]: r["count"] for r in train.select(F.explode("target").alias("t")).groupBy("t").count().collect()}
+        freq = np.ones(6)
+        for t, c in counts.items():
+            freq[t] += c
+        w = model.init(seed, np.log(freq / freq.sum()))
+        solver = TR.Adam(lr=lr)
+        for e in range(epochs):
+            _, g, n = _sums(train, lambda wv, i, t: model.loss_grad(wv, i, t), w)
+            w = solver.update(w, g / max(n, 1), e)
+        majority = max(counts, key=counts.get) if counts else 1
+        bw = spark.sparkContext.broadcast(w)
+
+        def run(it):
+            for pdf in it:
+                if pdf.empty:
+                    continue
+                inputs = [np.asarray(a, dtype=np.int64) for a in pdf["input"]]
+                hs, ids, mask = model.forward(bw.value, inputs)
+                hits = base = steps = 0
+                for t, tg in enumerate(np.stack([np.asarray(a) for a in pdf["target"]]).T):
+                    pred = model.logits(bw.value, hs[t + 1]).argmax(axis=1)
+                    hits += int((pred == tg).sum())
+                    base += int((tg == majority).sum())
+                    steps += len(tg)
+                yield pd.DataFrame({"steps": [steps], "hits": [hits], "base": [base]})
+
+        held = rows.filter(~F.col("train")).select("input", "target")
+        agg = held.mapInPandas(run, "steps long, hits long, base long").agg(
+            F.sum("steps").alias("n"), F.sum("hits").alias("h"), F.sum("base").alias("b")).collect()[0]
+    finally:
+        rows.unpersist()
+    n = agg["n"] or 0
+    return spark.createDataFrame(
+        [(int(n), (agg["h"] / n) if n else None, (agg["b"] / n) if n else None)],
+        "n_steps bigint, accuracy double, majority_accuracy double",
+    )
