@@ -18,9 +18,9 @@ def test_tree_gradient_matches_finite_differences():
 def test_root_accuracy_uses_first_node_only(spark):
     # made-up per-node outputs: root argmax 3, 2, 4, 4 against root labels 3, 2, 3, 4
     rows = [
-        ("dev", 1, [[0.0, 0.1, 0.9, 0.0, 0.0], [1.0, 0, 0, 0, 0]], [3, 1]),
+        ("dev", 1, [[0.0, 0.1, 0.9, 0.0, 0.0], [1.0, 0.0, 0.0, 0.0, 0.0]], [3, 1]),
         ("dev", 2, [[0.0, 0.8, 0.1, 0.0, 0.0]], [2]),
-        ("dev", 3, [[0.0, 0.1, 0.2, 0.7, 0.0], [0, 0, 1.0, 0, 0]], [3, 3]),
+        ("dev", 3, [[0.0, 0.1, 0.2, 0.7, 0.0], [0.0, 0.0, 1.0, 0.0, 0.0]], [3, 3]),
         ("dev", 4, [[0.0, 0.0, 0.1, 0.9, 0.0]], [4]),
     ]
     df = spark.createDataFrame(rows, "split string, line_no long, scores array<array<double>>, labels array<int>")
