@@ -36,6 +36,39 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``kiln`` importable by the Python workers of this application: zip the package
+    once into the shared work folder and add it with ``addPyFile`` (what ``--py-files``
+    does at submit time). Jobs run NumPy and pandas code inside tasks, which needs it."""
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    import zipfile
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg)
+    target = new_work_dir(spark, "package")
+    if "://" in target and not target.startswith("file:"):
+        local = tempfile.mkdtemp(prefix="kiln-package-")
+        zpath = os.path.join(local, "kiln.zip")
+    else:
+        local = target[len("file:"):] if target.startswith("file:") else target
+        os.makedirs(local, exist_ok=True)
+        zpath = os.path.join(local, "kiln.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, base))
+    sc.addPyFile(zpath)
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "kiln") -> SparkSession:
     """A local session with the settings the jobs assume (UTC, AQE, Arrow, no UI)."""
     builder = (

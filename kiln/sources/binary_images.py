@@ -160,5 +160,8 @@ class CifarRecords(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    from kiln.session import ship_package
+
+    ship_package(spark)
     spark.dataSource.register(IdxImages)
     spark.dataSource.register(CifarRecords)
