@@ -94,8 +94,10 @@ def discarded_words(spark: SparkSession, folder: str, vocab_size: int = 4000) ->
 
 
 def _word_index(spark, folder, vocab_size):
-    d = corpus_dictionary(spark, folder, vocab_size).filter("kept").select("word", "index")
-    return d
+    """The kept words and their ids as a small local table: at most ``vocab_size`` rows, so
+    the dictionary is computed once and later joins broadcast it."""
+    rows = V.dictionary(V.word_counts(_train_tokens(spark, folder)), vocab_size).filter("kept").select("word", "index").collect()
+    return spark.createDataFrame([(r["word"], r["index"]) for r in rows], "word string, index int")
 
 
 def token_ids(spark: SparkSession, folder: str, vocab_size: int = 4000, oov: str | int = "size") -> DataFrame:
@@ -150,7 +152,11 @@ def one_hot_samples(spark: SparkSession, folder: str, vocab_size: int = 4000) ->
 def length_batches(spark: SparkSession, folder: str, batch_size: int = 128, vocab_size: int = 4000) -> DataFrame:
     """(line_id, pos, length, batch): samples ordered by input length, then line and
     position, cut into consecutive batches so that similar lengths share a batch."""
-    pairs = next_token_pairs(spark, folder, vocab_size).select("line_id", "pos", F.size("input").alias("length"))
+    return batches_by_length(next_token_pairs(spark, folder, vocab_size), batch_size)
+
+
+def batches_by_length(pairs: DataFrame, batch_size: int = 128) -> DataFrame:
+    pairs = pairs.select("line_id", "pos", F.size("input").alias("length"))
     indexed = row_index(pairs, ["length", "line_id", "pos"], "line_id")
     return indexed.select(
         "line_id", "pos", F.col("length").cast("int").alias("length"),
@@ -164,7 +170,7 @@ def padded_batches(spark: SparkSession, folder: str, value: int = 0, extra: int
     with ``value`` to the batch's longest input plus ``extra``, or to ``fixed_length``. A
     fixed length shorter than an input is an error, never a truncation."""
     pairs = next_token_pairs(spark, folder, vocab_size)
-    batches = length_batches(spark, folder, batch_size, vocab_size).select("line_id", "pos", "batch")
+    batches = batches_by_length(pairs, batch_size).select("line_id", "pos", "batch")
     rows = pairs.join(batches, ["line_id", "pos"])
     if fixed_length is not None and fixed_length >= 0:
         too_long = rows.filter(F.size("input") > fixed_length).limit(1).count()
