@@ -56,9 +56,13 @@ def _ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_pairs(ratings: DataFrame) -> DataFrame:
-    """The latest valid rating per (user, item) as a pure aggregate, with n_versions."""
+    """The latest valid rating per (user, item) as a pure aggregate, with n_versions.
+
+    One hash shuffle by (user, item) serves both the removal of exact repeats and the
+    per-pair aggregate; a hot user is spread over its items."""
     valid, _ = rating_validation(ratings)
-    distinct = valid.select("user_id", "item_id", "rating", "rated_at").distinct()
+    keyed = valid.select("user_id", "item_id", "rating", "rated_at").repartition("user_id", "item_id")
+    distinct = keyed.distinct()
     best = F.max(F.struct("rated_at", "rating"))
     agg = distinct.groupBy("user_id", "item_id").agg(best.alias("_b"), F.count(F.lit(1)).alias("n_versions"))
     return agg.select("user_id", "item_id", F.col("_b.rating").alias("rating"), F.col("_b.rated_at").alias("rated_at"),
