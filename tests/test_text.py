@@ -164,3 +164,23 @@ def test_split_sides_are_stable(spark, sf001):
     a = {r["post_id"]: r["side"] for r in PP.train_validation_sides(spark, sf001).collect()}
     b = {r["post_id"]: r["side"] for r in PP.train_validation_sides(spark, sf001).repartition(5).collect()}
     assert a == b and set(a.values()) <= {"train", "validation"}
+
+
+def test_token_vectors_match_python(spark, sf001):
+    import numpy as np
+    import pyarrow.parquet as pq
+    posts = R.posts(sf001)
+    words = {p: R.ascii_words(t) for p, (_, _, t) in posts.items()}
+    counts = Counter(w for ws in words.values() for w in ws)
+    order = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+    band = {w: r - 10 for r, (w, n) in enumerate(order, 1) if 10 < r <= 20000}
+    vecs = {r["word"]: r["vector"] for r in pq.read_table(f"{sf001}/word_vectors.parquet").to_pylist()
+            if len(r["vector"]) == 50 and not any(x != x for x in r["vector"])}
+    by_id = {i: vecs.get(w) for w, i in band.items()}
+    got = {r["post_id"]: r["vectors"] for r in PP.token_vectors(spark, sf001, seq_len=40).collect()}
+    assert set(got) == set(posts)
+    for p, ws in words.items():
+        ids = [band[w] for w in ws if w in band][-40:]
+        ids = ids + [0] * (40 - len(ids))
+        exp = [by_id.get(i) or [0.0] * 50 for i in ids]
+        assert np.allclose(np.array(got[p], dtype=float), np.array(exp, dtype=float))
