@@ -155,3 +155,23 @@ def sample_batches(spark: SparkSession, folder: str, batch_size: int = 128) -> D
         F.floor(F.col("index") / batch_size).cast("long").alias("batch"),
         (F.col("index") % batch_size).cast("int").alias("slot"),
     )
+
+
+def solver_comparison(spark: SparkSession, folder: str, steps: int = 5) -> DataFrame:
+    """Final mean training loss of the linear softmax after ``steps`` full-batch steps of
+    each solver with its usual defaults (SGD at rate 0.1): (solver, steps, loss)."""
+    model = _model()
+    data = TR.cached(samples(spark, folder).select("x", "label"))
+    solvers = {
+        "sgd": TR.SGD(lr=0.1), "adagrad": TR.Adagrad(lr=1e-3), "rmsprop": TR.RMSprop(),
+        "adadelta": TR.Adadelta(), "adam": TR.Adam(), "adamax": TR.Adamax(),
+    }
+    rows = []
+    try:
+        for name, solver in solvers.items():
+            w, _ = TR.run_steps(data, model, solver, steps)
+            loss, _ = model.loss_and_gradient(data, w)
+            rows.append((name, steps, float(loss)))
+    finally:
+        data.unpersist()
+    return spark.createDataFrame(rows, "solver string, steps int, loss double")

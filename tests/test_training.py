@@ -107,3 +107,17 @@ def test_class_accuracy_report_matches_numpy(spark, sf001):
         assert abs(r["top1"] - top1) < 1e-12
         assert abs(r["top5"] - np.mean(beats < 5)) < 1e-12
         assert abs(r["loss"] - np.mean(lse - zs[:, lab - 1])) < 1e-9
+
+
+def test_every_solver_lowers_the_loss(spark, sf001):
+    _, x, y = labelled_samples(sf001)
+    start, _ = softmax_loss_grad(np.zeros((10, 11)), x, y)
+    rows = {r["solver"]: r["loss"] for r in P.solver_comparison(spark, sf001, steps=3).collect()}
+    assert set(rows) == {"sgd", "adagrad", "rmsprop", "adadelta", "adam", "adamax"}
+    assert all(v < start for v in rows.values())
+    w = np.zeros((10, 11)); s = np.zeros_like(w)
+    for _ in range(3):
+        _, g = softmax_loss_grad(w, x, y)
+        s = 0.99 * s + 0.01 * g * g
+        w = w - 1e-2 * g / (np.sqrt(s) + 1e-8)
+    assert abs(rows["rmsprop"] - softmax_loss_grad(w, x, y)[0]) < 1e-10
