@@ -24,9 +24,8 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
             )
-        root = tempfile.mkdtemp(prefix="kiln-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kiln-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 

@@ -31,8 +31,9 @@ CIFAR_RECORD = 1 + 3 * CIFAR_SIDE * CIFAR_SIDE
 def _open(path: str):
     from pyarrow import fs
 
-    filesystem, p = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
-    return filesystem, p
+    if path.startswith("file:"):
+        path = "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
 
 def _size(path: str) -> int:

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -15,12 +14,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session(cores="*", shuffle_partitions=8, app="kiln-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="kiln-tests-")
-        s.sparkContext.setCheckpointDir(root)
-        s.conf.set("spark.checkpoint.dir", root)
-    yield s
+    yield local_session(cores="*", shuffle_partitions=8, app="kiln-tests")
 
 
 @pytest.fixture(scope="session")
