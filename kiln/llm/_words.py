@@ -37,7 +37,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 _POWERS = {"up": _powers(_BASE, 1 << 10), "down": _powers(_INVERSE, 1 << 10)}
 
 
-def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_POWERS["up"]) < n:
         size = 1 << int(n - 1).bit_length()
         _POWERS["up"], _POWERS["down"] = _powers(_BASE, size), _powers(_INVERSE, size)
@@ -101,7 +101,7 @@ def split_words(offsets: np.ndarray, raw: np.ndarray) -> Words:
     joined = cuts[(inside[cuts] == 1) & (inside[cuts + 1] == 1)]  # words that touch across two texts
     is_start[joined] = is_end[joined] = True
     starts, ends = np.flatnonzero(is_start), np.flatnonzero(is_end)
-    up, down = _powers_to(n + 1)
+    up, down = powers_to(n + 1)
     total = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUE[data] * up[:n], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * down[starts])
