@@ -51,6 +51,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each span, by a running sum over ``values`` of all bytes."""
+    up, down = powers_to(len(data) + 1)
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(values[data] * up[: len(data)], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
 @dataclass
 class Words:
     """Words of consecutive texts: ``hashes[first[i]:first[i + 1]]`` are those of text i, and
@@ -101,11 +109,7 @@ def split_words(offsets: np.ndarray, raw: np.ndarray) -> Words:
     joined = cuts[(inside[cuts] == 1) & (inside[cuts + 1] == 1)]  # words that touch across two texts
     is_start[joined] = is_end[joined] = True
     starts, ends = np.flatnonzero(is_start), np.flatnonzero(is_end)
-    up, down = powers_to(n + 1)
-    total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * up[:n], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * down[starts])
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data)
+    return Words(span_hashes(data, starts, ends, _BYTE_VALUE), np.searchsorted(starts, offsets), starts, ends, data)
 
 
 def word_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, Words]]:

@@ -18,12 +18,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kiln.llm._store import table, with_workers
-from kiln.llm._words import chunks, mix, powers_to, text_buffers
+from kiln.llm._words import chunks, span_hashes, text_buffers
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+MEMORY_PARTS = 1 << 20
 
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, 256, dtype=np.uint64)
 _SPACE = np.zeros(256, dtype=bool)
@@ -115,27 +115,58 @@ def _units(offsets: np.ndarray, raw: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begin[:n])
 
 
-def encode_chunk(tokenizer, offsets: np.ndarray, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(ids, first): the tokens of consecutive texts; text i has ``ids[first[i]:first[i + 1]]``.
-    Parts that occur again are encoded once."""
-    if not len(raw):
-        return np.zeros(0, dtype=np.int32), np.zeros(len(offsets), dtype=np.int64)
-    starts = _units(offsets, raw)
-    ends = np.append(starts[1:], len(raw))
-    up, down = powers_to(len(raw) + 1)
-    total = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[raw] * up[: len(raw)], out=total[1:])
-    names = mix((total[ends] - total[starts]) * down[starts])
-    _, one, which = np.unique(names, return_index=True, return_inverse=True)
-    data = raw.tobytes()
-    parts = [data[a:b].decode() for a, b in zip(starts[one].tolist(), ends[one].tolist())]
-    lists = [x.ids for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-    size = np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
-    flat = np.fromiter(chain.from_iterable(lists), dtype=np.int32, count=int(size.sum()))
-    begin, size = (np.cumsum(size) - size)[which], size[which]
-    until = np.cumsum(size)
-    ids = flat[np.repeat(begin - until + size, size) + np.arange(until[-1])]
-    return ids, np.concatenate([[0], until])[np.searchsorted(starts, offsets)]
+class Encoder:
+    """Encodes chunks of texts part by part. Parts that occur again, in this chunk or a later
+    one, are encoded once; up to ``MEMORY_PARTS`` parts are remembered, then all are forgotten."""
+
+    def __init__(self, json: str) -> None:
+        self.tokenizer = _tokenizer(json)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.names = np.zeros(0, dtype=np.uint64)
+        self.begins = self.sizes = np.zeros(0, dtype=np.int64)
+        self.ids = np.zeros(0, dtype=np.int32)
+
+    def _learn(self, names: np.ndarray, parts: list[str]) -> None:
+        """Encodes new parts; ``names`` are sorted."""
+        flat, sizes = [self.ids], []
+        for k in range(0, len(parts), 8192):
+            lists = [x.ids for x in self.tokenizer.encode_batch_fast(parts[k: k + 8192], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, lists), dtype=np.int64, count=len(lists)))
+            flat.append(np.fromiter(chain.from_iterable(lists), dtype=np.int32, count=int(sizes[-1].sum())))
+        new = np.concatenate(sizes)
+        begins = len(self.ids) + np.cumsum(new) - new
+        at = np.searchsorted(self.names, names)
+        self.names, self.begins, self.sizes = np.insert(self.names, at, names), np.insert(self.begins, at, begins), np.insert(self.sizes, at, new)
+        self.ids = np.concatenate(flat)
+
+    def chunk(self, offsets: np.ndarray, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, first): the tokens of consecutive texts; text i has ``ids[first[i]:first[i + 1]]``."""
+        if not len(raw):
+            return np.zeros(0, dtype=np.int32), np.zeros(len(offsets), dtype=np.int64)
+        starts = _units(offsets, raw)
+        ends = np.append(starts[1:], len(raw))
+        names, one, which = np.unique(span_hashes(raw, starts, ends, _BYTE_VALUES), return_index=True, return_inverse=True)
+        if len(self.names) > MEMORY_PARTS:
+            self._forget()
+        known = np.searchsorted(self.names, names)
+        new = np.ones(len(names), dtype=bool)
+        if len(self.names):
+            new = self.names[np.minimum(known, len(self.names) - 1)] != names
+        if new.any():
+            one = one[new]
+            self._learn(names[new], [raw[a:b].tobytes().decode() for a, b in zip(starts[one].tolist(), ends[one].tolist())])
+        at = np.searchsorted(self.names, names)[which]
+        begin, size = self.begins[at], self.sizes[at]
+        until = np.cumsum(size)
+        ids = self.ids[np.repeat(begin - until + size, size) + np.arange(until[-1])]
+        return ids, np.concatenate([[0], until])[np.searchsorted(starts, offsets)]
+
+
+@cache
+def _encoder_of(json: str) -> Encoder:
+    return Encoder(json)
 
 
 def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
@@ -144,13 +175,13 @@ def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
 
 def _encoder(sent, text: str, with_offsets: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(sent.value)
-        spelled = TokenBytes(tokenizer.get_vocab()) if with_offsets else None
+        encoder = _encoder_of(sent.value)
+        spelled = TokenBytes(encoder.tokenizer.get_vocab()) if with_offsets else None
         for batch in batches:
             offsets, raw = text_buffers(batch.column(text))
             for i, j in chunks(offsets, CHUNK_BYTES):
                 at, part = offsets[i: j + 1] - offsets[i], raw[offsets[i]: offsets[j]]
-                ids, first = encode_chunk(tokenizer, at, part)
+                ids, first = encoder.chunk(at, part)
                 own = batch.slice(i, j - i)
                 columns = {**dict(zip(own.schema.names, own.columns)), "token_ids": _lists(ids, first)}
                 if with_offsets:
@@ -217,26 +248,33 @@ def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids") -> DataFrame:
     return df.mapInArrow(_decoder(sent, ids), f"{kinds}, decoded binary, decoded_text string")
 
 
-def _ids_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces token_ids by their count and the digest of the ids as little-endian 32-bit integers."""
-    for batch in batches:
-        lists = batch.column("token_ids")
-        at = np.concatenate([[0], np.cumsum(np.asarray(lists.value_lengths()))]) * 4
-        ids = memoryview(lists.flatten().to_numpy().astype("<u4")).cast("B")
-        digests = [hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(at, at[1:])]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.diff(at) // 4), pa.array(digests, pa.string()), batch.column("decoded_sha256")],
-            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-        )
+def _digests(sent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelled = TokenBytes(_tokenizer(sent.value).get_vocab())
+        for batch in batches:
+            for i, j, data, ends in decoded_chunks(batch, "token_ids", spelled):
+                lists = batch.column("token_ids").slice(i, j - i)
+                at = np.concatenate([[0], np.cumsum(np.asarray(lists.value_lengths()))]) * 4
+                ids = memoryview(lists.flatten().to_numpy().astype("<u4")).cast("B")
+                decoded = memoryview(data)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(i, j - i), pa.array(np.diff(at) // 4),
+                     pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(at, at[1:])], pa.string()),
+                     pa.array([hashlib.sha256(decoded[a:b]).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+                )
+
+    return run
 
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): how many tokens it has, and digests of its ids and of
-    what they decode to, which show whether two runs or two tokenizers agree."""
+    """Per row of ``docs`` (doc_id, text): how many tokens it has, the digest of its ids as
+    little-endian 32-bit integers, and that of what they decode to. They show whether two runs
+    or two tokenizers agree."""
     encoded = encode(docs.select("doc_id", "text"), ranks_path).select("doc_id", "token_ids")
-    decoded = decode(encoded, ranks_path).select("doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    sent = docs.sparkSession.sparkContext.broadcast(tokenizer_json(read_ranks(ranks_path)))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return decoded.mapInArrow(_ids_digest, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    return encoded.mapInArrow(_digests(sent), f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
