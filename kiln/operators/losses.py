@@ -105,14 +105,11 @@ def dice_row(x: str, t: str, epsilon: float) -> Column:
 
 
 def regular_simplex(n_classes: int) -> np.ndarray:
-    """Vertices of a regular simplex with unit-norm rows, one row per class, padded with a
-    zero column to n_classes values. Row k has value sqrt(1 - |row k so far|^2) on the
-    diagonal, and every later row takes (a_kk^2 - 1 - 1/n) / a_kk in column k."""
+    """Vertices of a regular simplex, one unit row per class, padded with a zero column.
+
+    Any two vertices have the dot product -1 / (n_classes - 1). All products but those of the last
+    vertex factor into a triangular matrix of vertices, and the vertices sum to zero."""
     n = n_classes - 1
-    a = np.zeros((n + 1, n))
-    for k in range(n):
-        a[k, k] = 1.0 if k == 0 else np.sqrt(1.0 - np.sum(a[k, :k] ** 2))
-        a[k + 1 :, k] = (a[k, k] ** 2 - 1.0 - 1.0 / n) / a[k, k]
-    out = np.zeros((n + 1, n_classes))
-    out[:, :n] = a
-    return out
+    products = np.full((n, n), -1.0 / n) + (1.0 + 1.0 / n) * np.eye(n)
+    vertices = np.linalg.cholesky(products)
+    return np.pad(np.vstack([vertices, -vertices.sum(axis=0)]), ((0, 0), (0, 1)))

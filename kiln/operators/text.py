@@ -24,7 +24,7 @@ def sentence_pieces(text: str | Column) -> Column:
     """Cut at every '.', drop the dots and any trailing empty pieces; keep leading and inner
     empty pieces. An empty text gives one empty piece; a text of only dots gives none."""
     t = F.col(text) if isinstance(text, str) else text
-    stripped = F.regexp_replace(t, r"\.+$", "")
+    stripped = F.regexp_replace(t, r"\.+\z", "")
     return F.when((F.length(t) > 0) & (F.length(stripped) == 0), F.array().cast("array<string>")).otherwise(
         F.split(stripped, r"\.", -1)
     )
@@ -67,4 +67,4 @@ def normalize_newlines(text: str | Column) -> Column:
     """Split at \\n, \\r\\n or \\r and join with \\n, so a final line break disappears."""
     t = F.col(text) if isinstance(text, str) else text
     unified = F.regexp_replace(F.regexp_replace(t, "\r\n", "\n"), "\r", "\n")
-    return F.regexp_replace(unified, "\n$", "")
+    return F.regexp_replace(unified, r"\n\z", "")

@@ -169,17 +169,10 @@ class SGD(Solver):
         rate = self.rate(n)
         if self.weight_decay:
             g = g + self.weight_decay * w
-        if self.momentum:
-            damp = self.momentum if self.dampening is None else self.dampening
-            if "v" not in self.state:
-                v = g.copy()
-            else:
-                v = self.momentum * self.state["v"] + (1.0 - damp) * g
-            self.state["v"] = v
-            step = g + self.momentum * v if self.nesterov else v
-        else:
-            step = g
-        return w - rate * step
+        damp = self.momentum if self.dampening is None else self.dampening
+        v = self.momentum * self.state["v"] + (1.0 - damp) * g if "v" in self.state else g.copy()
+        self.state["v"] = v
+        return w - rate * (g + self.momentum * v if self.nesterov else v)
 
 
 @dataclass

@@ -1,22 +1,21 @@
 """Keeping a latest-value table current from arriving rows, idempotently.
 
-The state lives in Parquet folders under one root:
-
-    versions/   every distinct valid row ever applied (append-only)
-    quarantine/ invalid rows with a reason (append-only)
-    latest/<n>/ snapshot n of the keyed table; readers take the highest n
-
-Applying a batch keeps only rows that are not yet in ``versions`` (an anti-join), appends
-them, folds their per-key aggregate into the previous snapshot and writes the next snapshot
-to a new folder. The fold (latest by an ordering struct, versions by addition) is
-associative, so any split of the input in any order gives the same table, and re-applying a
-batch changes nothing. Nothing is overwritten in place, so a crash mid-batch leaves the
-previous snapshot readable.
+The state lives in Parquet folders under one root. Every application of a batch is an attempt
+with a name of its own:
+
+    versions/<attempt>/    distinct valid rows that no earlier finished attempt holds
+    quarantine/<attempt>/  invalid rows with a reason, likewise
+    latest/<n>-<attempt>/  snapshot n of the keyed table; readers take the highest n
+
+Only attempts named by a finished snapshot count. What a crashed attempt left behind is never
+read, so its batch can be applied again at any time, before or after others. The fold (latest by
+an ordering struct, versions by addition) is associative, so any split of the input in any
+order gives the same table, and applying a batch again changes nothing.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 from dataclasses import dataclass
 from typing import Callable, Sequence
 
@@ -44,41 +43,38 @@ class LatestTable:
     def _path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
-    def _snapshots(self) -> list[int]:
+    def _snapshots(self) -> list[tuple[int, str]]:
+        """(n, attempt) of the finished snapshots, in order."""
         jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self._path("latest"))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
+        folder = jvm.org.apache.hadoop.fs.Path(self._path("latest"))
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
             return []
-        out = []
-        for st in fs.listStatus(hpath):
-            name = st.getPath().getName()
-            if name.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name))
-        return sorted(out)
+        done = [s.getPath() for s in fs.listStatus(folder) if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+        names = [path.getName().partition("-") for path in done]
+        return sorted((int(n), attempt) for n, _, attempt in names)
+
+    def _applied(self, kind: str, snapshots: list[tuple[int, str]]) -> DataFrame:
+        """The rows of one kind that finished attempts wrote."""
+        return self.spark.read.parquet(*[self._path(f"{kind}/{attempt}") for _, attempt in snapshots])
 
     @property
     def _version_cols(self) -> list[str]:
         return list(self.keys) + [c for c in self.values if c not in self.keys]
 
+    def _latest(self, snapshots: list[tuple[int, str]]) -> DataFrame:
+        n, attempt = snapshots[-1]
+        return self.spark.read.parquet(self._path(f"latest/{n}-{attempt}"))
+
     def read(self) -> DataFrame:
-        snaps = self._snapshots()
-        if not snaps:
+        snapshots = self._snapshots()
+        if not snapshots:
             raise FileNotFoundError(f"no snapshot under {self._path('latest')}")
-        table = self.spark.read.parquet(self._path(f"latest/{snaps[-1]}"))
+        table = self._latest(snapshots)
         return table if self.count_versions else table.drop("n_versions")
 
     def quarantine(self) -> DataFrame:
-        snaps = self._snapshots()
-        last = snaps[-1] if snaps else -1
-        q = self.spark.read.parquet(self._path("quarantine"))
-        return q.filter(F.col("_snapshot") <= last).drop("_snapshot")
+        return self._applied("quarantine", self._snapshots())
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         best = F.max(F.struct(*[F.col(c) for c in self.rank], *[F.col(c) for c in self.values if c not in self.rank]))
@@ -86,44 +82,26 @@ class LatestTable:
         return agg.select(*self.keys, *[F.col(f"_best.{c}").alias(c) for c in self.values], "n_versions")
 
     def apply(self, batch: DataFrame) -> None:
-        """Fold one batch of raw rows into the table.
-
-        New versions are appended tagged with the snapshot they belong to before that
-        snapshot is written; versions tagged past the last complete snapshot (left by a
-        crash) are ignored, so a rerun after a crash neither loses nor double-counts rows.
-        """
+        """Fold one batch of raw rows into the table; rows applied before change nothing."""
         valid, bad = self.validate(batch)
-        snaps = self._snapshots()
-        current = snaps[-1] if snaps else -1
-        nxt = current + 1
+        snapshots, attempt = self._snapshots(), uuid.uuid4().hex
         fresh = valid.select(*self._version_cols).distinct()
-        versions_path = self._path("versions")
-        if not self.count_versions:
-            self._merge_latest(fresh, snaps, nxt, bad)
-            return
-        if self._exists(versions_path):
-            seen = self.spark.read.parquet(versions_path).filter(F.col("_snapshot") <= current)
-            fresh = fresh.join(seen.select(*self._version_cols), on=self._version_cols, how="left_anti")
-        staged = self._path(f"staging/{nxt}-{os.urandom(6).hex()}")
-        fresh.write.mode("overwrite").parquet(staged)
-        fresh = self.spark.read.parquet(staged)
-        fresh.withColumn("_snapshot", F.lit(nxt)).write.mode("append").parquet(versions_path)
-        self._merge_latest(fresh, snaps, nxt, bad)
-
-    def _merge_latest(self, fresh: DataFrame, snaps: list[int], nxt: int, bad: DataFrame | None) -> None:
+        if self.count_versions:
+            if snapshots:
+                fresh = fresh.join(self._applied("versions", snapshots), self._version_cols, "left_anti")
+            fresh.write.parquet(self._path(f"versions/{attempt}"))
+            fresh = self.spark.read.parquet(self._path(f"versions/{attempt}"))
         if bad is not None:
-            bad.withColumn("_snapshot", F.lit(nxt)).write.mode("append").parquet(self._path("quarantine"))
-        delta = self._fold(fresh)
-        if snaps:
-            both = self.spark.read.parquet(self._path(f"latest/{snaps[-1]}")).unionByName(delta)
+            bad = bad.subtract(self._applied("quarantine", snapshots).select(bad.columns)) if snapshots else bad.distinct()
+            bad.write.parquet(self._path(f"quarantine/{attempt}"))
+        merged = self._fold(fresh)
+        if snapshots:
+            both = self._latest(snapshots).unionByName(merged)
             best = F.max(F.struct(*[F.col(c) for c in self.rank], *[F.col(c) for c in self.values if c not in self.rank]))
             merged = both.groupBy(*self.keys).agg(best.alias("_best"), F.sum("n_versions").alias("n_versions"))
             merged = merged.select(*self.keys, *[F.col(f"_best.{c}").alias(c) for c in self.values], "n_versions")
-        else:
-            merged = delta
-        merged.select(*self.keys, *self.values, F.col("n_versions").cast("long")).write.mode("overwrite").parquet(
-            self._path(f"latest/{nxt}")
-        )
+        following = snapshots[-1][0] + 1 if snapshots else 0
+        merged.select(*self.keys, *self.values, F.col("n_versions").cast("long")).write.parquet(self._path(f"latest/{following}-{attempt}"))
 
 
 def rating_validation(batch: DataFrame) -> tuple[DataFrame, DataFrame]:

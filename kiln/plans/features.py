@@ -216,9 +216,10 @@ def pair_similarity(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ieee_div(a: Column, b: Column) -> Column:
     """a / b with IEEE results for a zero divisor (NaN, +inf or -inf) instead of an error."""
+    below_zero = b.cast("string") == "-0.0"  # comparisons take both zeros for equal
     return F.when(b != 0, a / b).otherwise(
         F.when(F.isnan(a) | (a == 0), F.lit(float("nan")))
-        .when(a > 0, F.lit(float("inf")))
+        .when((a > 0) != below_zero, F.lit(float("inf")))
         .otherwise(F.lit(float("-inf")))
     )
 

@@ -16,17 +16,18 @@ INT_FIELD = r"^-?[0-9]+$"
 def read_ratings_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """(ratings, quarantine) from ``user::item::rating::time`` lines.
 
-    A line is valid when it has exactly four integer fields; ratings keep user_id, item_id
-    and rating. Other lines are quarantined with the line and reason 'fields'. No range
-    check is applied here."""
+    A line is valid when it has exactly four integer fields that fit their types (64 bits, and
+    32 for the rating); ratings keep user_id, item_id and rating. Other lines are quarantined
+    with the line and reason 'fields'. Ratings may have any value."""
     lines = spark.read.text(path)
     parts = F.split(F.col("value"), "::", -1)
-    ok = (F.size(parts) == 4) & F.forall(parts, lambda p: p.rlike(INT_FIELD))
+    fits = F.forall(parts, lambda p: p.rlike(INT_FIELD) & p.try_cast("long").isNotNull())
+    ok = (F.size(parts) == 4) & fits & F.get(parts, F.lit(2)).try_cast("int").isNotNull()
     parsed = lines.withColumn("_p", parts).withColumn("_ok", ok)
     good = parsed.filter("_ok").select(
-        F.col("_p")[0].cast("long").alias("user_id"),
-        F.col("_p")[1].cast("long").alias("item_id"),
-        F.col("_p")[2].cast("int").alias("rating"),
+        F.get("_p", F.lit(0)).try_cast("long").alias("user_id"),
+        F.get("_p", F.lit(1)).try_cast("long").alias("item_id"),
+        F.get("_p", F.lit(2)).try_cast("int").alias("rating"),
     )
     bad = parsed.filter(~F.col("_ok")).select(F.col("value").alias("line"), F.lit("fields").alias("reason"))
     return good, bad

@@ -15,17 +15,19 @@ def test_tree_gradient_matches_finite_differences():
     assert n == 5 and np.abs(num - g).max() < 1e-6
 
 
-def test_root_accuracy_uses_first_node_only(spark):
-    # made-up per-node outputs: root argmax 3, 2, 4, 4 against root labels 3, 2, 3, 4
-    rows = [
-        ("dev", 1, [[0.0, 0.1, 0.9, 0.0, 0.0], [1.0, 0.0, 0.0, 0.0, 0.0]], [3, 1]),
-        ("dev", 2, [[0.0, 0.8, 0.1, 0.0, 0.0]], [2]),
-        ("dev", 3, [[0.0, 0.1, 0.2, 0.7, 0.0], [0.0, 0.0, 1.0, 0.0, 0.0]], [3, 3]),
-        ("dev", 4, [[0.0, 0.0, 0.1, 0.9, 0.0]], [4]),
-    ]
+def test_root_accuracy_ignores_inner_nodes(spark):
+    # made-up trees: every inner node is right and every second root is wrong, or the reverse
+    def one_hot(c):
+        return [float(c == k) for k in range(1, 6)]
+
+    rows = []
+    for i in range(10):
+        root = 1 + i % 5
+        wrong = root % 5 + 1
+        rows.append(("roots", i, [one_hot(root if i % 2 else wrong), one_hot(2)], [root, 2]))
+        rows.append(("inner", i, [one_hot(root), one_hot(wrong)], [root, root]))
     df = spark.createDataFrame(rows, "split string, line_no long, scores array<array<double>>, labels array<int>")
-    r = TM.root_accuracy(df).collect()[0]
-    assert r["n"] == 4 and r["top1"] == 0.75
+    assert {r["split"]: (r["n"], r["top1"]) for r in TM.root_accuracy(df).collect()} == {"roots": (10, 0.5), "inner": (10, 1.0)}
 
 
 def test_tree_outputs_put_root_first(spark, sf001):
