@@ -1,20 +1,18 @@
 """Image preparation on DataFrames.
 
-Images are rows with height, width, channels and pixels. Stored pixels are unsigned bytes,
-row-major with channels interleaved (B, G, R for colour). Decoded images hold ``data``,
-an array of floats in the same layout; element (y, x, c) sits at (y * width + x) *
-channels + c. Geometric transforms (crop, pad-and-crop, flip, resize, planes) are index
-remaps written as Catalyst array expressions; decoding bytes and the colour jitter, whose
-three steps come in a random order, run on Arrow batches with NumPy. Random choices are
-hashes of (seed, epoch, image_id), so they survive retries and repartitioning.
+Images are rows with height, width, channels and either ``pixels``, unsigned bytes, row-major
+with channels interleaved (B, G, R for colour), or ``data``, the same as floats in [0, 1].
+Transforms take either and return ``data``: one pass over Arrow batches decodes each image to
+a (height, width, channels) NumPy array and slices it. Random choices are hashes of
+(seed, epoch, image_id), computed as columns, so they survive retries and repartitioning.
 """
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Callable, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,20 +23,51 @@ from kiln.operators.joins import broadcast_if_small
 SHAPE = ["height", "width", "channels"]
 
 
-@F.pandas_udf(T.ArrayType(T.FloatType()))
-def _bytes_to_floats(b: pd.Series) -> pd.Series:
-    return b.map(lambda v: None if v is None else (np.frombuffer(v, dtype=np.uint8).astype(np.float32) / np.float32(255.0)))
+IMAGES_AT_ONCE = 256
+
+
+def per_image(df: DataFrame, change: Callable | None = None, args: Sequence[Column] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """(image_id, height, width, channels, data, *keep), with ``data`` and the sides taken from
+    ``change(image, *args)``; ``args`` are columns. The result may have any type and shape: of
+    one with three dimensions the sides are kept, others leave the row's sides as they are."""
+    source = "pixels" if "pixels" in df.columns else "data"
+    names = [f"_arg{k}" for k in range(len(args))]
+    rows = df.select("image_id", *SHAPE, source, *keep, *[a.alias(n) for a, n in zip(args, names)])
+
+    def run(batches):
+        for whole in batches:
+            for at in range(0, whole.num_rows, IMAGES_AT_ONCE):
+                b = whole.slice(at, IMAGES_AT_ONCE)
+                h, w, c = (b.column(n).to_pylist() for n in SHAPE)
+                extra = [b.column(n).to_pylist() for n in names]
+                if source == "pixels":
+                    images = [np.frombuffer(x, np.uint8).astype(np.float32) / np.float32(255) for x in b.column(source).to_pylist()]
+                else:
+                    ends = np.cumsum(np.asarray(b.column(source).value_lengths()))
+                    images = np.split(b.column(source).flatten().to_numpy(), ends[:-1])
+                out = []
+                for i, image in enumerate(images):
+                    image = image.reshape(h[i], w[i], c[i])
+                    image = image if change is None else np.asarray(change(image, *(e[i] for e in extra)), dtype=np.float32)
+                    if image.ndim == 3:
+                        h[i], w[i] = image.shape[:2]
+                    out.append(image.reshape(-1))
+                first = np.cumsum([0, *map(len, out)]).astype(np.int32)
+                data = pa.ListArray.from_arrays(pa.array(first), pa.array(np.concatenate(out)))
+                yield pa.RecordBatch.from_arrays(
+                    [b.column("image_id"), pa.array(h, pa.int32()), pa.array(w, pa.int32()), b.column("channels"), data, *(b.column(k) for k in keep)],
+                    ["image_id", *SHAPE, "data", *keep],
+                )
+
+    fields = {f.name: f for f in rows.schema}
+    schema = T.StructType([fields["image_id"], *(fields[n] for n in SHAPE), T.StructField("data", T.ArrayType(T.FloatType())), *(fields[k] for k in keep)])
+    return rows.mapInArrow(run, schema)
 
 
 def byte_length_ok() -> Column:
     return F.length("pixels") == F.col("height") * F.col("width") * F.col("channels")
 
 
-def distinct_images(images: DataFrame) -> DataFrame:
-    """One row per image_id (rows sharing an image_id are copies)."""
-    return images.dropDuplicates(["image_id"])
-
-
 def split_valid(images: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid, quarantine): quarantine holds image_id and reason 'truncated' for images
     whose byte length differs from height * width * channels."""
@@ -48,7 +77,7 @@ def split_valid(images: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def decode(images: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """(image_id, height, width, channels, data, *keep): bytes divided by 255 as floats."""
-    return images.select("image_id", *SHAPE, _bytes_to_floats("pixels").alias("data"), *keep)
+    return per_image(images, keep=keep)
 
 
 def folder_labels(images: DataFrame) -> DataFrame:
@@ -65,29 +94,9 @@ def with_labels(images: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce(F.col("label"), F.lit(-1)).cast("int"))
 
 
-def _remap(size: Column, source: callable) -> Column:
-    """An array of ``size`` elements whose element j is ``source(j)`` (a Column)."""
-    return F.transform(F.sequence(F.lit(0), size - 1), source)
-
-
-def _coords(j: Column, out_w: Column, c: Column):
-    y = F.floor(j / (out_w * c)).cast("int")
-    x = (F.floor(j / c) % out_w).cast("int")
-    ch = (j % c).cast("int")
-    return y, x, ch
-
-
 def crop(df: DataFrame, top: Column, left: Column, crop_h: int, crop_w: int) -> DataFrame:
     """Cut crop_h x crop_w at (top, left); all channels, layout unchanged."""
-    c = F.col("channels")
-    size = F.lit(crop_h * crop_w) * c
-
-    def src(j):
-        y, x, ch = _coords(j, F.lit(crop_w), c)
-        return F.element_at("data", ((y + top) * F.col("width") + (x + left)) * c + ch + 1)
-
-    out = df.withColumn("data", _remap(size, src))
-    return out.withColumn("height", F.lit(crop_h)).withColumn("width", F.lit(crop_w))
+    return per_image(df, lambda x, t, l: x[t: t + crop_h, l: l + crop_w], [top, left])
 
 
 def center_crop(df: DataFrame, crop_w: int = 24, crop_h: int = 24) -> tuple[DataFrame, DataFrame]:
@@ -103,134 +112,109 @@ def pad_random_crop(df: DataFrame, padding: int = 4, crop_w: int = 32, crop_h: i
                     seed: int = 0, epoch: int = 1) -> DataFrame:
     """Zero-pad every side by ``padding``, then cut crop_h x crop_w at an offset drawn
     uniformly from all valid offsets per (seed, epoch, image)."""
-    c = F.col("channels")
-    ph = F.col("height") + 2 * padding
-    pw = F.col("width") + 2 * padding
-    top = uniform_int(ph - crop_h + 1, seed, "crop-top", F.lit(epoch), "image_id")
-    left = uniform_int(pw - crop_w + 1, seed, "crop-left", F.lit(epoch), "image_id")
-    df = df.withColumn("_top", top).withColumn("_left", left)
-
-    def src(j):
-        y, x, ch = _coords(j, F.lit(crop_w), c)
-        sy = y + F.col("_top") - padding
-        sx = x + F.col("_left") - padding
-        inside = (sy >= 0) & (sy < F.col("height")) & (sx >= 0) & (sx < F.col("width"))
-        return F.when(inside, F.element_at("data", (sy * F.col("width") + sx) * c + ch + 1)).otherwise(F.lit(0.0).cast("float"))
-
-    out = df.withColumn("data", _remap(F.lit(crop_h * crop_w) * c, src))
-    return out.withColumn("height", F.lit(crop_h)).withColumn("width", F.lit(crop_w)).drop("_top", "_left")
+    top = uniform_int(F.col("height") + 2 * padding - crop_h + 1, seed, "crop-top", F.lit(epoch), "image_id")
+    left = uniform_int(F.col("width") + 2 * padding - crop_w + 1, seed, "crop-left", F.lit(epoch), "image_id")
+    sides = ((padding, padding), (padding, padding), (0, 0))
+    return per_image(df, lambda x, t, l: np.pad(x, sides)[t: t + crop_h, l: l + crop_w], [top, left])
 
 
 def hflip(df: DataFrame, threshold: float = 0.0, seed: int = 0, epoch: int = 1) -> DataFrame:
     """Mirror left to right when the image's draw in [0, 1) is at least ``threshold``;
     ``flipped`` records the choice."""
-    c, w = F.col("channels"), F.col("width")
     flipped = uniform(seed, "hflip", F.lit(epoch), "image_id") >= threshold
+    return per_image(df.withColumn("flipped", flipped), lambda x, f: x[:, ::-1] if f else x, [F.col("flipped")], ["flipped"])
 
-    def src(j):
-        y, x, ch = _coords(j, w, c)
-        return F.element_at("data", (y * w + (w - 1 - x)) * c + ch + 1)
 
-    mirrored = _remap(F.size("data"), src)
-    return df.withColumn("flipped", flipped).withColumn("data", F.when(F.col("flipped"), mirrored).otherwise(F.col("data")))
+def to_planes(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """(image_id, shape, data, *keep): colour becomes planes in R, G, B order ([3, h, w]); grey
+    keeps its values with shape [h, w]."""
+    h, w, c = F.col("height"), F.col("width"), F.col("channels")
+    planes = per_image(df, lambda x: (x[:, :, ::-1].transpose(2, 0, 1) if x.shape[2] == 3 else x).reshape(-1), keep=keep)
+    return planes.select("image_id", F.when(c == 3, F.array(F.lit(3), h, w)).otherwise(F.array(h, w)).alias("shape"), "data", *keep)
 
 
-def planes_data() -> Column:
-    """``data`` laid out as planes: colour in R, G, B plane order, grey unchanged."""
-    h, w = F.col("height"), F.col("width")
+def normalize(df: DataFrame, mean_rgb: Sequence[float], std_rgb: Sequence[float], mean_grey: float, std_grey: float) -> DataFrame:
+    """(x - mean) / std per channel. Colour parameters are given in R, G, B order and
+    applied to stored positions 2, 1, 0; grey images use the grey pair."""
+    colour = np.array(mean_rgb, dtype=float)[::-1], np.array(std_rgb, dtype=float)[::-1]
 
-    def src(j):
-        p = F.floor(j / (h * w)).cast("int")
-        rest = j % (h * w)
-        return F.element_at("data", rest * 3 + (2 - p) + 1)
+    def change(x):
+        mean, std = colour if x.shape[2] == 3 else (mean_grey, std_grey)
+        return (x.astype(np.float64) - mean) / std
 
-    return F.when(F.col("channels") == 3, _remap(F.size("data"), src)).otherwise(F.col("data"))
+    return per_image(df, change)
 
 
-def to_planes(df: DataFrame) -> DataFrame:
-    """(image_id, shape, data): colour becomes planes in R, G, B order ([3, h, w]); grey keeps
-    its values with shape [h, w]."""
-    h, w, c = F.col("height"), F.col("width"), F.col("channels")
-    return df.select(
-        "image_id",
-        F.when(c == 3, F.array(F.lit(3), h, w)).otherwise(F.array(h, w)).alias("shape"),
-        planes_data().alias("data"),
-    )
+def _task_sums(df: DataFrame, key: Callable, value: Callable) -> DataFrame:
+    """(height, width, channels, n, sums): per task and key of an image, how many images it
+    has and the sum of their values."""
 
+    def run(batches):
+        total = {}
+        for b in batches:
+            at = np.concatenate([[0], np.cumsum(np.asarray(b.column("data").value_lengths()))])
+            data = b.column("data").flatten().to_numpy()
+            for i, shape in enumerate(zip(*(b.column(n).to_pylist() for n in SHAPE))):
+                x = value(data[at[i]: at[i + 1]].astype(np.float64), shape)
+                n, s = total.get(key(shape), (0, 0.0))
+                total[key(shape)] = n + 1, s + x
+        for shape, (n, s) in total.items():
+            yield pa.RecordBatch.from_pydict({**{k: pa.array([v], pa.int32()) for k, v in zip(SHAPE, shape)}, "n": pa.array([n]), "sums": pa.array([s.tolist()])})
 
-def normalize(df: DataFrame, mean_rgb: Sequence[float], std_rgb: Sequence[float], mean_grey: float, std_grey: float) -> DataFrame:
-    """(x - mean) / std per channel. Colour parameters are given in R, G, B order and
-    applied to stored positions 2, 1, 0; grey images use the grey pair."""
-    mean_bgr = F.array(*[F.lit(float(v)) for v in reversed(list(mean_rgb))])
-    std_bgr = F.array(*[F.lit(float(v)) for v in reversed(list(std_rgb))])
-    colour = F.transform("data", lambda x, i: (x - F.element_at(mean_bgr, i % 3 + 1)) / F.element_at(std_bgr, i % 3 + 1))
-    grey = F.transform("data", lambda x: (x - mean_grey) / std_grey)
-    return df.withColumn("data", F.when(F.col("channels") == 3, colour).otherwise(grey).cast("array<float>"))
+    return df.select(*SHAPE, "data").mapInArrow(run, "height int, width int, channels int, n long, sums array<double>")
 
 
 def channel_stats(df: DataFrame) -> DataFrame:
     """(channels, channel, n_pixels, mean, std): population mean and deviation of every
     stored channel position, over all pixels of the images in each channel-count group.
-    Each image contributes per-channel sums, so the shuffle carries a few numbers per
-    image group, never pixels."""
-    per_image = df.select(
-        "channels",
-        F.explode(F.sequence(F.lit(0), F.col("channels") - 1)).alias("channel"),
-        "data",
-    ).select(
-        "channels", "channel",
-        F.aggregate(F.filter("data", lambda x, i: i % F.col("channels") == F.col("channel")),
-                    F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("s"), F.lit(0.0).alias("q")),
-                    lambda acc, x: F.struct((acc["n"] + 1).alias("n"), (acc["s"] + x.cast("double")).alias("s"),
-                                            (acc["q"] + x.cast("double") * x.cast("double")).alias("q"))).alias("t"),
+    Every task sums its own images, so the shuffle carries a few numbers per task."""
+
+    def moments(x, shape):
+        x = x.reshape(-1, shape[2])
+        return np.stack([np.full(shape[2], float(len(x))), x.sum(axis=0), (x * x).sum(axis=0)], axis=1).reshape(-1)
+
+    sums = _task_sums(df, lambda shape: (0, 0, shape[2]), moments)
+    cells = sums.select("channels", F.posexplode("sums").alias("place", "v"))
+    part = lambda k: F.sum(F.when(F.col("place") % 3 == k, F.col("v")))
+    total = cells.groupBy("channels", F.floor(F.col("place") / 3).cast("int").alias("channel")).agg(part(0).alias("n"), part(1).alias("s"), part(2).alias("q"))
+    mean = F.col("s") / F.col("n")
+    return total.select(
+        "channels", "channel", F.col("n").cast("long").alias("n_pixels"), mean.alias("mean"),
+        F.sqrt(F.greatest(F.col("q") / F.col("n") - mean * mean, F.lit(0.0))).alias("std"),
     )
-    agg = per_image.groupBy("channels", "channel").agg(
-        F.sum("t.n").alias("n_pixels"), F.sum("t.s").alias("_s"), F.sum("t.q").alias("_q")
-    )
-    mean = F.col("_s") / F.col("n_pixels")
-    var = F.greatest(F.col("_q") / F.col("n_pixels") - mean * mean, F.lit(0.0))
-    return agg.select("channels", F.col("channel").cast("int"), "n_pixels", mean.alias("mean"), F.sqrt(var).alias("std"))
 
 
 def mean_images(df: DataFrame) -> DataFrame:
-    """(height, width, channels, mean): the per-position mean image of each shape. Pixels
-    are summed per (shape, position) with map-side partial sums, then regrouped; the result
-    has one row per shape."""
-    cells = df.select(*SHAPE, F.posexplode("data").alias("pos", "v"))
-    sums = cells.groupBy(*SHAPE, "pos").agg(F.avg(F.col("v").cast("double")).alias("m"))
-    grouped = sums.groupBy(*SHAPE).agg(F.sort_array(F.collect_list(F.struct("pos", "m"))).alias("_s"))
+    """(height, width, channels, mean): the per-position mean image of each shape. Every task
+    sends one sum per shape, and the result has one row per shape."""
+    sums = _task_sums(df, lambda shape: shape, lambda x, _: x)
+    cells = sums.select(*SHAPE, "n", F.posexplode("sums").alias("pos", "v"))
+    means = cells.groupBy(*SHAPE, "pos").agg((F.sum("v") / F.sum("n")).alias("m"))
+    grouped = means.groupBy(*SHAPE).agg(F.sort_array(F.collect_list(F.struct("pos", "m"))).alias("_s"))
     return grouped.select(*SHAPE, F.transform("_s", lambda s: s["m"]).alias("mean"))
 
 
 def subtract_mean(df: DataFrame, means: DataFrame) -> DataFrame:
     """Subtract the mean image of the same shape; shapes without a mean are left out."""
-    joined = df.join(broadcast_if_small(means, 1000), SHAPE, "inner")
-    return joined.withColumn("data", F.zip_with("data", "mean", lambda x, m: x - m).cast("array<float>")).drop("mean")
-
+    joined = df.join(broadcast_if_small(means), SHAPE, "inner")
+    return per_image(joined, lambda x, m: x - np.reshape(m, x.shape), [F.col("mean")])
 
-def resize(df: DataFrame, out_h: int, out_w: int) -> DataFrame:
-    """Bilinear resize to out_h x out_w, sampling at pixel centres (edges clamp)."""
-    h, w, c = F.col("height"), F.col("width"), F.col("channels")
 
-    def src(j):
-        y, x, ch = _coords(j, F.lit(out_w), c)
-        fy = F.greatest(F.lit(0.0), (y + 0.5) * h / out_h - 0.5)
-        fx = F.greatest(F.lit(0.0), (x + 0.5) * w / out_w - 0.5)
-        y0 = F.least(F.floor(fy).cast("int"), h - 1)
-        x0 = F.least(F.floor(fx).cast("int"), w - 1)
-        y1 = F.least(y0 + 1, h - 1)
-        x1 = F.least(x0 + 1, w - 1)
-        dy, dx = fy - y0, fx - x0
+def _bilinear(x: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
+    def places(size, out):
+        at = np.maximum((np.arange(out) + 0.5) * size / out - 0.5, 0.0)
+        low = np.minimum(at.astype(int), size - 1)
+        return low, np.minimum(low + 1, size - 1), at - low
 
-        def at(yy, xx):
-            return F.element_at("data", (yy * w + xx) * c + ch + 1)
+    (top, bottom, dy), (left, right, dx) = places(x.shape[0], out_h), places(x.shape[1], out_w)
+    x, dy, dx = x.astype(np.float64), dy[:, None, None], dx[None, :, None]
+    rows = x[top] * (1 - dy) + x[bottom] * dy
+    return rows[:, left] * (1 - dx) + rows[:, right] * dx
 
-        top = at(y0, x0) * (1 - dx) + at(y0, x1) * dx
-        bottom = at(y1, x0) * (1 - dx) + at(y1, x1) * dx
-        return (top * (1 - dy) + bottom * dy).cast("float")
 
-    out = df.withColumn("data", _remap(F.lit(out_h * out_w) * c, src))
-    return out.withColumn("height", F.lit(out_h)).withColumn("width", F.lit(out_w))
+def resize(df: DataFrame, out_h: int, out_w: int) -> DataFrame:
+    """Bilinear resize to out_h x out_w, sampling at pixel centres (edges clamp)."""
+    return per_image(df, lambda x: _bilinear(x, out_h, out_w))
 
 
 # Fancy-PCA lighting constants: ImageNet RGB eigenvalues and eigenvectors (rows), as used
@@ -254,32 +238,19 @@ def lighting(df: DataFrame, alphastd: float = 0.1, seed: int = 0, epoch: int = 1
         for k in range(3):
             e = e + F.lit(LIGHTING_EIGVEC[r][k] * LIGHTING_EIGVAL[k]) * alphas[k]
         offsets.append(e)
-    df = df.withColumn("_off", F.array(*offsets))
-    shifted = F.transform("data", lambda x, i: x + F.element_at("_off", i % 3 + 1))
-    return df.withColumn("data", F.when(F.col("channels") == 3, shifted).otherwise(F.col("data")).cast("array<float>")).drop("_off")
-
-
-def _jitter_batch(it):
-    for pdf in it:
-        out = []
-        for data, c, a1, a2, a3, order in zip(pdf["data"], pdf["channels"], pdf["_a1"], pdf["_a2"], pdf["_a3"], pdf["_order"]):
-            x = np.asarray(data, dtype=np.float32).copy()
-            if c == 3:
-                px = x.reshape(-1, 3)
-                alphas = {1: np.float32(a1), 2: np.float32(a2), 3: np.float32(a3)}
-                for step in order:
-                    a = alphas[int(step)]
-                    if step == 1:
-                        px *= a
-                    else:
-                        gray = px[:, 0] * np.float32(0.299) + px[:, 1] * np.float32(0.587) + px[:, 2] * np.float32(0.114)
-                        base = np.float32(gray.mean()) if step == 2 else gray[:, None]
-                        px[:] = px * a + (1 - a) * base
-                x = px.reshape(-1)
-            out.append(x)
-        pdf = pdf.drop(columns=["_a1", "_a2", "_a3", "_order"])
-        pdf["data"] = out
-        yield pdf
+    return per_image(df, lambda x, offset: x + np.array(offset) if x.shape[2] == 3 else x, [F.array(*offsets)])
+
+
+def _jitter(x: np.ndarray, weights: Sequence[float], order: Sequence[int]) -> np.ndarray:
+    """Steps 1 to 3 blend with black, with the mean grey, and with each pixel's grey."""
+    if x.shape[2] != 3:
+        return x
+    for step in order:
+        weight = np.float32(weights[step - 1])
+        grey = x @ np.array([0.299, 0.587, 0.114], dtype=np.float32)
+        base = {1: np.float32(0), 2: grey.mean(dtype=np.float32), 3: grey[:, :, None]}[step]
+        x = x * weight + (1 - weight) * base
+    return x
 
 
 JITTER_ORDERS = [[1, 2, 3], [1, 3, 2], [2, 1, 3], [2, 3, 1], [3, 1, 2], [3, 2, 1]]
@@ -289,12 +260,8 @@ def color_jitter(df: DataFrame, variance: float = 0.4, seed: int = 0, epoch: int
     """Brightness (blend with black), contrast (blend with the mean grey) and saturation
     (blend with each pixel's grey), each with weight 1 + U(-variance, variance), in a random
     order per image. Grey uses weights 0.299, 0.587, 0.114 on stored positions 0, 1, 2.
-    No clipping. The draws are columns; the blending runs on Arrow batches."""
+    No clipping."""
     key = (F.lit(epoch), "image_id")
-    draws = df.select(
-        *df.columns,
-        *[(1.0 + (uniform(seed, f"jitter-{k}", *key) * 2 - 1) * variance).alias(f"_a{k}") for k in (1, 2, 3)],
-        F.element_at(F.array(*[F.array(*[F.lit(v) for v in o]) for o in JITTER_ORDERS]),
-                     uniform_int(6, seed, "jitter-order", *key) + 1).alias("_order"),
-    )
-    return draws.mapInPandas(_jitter_batch, schema=df.schema)
+    weights = F.array(*[1.0 + (uniform(seed, f"jitter-{k}", *key) * 2 - 1) * variance for k in (1, 2, 3)])
+    orders = F.array(*[F.array(*map(F.lit, order)) for order in JITTER_ORDERS])
+    return per_image(df, _jitter, [weights, F.element_at(orders, uniform_int(6, seed, "jitter-order", *key) + 1)])

@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTES = 32 << 20
+#: Rows looked at by the size check; more count as too many.
+BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``row_limit`` rows.
+def _width(name: str, kind: T.DataType) -> Column:
+    """About how many bytes a value takes."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        size = F.octet_length(name)
+    elif isinstance(kind, (T.ArrayType, T.MapType)):
+        size = F.octet_length(F.to_json(F.struct(name))) if not isinstance(kind, T.ArrayType) or isinstance(kind.elementType, (T.StringType, T.ArrayType, T.StructType)) else F.size(name) * 8
+    else:
+        size = F.lit(16)
+    return F.coalesce(size.cast("long"), F.lit(0)) + 16
 
-    The count stops at ``row_limit + 1`` rows, so the check is cheap even on a large side;
-    beyond the limit the side is returned unmarked and Spark plans a shuffle join.
+
+def broadcast_if_small(df: DataFrame, byte_limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when it takes at most about ``byte_limit`` bytes.
+
+    The check stops at ``BROADCAST_ROWS`` rows, so it is cheap even on a large side; beyond either
+    limit the side is returned unmarked and Spark chooses the join by itself.
     """
-    n = df.limit(row_limit + 1).count()
-    return F.broadcast(df) if n <= row_limit else df
+    widths = sum((_width(f"`{f.name}`", f.dataType) for f in df.schema), F.lit(0))
+    n, size = df.limit(BROADCAST_ROWS + 1).agg(F.count(F.lit(1)), F.sum(widths)).first()
+    return F.broadcast(df) if n <= BROADCAST_ROWS and (size or 0) <= byte_limit else df

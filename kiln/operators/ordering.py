@@ -39,8 +39,15 @@ def row_index(
     grp = by + prefix + ["_range"]
     ranged = _bucketed(df, range_key, n_ranges)
     counts = ranged.groupBy(*grp).agg(F.count(F.lit(1)).alias("_count"))
-    before = Window.partitionBy(*by).orderBy(*prefix, "_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*grp, F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_offset"))
+    # rows before a group: those of earlier prefixes, and those of earlier ranges of its own prefix
+    earlier = Window.partitionBy(*by, *prefix).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_count").over(earlier), F.lit(0)))
+    if prefix:
+        earlier = Window.partitionBy(*by).orderBy(*prefix).rowsBetween(Window.unboundedPreceding, -1)
+        totals = counts.groupBy(*by, *prefix).agg(F.sum("_count").alias("_total"))
+        totals = totals.select(*by, *prefix, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+        offsets = offsets.join(totals, by + prefix).withColumn("_offset", F.col("_offset") + F.col("_before"))
+    offsets = offsets.select(*grp, "_offset")
     local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy(*grp).orderBy(*order[i:])))
     joined = local.join(broadcast_if_small(offsets), on=grp, how="inner")
     return joined.withColumn(out, (F.col("_offset") + F.col("_rn") - 1).cast("long")).drop("_offset", "_rn", "_range")

@@ -9,8 +9,12 @@ from __future__ import annotations
 
 from typing import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kiln.functions.random import uniform
 from kiln.operators.joins import broadcast_if_small
@@ -45,9 +49,10 @@ def band(counts: DataFrame, skip: int = 10, max_words: int = 20000) -> DataFrame
 
 
 def save_dictionary(d: DataFrame, folder: str) -> None:
-    """Write ``word -> index`` lines for kept words, one discarded word per line, and the
-    full table with counts."""
+    """Write the full table with counts, and from it ``word -> index`` lines for kept words and
+    one discarded word per line."""
     d.write.mode("overwrite").parquet(f"{folder}/table")
+    d = load_dictionary(d.sparkSession, folder)
     kept = d.filter("kept").select(F.concat_ws(" -> ", "word", F.col("index").cast("string")).alias("value"))
     kept.write.mode("overwrite").text(f"{folder}/dictionary")
     d.filter(~F.col("kept")).select(F.col("word").alias("value")).write.mode("overwrite").text(f"{folder}/discard")
@@ -84,26 +89,39 @@ def lookup_ids(
     """Replace each token by its id from ``word_index`` (word, index).
 
     ``oov`` decides unknown tokens: ``'size'`` maps them to ``unknown_id`` (the number of
-    kept words), an integer maps them to that integer, ``'drop'`` removes them. Tokens are
-    exploded, joined to the dictionary (broadcast when small) and regrouped in order; a row
-    without tokens keeps an empty array.
+    kept words), an integer maps them to that integer, ``'drop'`` removes them. A row without tokens
+    gets an empty array, and keys are returned as they are. ``word_index`` is sent to every task,
+    so it must be bounded, as dictionaries and bands are by their size; rows are not shuffled.
     """
     keys = list(keys)
-    cells = df.select(*keys, F.posexplode_outer(tokens).alias("_i", "_w"))
-    idx = broadcast_if_small(word_index.select(F.col("word").alias("_w"), F.col("index").alias("_id")))
-    joined = cells.join(idx, "_w", "left")
-    if oov == "drop":
-        value = F.col("_id")
-    else:
-        value = F.coalesce(F.col("_id"), F.lit(int(unknown_id if oov == "size" else oov)))
-    item = F.when(F.col("_i").isNotNull() & value.isNotNull(), F.struct("_i", value.alias("id")))
-    grouped = joined.groupBy(*keys).agg(F.sort_array(F.collect_list(item)).alias("_s"))
-    return grouped.select(*keys, F.transform("_s", lambda s: s["id"].cast("int")).alias(out))
-
-
-def numbered_discards(discards: DataFrame, n_buckets: int = 64) -> tuple[DataFrame, list[int]]:
+    sent = df.sparkSession.sparkContext.broadcast(word_index.select("word", "index").toPandas())
+    other = None if oov == "drop" else int(unknown_id if oov == "size" else oov)
+
+    def run(batches):
+        words = pa.array(sent.value["word"], pa.string())
+        ids = pa.array(sent.value["index"], pa.int32())
+        for b in batches:
+            lists = b.column(tokens)
+            first = np.concatenate([[0], np.cumsum(np.asarray(lists.value_lengths().fill_null(0)))])
+            found = ids.take(pc.index_in(lists.flatten(), value_set=words))
+            if other is None:
+                first = np.concatenate([[0], np.cumsum(np.asarray(found.is_valid()))])[first]
+                found = found.drop_null()
+            else:
+                found = found.fill_null(other)
+            yield pa.RecordBatch.from_arrays(
+                [*(b.column(k) for k in keys), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), found)], [*keys, out],
+            )
+
+    rows = df.select(*keys, tokens)
+    return rows.mapInArrow(run, T.StructType([*(rows.schema[k] for k in keys), T.StructField(out, T.ArrayType(T.IntegerType()))]))
+
+
+def numbered_discards(discards: DataFrame) -> tuple[DataFrame, list[int]]:
     """Number discarded words densely inside hash buckets: (bucket, slot, word), and the
-    bucket sizes. Buckets spread the list over tasks; slots follow word order."""
+    bucket sizes. There are as many buckets as shuffle partitions, so the list is spread over
+    all tasks; slots follow word order."""
+    n_buckets = int(discards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     b = discards.select("word", F.pmod(F.xxhash64("word"), F.lit(n_buckets)).cast("int").alias("bucket"))
     b = b.withColumn("slot", (F.row_number().over(Window.partitionBy("bucket").orderBy("word")) - 1).cast("int"))
     sizes_rows = b.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).collect()

@@ -18,21 +18,22 @@ from pyspark.sql import types as T
 
 from kiln.operators import images as IM
 from kiln.session import new_work_dir
-from kiln.sources.tables import read_table
+from kiln.sources.tables import read_distinct, read_table
 
 FOLDER_LOAD_COLUMNS = ["image_id", "split", "label", "height", "width", "channels", "file_name"]
 
 
 def _images(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "image_files")
+    """One row per image_id."""
+    return read_distinct(spark, folder, "image_files", "image_id")
 
 
 def labelled_images(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine): one row per distinct valid image with its folder label, and the
     truncated images with a reason."""
     raw = _images(spark, folder)
-    labels = IM.folder_labels(raw)
-    valid, bad = IM.split_valid(IM.distinct_images(raw))
+    labels = IM.folder_labels(read_table(spark, folder, "image_files"))
+    valid, bad = IM.split_valid(raw)
     return IM.with_labels(valid, labels), bad
 
 
@@ -47,42 +48,46 @@ def image_folder_load(spark: SparkSession, folder: str, out_dir: str | None = No
     return spark.read.parquet(f"{out}/images")
 
 
-def decoded(spark: SparkSession, folder: str, keep=()) -> DataFrame:
-    """Distinct valid images decoded to floats in [0, 1], stored layout kept."""
-    valid, _ = IM.split_valid(IM.distinct_images(_images(spark, folder)))
-    return IM.decode(valid, keep)
+def valid_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct images with as many bytes as their shape says."""
+    return IM.split_valid(_images(spark, folder))[0]
 
 
-def image_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """(image_id, height, width, channels, data) for every distinct valid image."""
-    return decoded(spark, folder)
+def image_decode(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """(image_id, height, width, channels, data) for every distinct valid image; the ids of
+    truncated images are written to ``quarantine`` in ``out_dir``."""
+    valid, bad = IM.split_valid(_images(spark, folder))
+    bad.write.mode("overwrite").parquet(f"{out_dir or new_work_dir(spark, 'image-decode')}/quarantine")
+    return IM.decode(valid)
 
 
-def image_center_crop(spark: SparkSession, folder: str, crop_w: int = 24, crop_h: int = 24) -> DataFrame:
-    """A centred crop_h x crop_w window of every decoded image large enough for it."""
-    cropped, _ = IM.center_crop(decoded(spark, folder), crop_w, crop_h)
-    return cropped.select("image_id", *IM.SHAPE, "data")
+def image_center_crop(spark: SparkSession, folder: str, crop_w: int = 24, crop_h: int = 24, out_dir: str | None = None) -> DataFrame:
+    """A centred crop_h x crop_w window of every valid image; the ids of images smaller than it
+    are written to ``quarantine`` in ``out_dir``."""
+    cropped, small = IM.center_crop(valid_images(spark, folder), crop_w, crop_h)
+    small.write.mode("overwrite").parquet(f"{out_dir or new_work_dir(spark, 'image-crop')}/quarantine")
+    return cropped
 
 
 def image_random_crop(spark: SparkSession, folder: str, padding: int = 4, crop_w: int = 32, crop_h: int = 32,
                       seed: int = 0, epoch: int = 1) -> DataFrame:
     """Colour images zero-padded on every side and cropped at a seeded random offset."""
-    colour = decoded(spark, folder).filter(F.col("channels") == 3)
+    colour = valid_images(spark, folder).filter(F.col("channels") == 3)
     return IM.pad_random_crop(colour, padding, crop_w, crop_h, seed, epoch).select("image_id", *IM.SHAPE, "data")
 
 
 def image_hflip(spark: SparkSession, folder: str, threshold: float = 0.0, seed: int = 0) -> DataFrame:
     """Images mirrored left to right when their draw is at least ``threshold``."""
-    return IM.hflip(decoded(spark, folder), threshold, seed).select("image_id", *IM.SHAPE, "data", "flipped")
+    return IM.hflip(valid_images(spark, folder), threshold, seed).select("image_id", *IM.SHAPE, "data", "flipped")
 
 
-def _train_decoded(spark, folder) -> DataFrame:
-    return decoded(spark, folder, keep=["split"]).filter(F.col("split") == "train").drop("split")
+def _train_valid_images(spark, folder) -> DataFrame:
+    return IM.decode(valid_images(spark, folder).filter(F.col("split") == "train"))
 
 
 def image_channel_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and population deviation of each stored channel over the training images."""
-    return IM.channel_stats(_train_decoded(spark, folder))
+    return IM.channel_stats(_train_valid_images(spark, folder))
 
 
 def training_channel_parameters(spark: SparkSession, folder: str):
@@ -105,34 +110,34 @@ def image_normalize(spark: SparkSession, folder: str, mean_rgb=None, std_rgb=Non
         std_rgb = std_rgb if std_rgb is not None else s
         mean_grey = mean_grey if mean_grey is not None else mg
         std_grey = std_grey if std_grey is not None else sg
-    return IM.normalize(decoded(spark, folder), mean_rgb, std_rgb, mean_grey, std_grey).select("image_id", *IM.SHAPE, "data")
+    return IM.normalize(valid_images(spark, folder), mean_rgb, std_rgb, mean_grey, std_grey).select("image_id", *IM.SHAPE, "data")
 
 
 def image_subtract_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Every image minus the mean training image of its shape."""
-    means = IM.mean_images(_train_decoded(spark, folder))
-    return IM.subtract_mean(decoded(spark, folder), means).select("image_id", *IM.SHAPE, "data")
+    means = IM.mean_images(_train_valid_images(spark, folder))
+    return IM.subtract_mean(valid_images(spark, folder), means).select("image_id", *IM.SHAPE, "data")
 
 
 def image_to_planes(spark: SparkSession, folder: str) -> DataFrame:
     """Model input layout: colour as R, G, B planes, grey as one plane."""
-    return IM.to_planes(decoded(spark, folder))
+    return IM.to_planes(valid_images(spark, folder))
 
 
 def image_resize(spark: SparkSession, folder: str, height: int = 32, width: int = 32) -> DataFrame:
     """Every decoded image resized bilinearly to height x width."""
-    return IM.resize(decoded(spark, folder), height, width).select("image_id", *IM.SHAPE, "data")
+    return IM.resize(valid_images(spark, folder), height, width).select("image_id", *IM.SHAPE, "data")
 
 
 def image_color_jitter(spark: SparkSession, folder: str, seed: int = 0, epoch: int = 1) -> DataFrame:
     """Colour images with brightness, contrast and saturation changed in a random order."""
-    colour = decoded(spark, folder).filter(F.col("channels") == 3)
+    colour = valid_images(spark, folder).filter(F.col("channels") == 3)
     return IM.color_jitter(colour, seed=seed, epoch=epoch).select("image_id", *IM.SHAPE, "data")
 
 
 def image_lighting(spark: SparkSession, folder: str, seed: int = 0, epoch: int = 1) -> DataFrame:
     """Colour images with one random principal-component lighting offset each."""
-    colour = decoded(spark, folder).filter(F.col("channels") == 3)
+    colour = valid_images(spark, folder).filter(F.col("channels") == 3)
     return IM.lighting(colour, seed=seed, epoch=epoch).select("image_id", *IM.SHAPE, "data")
 
 
@@ -145,7 +150,7 @@ def image_shards_build(spark: SparkSession, folder: str, block_size: int = 12800
     labelled = clean.filter(F.col("label") > 0).select("image_id", "split", "file_name", "label", "height", "width", "pixels")
     labelled.write.mode("overwrite").partitionBy("split").option("maxRecordsPerFile", block_size).parquet(out)
     back = spark.read.parquet(out)
-    expected = labelled.count()
+    expected = labelled.drop("pixels").count()
     got = back.count()
     if got != expected:
         raise RuntimeError(f"shards hold {got} images, expected {expected}")
@@ -183,6 +188,6 @@ def partition_stage(df: DataFrame, stage: Callable[[Iterator[pa.RecordBatch]], I
 def udtf_partition_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Apply an example user stage to each partition of the image table: truncated images
     are dropped and every other image is emitted as stored and mirrored."""
-    images = _images(spark, folder).select("image_id", "height", "width", "channels", "pixels")
+    images = read_table(spark, folder, "image_files").select("image_id", "height", "width", "channels", "pixels")
     schema = T.StructType(list(images.schema.fields) + [T.StructField("variant", T.StringType())])
     return partition_stage(images, _drop_truncated_and_flip, schema)

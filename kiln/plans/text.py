@@ -83,7 +83,8 @@ def vocabulary(spark: SparkSession, folder: str, vocab_size: int = 4000, out_dir
     """Build the dictionary of the training corpus, save it as ``word -> index`` lines, a
     discard list and a table, and return the table as reloaded from the saved files."""
     out = out_dir or new_work_dir(spark, "dictionary")
-    V.save_dictionary(corpus_dictionary(spark, folder, vocab_size), out)
+    V.word_counts(_train_tokens(spark, folder)).write.mode("overwrite").parquet(f"{out}/counts")
+    V.save_dictionary(V.dictionary(spark.read.parquet(f"{out}/counts"), vocab_size), out)
     return V.load_dictionary(spark, out).select("word", "count", "kept", "index")
 
 
@@ -198,9 +199,7 @@ def epoch_orders(spark: SparkSession, folder: str, seed: int = 7, epochs: int =
 
 def vocab_heavy_hitters(spark: SparkSession, folder: str, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
     """Frequent tokens of the whole corpus and their counts, for corpora too large to count
-    exactly: each task keeps a bounded Misra-Gries summary of 1/eps counters, summaries are
-    merged in a bounded tree, and the candidate words are then counted exactly in one pass
-    (a semi-join against the small candidate set), so counts are exact and every word at or
-    above phi * N is reported."""
+    exactly: each task keeps a bounded summary, and the words in any summary are then counted
+    in one pass, so counts are exact and every word at or above phi * N is reported."""
     toks = TX.corpus_tokens(_lines(spark, folder)).select(F.explode("tokens").alias("word"))
     return frequent_items(toks, "word", phi, eps)
