@@ -190,14 +190,15 @@ def language_model(spark: SparkSession, folder: str, epochs: int = 8, work_dir:
 
 
 def generate(spark: SparkSession, folder: str, prompt_len: int = 3, n_words: int = 5, epochs: int = 8) -> DataFrame:
-    """Continue the first ``prompt_len`` tokens of every val.txt sentence greedily by
-    ``n_words`` words with the trained model (line_id, pos, prompt, generated)."""
-    model, w, pairs, _ = train_language_model(spark, folder, epochs=epochs)
+    """Continue the first ``prompt_len`` tokens of every val.txt sentence, or all it has, greedily
+    by ``n_words`` words with the trained model (line_id, pos, prompt, generated)."""
+    work = new_work_dir(spark, "generate")
+    model, w, pairs, _ = train_language_model(spark, folder, epochs=epochs, work_dir=work)
     words = TXP.corpus_dictionary(spark, folder).filter("kept").select("word", "index").collect()
     names = {r["index"]: r["word"] for r in words}
     bw = spark.sparkContext.broadcast(w)
     bnames = spark.sparkContext.broadcast(names)
-    prompts = pairs.filter((F.col("file") == "val.txt") & (F.size("input") >= prompt_len)) \
+    prompts = pairs.filter(F.col("file") == "val.txt") \
         .select("line_id", "pos", F.slice("input", 1, prompt_len).alias("prompt"))
 
     def run(it):
@@ -218,9 +219,9 @@ def generate(spark: SparkSession, folder: str, prompt_len: int = 3, n_words: int
     schema = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("pos", T.IntegerType()),
                            T.StructField("prompt", T.ArrayType(T.StringType())),
                            T.StructField("generated", T.ArrayType(T.StringType()))])
-    result = prompts.mapInPandas(run, schema).collect()
+    prompts.mapInPandas(run, schema).write.parquet(f"{work}/generated")
     pairs.unpersist()
-    return spark.createDataFrame(result, schema)
+    return spark.read.parquet(f"{work}/generated")
 
 
 def sequence_tagger(spark: SparkSession, folder: str, size: int = 8, stride: int = 4, hidden: int = 16,

@@ -124,8 +124,12 @@ class TreeNet:
 
 
 def tree_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """(split, line_no, parents, node_labels 1..5 in node order, leaves: one vector per word)."""
+    """(split, line_no, parents, node_labels 1..5 in node order, leaves: one vector per word).
+    Trees with another label are written to a quarantine table with a reason."""
     samples, _ = aligned_sentences(read_table(spark, folder, "tree_lines"))
+    known = F.forall("labels", lambda x: x.between(1, N_CLASSES))
+    samples.filter(~known).select("split", "line_no", F.lit("label").alias("reason")).write.parquet(new_work_dir(spark, "tree-quarantine"))
+    samples = samples.filter(known)
     table = embedding_table(spark, folder).filter(F.col("word").isNotNull()).select("word", "vector")
     cells = samples.select("split", "line_no", F.posexplode("words").alias("_i", "word"))
     cells = cells.join(broadcast_if_small(table), "word", "left")
@@ -147,8 +151,6 @@ def _tree_sums(df: DataFrame, net: TreeNet, w: np.ndarray):
             d = b.to_pydict()
             for p, lab, lv in zip(d["parents"], d["node_labels"], d["leaves"]):
                 labels = np.asarray(lab, dtype=np.int64)
-                if labels.min() < 1 or labels.max() > N_CLASSES:
-                    continue
                 l, g, n = net.loss_grad_tree(bw.value, np.asarray(p), np.asarray(lv, dtype=np.float64), labels)
                 vec = np.concatenate([[l, n], g])
                 acc = vec if acc is None else acc + vec
@@ -228,12 +230,21 @@ def tree_sentiment(spark: SparkSession, folder: str, epochs: int = 15) -> DataFr
     return spark.createDataFrame(rows, "split string, n bigint, top1 double")
 
 
-def eval_tree_root(spark: SparkSession, folder: str, epochs: int = 5) -> DataFrame:
-    """Per-node outputs of a trained tree model for every sentence, judged at the root of
-    each tree (split, n, top1)."""
-    net, w, data = train_tree_model(spark, folder, epochs)
-    try:
-        rows = root_accuracy(tree_outputs(data, net, w)).collect()
-    finally:
-        data.unpersist()
-    return spark.createDataFrame(rows, "split string, n bigint, top1 double")
+EVAL_TREE_ROOT_SQL = """
+WITH roots AS (
+  SELECT model, split, labels[1] AS label, scores[1:5] AS s FROM tree_outputs WHERE labels IS NOT NULL
+)
+SELECT model, split, count(*)::BIGINT AS n,
+  avg(CASE WHEN len(list_filter(s, lambda x: isnan(x))) = 0 AND list_position(s, list_max(s)) = label THEN 1.0 ELSE 0.0 END) AS top1
+FROM roots GROUP BY model, split
+"""
+
+
+def eval_tree_root(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored outputs of tree models judged at each tree's root, their first node (model, split,
+    n, top1). Of equal scores the lower class counts; a root with a NaN score counts as wrong,
+    and trees without labels are left out."""
+    outputs = read_table(spark, folder, "tree_outputs").filter(F.col("labels").isNotNull())
+    root = outputs.select("model", "split", F.slice("scores", 1, N_CLASSES).alias("s"), F.get("labels", F.lit(0)).alias("label"))
+    right = ~A.has_nan("s") & (A.first_argmax("s") == F.col("label"))
+    return root.groupBy("model", "split").agg(F.count(F.lit(1)).alias("n"), F.avg(right.cast("double")).alias("top1"))

@@ -28,7 +28,8 @@ CIFAR_SIDE = 32
 CIFAR_RECORD = 1 + 3 * CIFAR_SIDE * CIFAR_SIDE
 
 
-def _open(path: str):
+def filesystem_of(path: str):
+    """(filesystem, path in it); ``path`` may be a URI."""
     from pyarrow import fs
 
     if path.startswith("file:"):
@@ -37,12 +38,12 @@ def _open(path: str):
 
 
 def _size(path: str) -> int:
-    filesystem, p = _open(path)
+    filesystem, p = filesystem_of(path)
     return filesystem.get_file_info(p).size
 
 
 def _read_at(path: str, offset: int, length: int) -> bytes:
-    filesystem, p = _open(path)
+    filesystem, p = filesystem_of(path)
     with filesystem.open_input_file(p) as f:
         f.seek(offset)
         return f.read(length)
@@ -50,48 +51,63 @@ def _read_at(path: str, offset: int, length: int) -> bytes:
 
 @dataclass
 class RecordRange(InputPartition):
+    """Records start..stop of one file; ``base`` records lie in the files before it."""
+
     start: int
     stop: int
+    file: int
+    base: int
 
 
-def _ranges(n: int, per: int) -> list[RecordRange]:
-    return [RecordRange(s, min(s + per, n)) for s in range(0, n, per)] or [RecordRange(0, 0)]
+def _ranges(counts: list[int], per: int) -> list[RecordRange]:
+    parts, base = [], 0
+    for file, n in enumerate(counts):
+        parts += [RecordRange(start, min(start + per, n), file, base) for start in range(0, n, per)]
+        base += n
+    return parts or [RecordRange(0, 0, 0, 0)]
 
 
 class IdxReader(DataSourceReader):
     def __init__(self, options):
-        self.images = options["path"]
-        self.labels = options["labels"]
+        self.images = [p for p in options["path"].split(",") if p]
+        self.labels = [p for p in options["labels"].split(",") if p]
         self.per = int(options.get("recordsPerPartition", "20000"))
-        head = _read_at(self.images, 0, 16)
-        magic, n, rows, cols = struct.unpack(">iiii", head)
+        if len(self.images) != len(self.labels):
+            raise ValueError(f"{len(self.images)} image files but {len(self.labels)} label files")
+        self.shapes = [self._shape(i, l) for i, l in zip(self.images, self.labels)]
+
+    @staticmethod
+    def _shape(images: str, labels: str) -> tuple[int, int, int]:
+        magic, n, rows, cols = struct.unpack(">iiii", _read_at(images, 0, 16))
         if magic != IDX_IMAGES_MAGIC:
-            raise ValueError(f"{self.images}: image magic {magic}, expected {IDX_IMAGES_MAGIC}")
-        lmagic, ln = struct.unpack(">ii", _read_at(self.labels, 0, 8))
-        if lmagic != IDX_LABELS_MAGIC:
-            raise ValueError(f"{self.labels}: label magic {lmagic}, expected {IDX_LABELS_MAGIC}")
-        if n != ln:
-            raise ValueError(f"{n} images but {ln} labels")
-        if _size(self.images) != 16 + n * rows * cols or _size(self.labels) != 8 + n:
-            raise ValueError("file sizes do not match the counts in their headers")
-        self.n, self.rows, self.cols = n, rows, cols
+            raise ValueError(f"{images}: image magic {magic}, expected {IDX_IMAGES_MAGIC}")
+        label_magic, n_labels = struct.unpack(">ii", _read_at(labels, 0, 8))
+        if label_magic != IDX_LABELS_MAGIC:
+            raise ValueError(f"{labels}: label magic {label_magic}, expected {IDX_LABELS_MAGIC}")
+        if n != n_labels:
+            raise ValueError(f"{images}: {n} images but {n_labels} labels")
+        if _size(images) != 16 + n * rows * cols or _size(labels) != 8 + n:
+            raise ValueError(f"{images}: file sizes do not match the counts in their headers")
+        return n, rows, cols
 
     def partitions(self):
-        return _ranges(self.n, self.per)
+        return _ranges([n for n, _, _ in self.shapes], self.per)
 
     def read(self, partition: RecordRange):
-        size = self.rows * self.cols
         count = partition.stop - partition.start
         if count <= 0:
             return
-        pixels = _read_at(self.images, 16 + partition.start * size, count * size)
-        labels = _read_at(self.labels, 8 + partition.start, count)
+        _, rows, cols = self.shapes[partition.file]
+        size = rows * cols
+        pixels = _read_at(self.images[partition.file], 16 + partition.start * size, count * size)
+        labels = _read_at(self.labels[partition.file], 8 + partition.start, count)
         for k in range(count):
-            yield (partition.start + k, labels[k] + 1, pixels[k * size : (k + 1) * size])
+            yield (partition.base + partition.start + k, labels[k] + 1, pixels[k * size : (k + 1) * size])
 
 
 class IdxImages(DataSource):
-    """IDX image and label files as (record, label, pixels); labels get + 1."""
+    """IDX image and label files as (record, label, pixels); labels get + 1. Several files are
+    given as comma-separated lists and numbered on."""
 
     @classmethod
     def name(cls):
@@ -116,13 +132,7 @@ class CifarReader(DataSourceReader):
             self.counts.append(size // CIFAR_RECORD)
 
     def partitions(self):
-        parts, base = [], 0
-        for i, n in enumerate(self.counts):
-            for r in _ranges(n, self.per):
-                if r.stop > r.start:
-                    parts.append(CifarRange(r.start, r.stop, i, base))
-            base += n
-        return parts or [CifarRange(0, 0, 0, 0)]
+        return _ranges(self.counts, self.per)
 
     def read(self, partition):
         count = partition.stop - partition.start
@@ -137,14 +147,6 @@ class CifarReader(DataSourceReader):
             yield (partition.base + partition.start + k, int(rec[k, 0]) + 1, bgr.tobytes())
 
 
-@dataclass
-class CifarRange(InputPartition):
-    start: int
-    stop: int
-    file: int
-    base: int
-
-
 class CifarRecords(DataSource):
     """Fixed-width colour records as (record, label, pixels): label byte + 1, pixels
     interleaved B, G, R; a file whose length is not a whole number of records is an error."""

@@ -1,6 +1,12 @@
 import numpy as np
 
 from kiln.plans import tree_models as TM
+from tests.oracle import check
+
+
+def test_stored_outputs_match_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        check(TM.eval_tree_root(spark, folder), folder, TM.EVAL_TREE_ROOT_SQL, ["model", "split"])
 
 
 def test_tree_gradient_matches_finite_differences():
