@@ -147,6 +147,9 @@ class Solver:
     def update(self, w: np.ndarray, g: np.ndarray, n: int) -> np.ndarray:
         raise NotImplementedError
 
+    def observe(self, loss: float) -> None:
+        """Told the loss before each update; schedules may follow it."""
+
     def state_dict(self) -> dict:
         return {k: (v.tolist() if isinstance(v, np.ndarray) else v) for k, v in self.state.items()}
 
@@ -165,6 +168,10 @@ class SGD(Solver):
     def rate(self, n: int) -> float:
         return self.schedule(n) if self.schedule is not None else super().rate(n)
 
+    def observe(self, loss: float) -> None:
+        if hasattr(self.schedule, "observe"):
+            self.schedule.observe(loss)
+
     def update(self, w, g, n):
         rate = self.rate(n)
         if self.weight_decay:
@@ -298,6 +305,7 @@ def run_steps(
             g = g + regularizer.gradient(w)
         rate = solver.rate(n)
         w = solver.update(w, g, n)
+        solver.observe(loss)
         history.append(StepRecord(n + 1, loss, rate))
         if on_step is not None:
             on_step(n + 1, w, loss)

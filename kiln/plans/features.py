@@ -139,6 +139,38 @@ FROM per GROUP BY pred_id
 """
 
 
+MATH_SQL = """
+SELECT pred_id,
+  list_transform(scores, lambda x: CASE WHEN isnan(x) THEN x ELSE abs(x) END) AS "abs",
+  list_transform(scores, lambda x: CASE WHEN isnan(x) THEN x ELSE exp(x) END) AS "exp",
+  list_transform(scores, lambda x: CASE WHEN isnan(x) THEN x ELSE CASE WHEN x < 0 THEN 'NaN'::DOUBLE WHEN x = 0 THEN '-Infinity'::DOUBLE ELSE ln(x) END END) AS "log",
+  list_transform(scores, lambda x: CASE WHEN isnan(x) THEN x ELSE CASE WHEN x < 0 THEN 'NaN'::DOUBLE ELSE sqrt(x) END END) AS "sqrt",
+  list_transform(scores, lambda x: CASE WHEN isnan(x) THEN x ELSE pow(x, 3) END) AS "power",
+  list_transform(scores, lambda x: CASE WHEN isnan(x) THEN x ELSE tanh(x) END) AS "tanh",
+  list_transform(scores, lambda x: CASE WHEN isnan(x) THEN x ELSE -ln(1 + exp(-x)) END) AS "log_sigmoid",
+  list_transform(scores, lambda x: CASE WHEN isnan(x) THEN x ELSE x - tanh(x) END) AS "tanh_shrink",
+  list_transform(scores, lambda x: CASE WHEN isnan(x) THEN x ELSE x / (1 + abs(x)) END) AS "softsign",
+  list_transform(scores, lambda x: CASE WHEN isnan(x) THEN x ELSE least(6.0::DOUBLE, greatest(0.0::DOUBLE, x)) END) AS "relu6",
+  list_transform(scores, lambda x: CASE WHEN isnan(x) THEN x ELSE least(2.0::DOUBLE, greatest(-2.0::DOUBLE, x)) END) AS "clamp",
+  list_transform(scores, lambda x: CASE WHEN isnan(x) THEN x ELSE CASE WHEN abs(x) > 0.5 THEN x ELSE 0.0 END END) AS "hard_shrink",
+  list_transform(scores, lambda x: CASE WHEN isnan(x) THEN x ELSE CASE WHEN x > 0.5 THEN x - 0.5 WHEN x < -0.5 THEN x + 0.5 ELSE 0.0 END END) AS "soft_shrink"
+FROM predictions
+"""
+
+ASSEMBLE_SQL = """
+WITH p AS (SELECT pred_id, scores AS x, list_transform(targets, lambda v: v::DOUBLE) AS t FROM predictions)
+SELECT pred_id, [x[10], x[1], x[5], x[5]] AS gathered,
+  list_transform(list_filter(list_zip(x, t), lambda z: z[2] = 1), lambda z: z[1]) AS masked,
+  flatten(list_transform(list_zip(x, t), lambda z: [z[1], z[2]])) AS stacked,
+  x[1:5] AS first_half, x[6:10] AS second_half,
+  [x[1], x[6], x[2], x[7], x[3], x[8], x[4], x[9], x[5], x[10]] AS transposed,
+  [list_inner_product(x[1:5], x[1:5]), list_inner_product(x[1:5], x[6:10]),
+   list_inner_product(x[6:10], x[1:5]), list_inner_product(x[6:10], x[6:10])] AS product,
+  [x[1] + 2 * x[2] + 3 * x[3] + 4 * x[4] + 5 * x[5], x[6] + 2 * x[7] + 3 * x[8] + 4 * x[9] + 5 * x[10]] AS projected
+FROM p
+"""
+
+
 def _predictions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "predictions")
 
@@ -296,3 +328,43 @@ def prototype_distances(spark: SparkSession, folder: str, n_classes: int = 10, w
         cos.append(F.when((F.col("_nx") > 0) & F.lit(norm_p > 0), d / (F.col("_nx") * F.lit(norm_p if norm_p > 0 else 1.0))))
         dist.append(F.sqrt(A.squared_distance("scores", pv)))
     return rows.select("pred_id", F.array(*cos).alias("cosine"), F.array(*dist).alias("euclidean"))
+
+
+def _log(x: Column) -> Column:
+    return F.when(x > 0, F.log(x)).otherwise(F.when(x == 0, F.lit(float("-inf"))).otherwise(F.lit(float("nan"))))
+
+
+def elementwise_maths(spark: SparkSession, folder: str, power: float = 3.0, scale: float = 1.0, shift: float = 0.0,
+                      low: float = -2.0, high: float = 2.0, shrink: float = 0.5) -> DataFrame:
+    """Everyday maths on every score; NaN stays NaN."""
+    fns = {
+        "abs": F.abs, "exp": F.exp, "log": _log, "sqrt": F.sqrt,
+        "power": lambda x: F.pow(shift + scale * x, F.lit(power)),
+        "tanh": F.tanh,
+        "log_sigmoid": lambda x: -A.softplus(-x),
+        "tanh_shrink": lambda x: x - F.tanh(x),
+        "softsign": lambda x: x / (1.0 + F.abs(x)),
+        "relu6": lambda x: F.least(F.lit(6.0), F.greatest(F.lit(0.0), x)),
+        "clamp": lambda x: F.least(F.lit(high), F.greatest(F.lit(low), x)),
+        "hard_shrink": lambda x: F.when(F.abs(x) > shrink, x).otherwise(0.0),
+        "soft_shrink": lambda x: F.when(x > shrink, x - shrink).when(x < -shrink, x + shrink).otherwise(0.0),
+    }
+    return _predictions(spark, folder).select("pred_id", *[F.transform("scores", _nan_safe(fn)).alias(name) for name, fn in fns.items()])
+
+
+def assembled(spark: SparkSession, folder: str, positions: tuple[int, ...] = (10, 1, 5, 5), vector: tuple[float, ...] = (1, 2, 3, 4, 5)) -> DataFrame:
+    """Scores gathered by position, masked and interleaved with the targets, split in halves, and
+    read as a matrix of two rows: transposed, times its transpose, and times a vector."""
+    x, t = F.col("scores"), A.as_doubles("targets")
+    half = F.floor(F.size(x) / 2).cast("int")
+    top, bottom = F.slice(x, F.lit(1), half), F.slice(x, half + 1, half)
+    return _predictions(spark, folder).select(
+        "pred_id",
+        F.array(*[F.get(x, F.lit(p - 1)) for p in positions]).alias("gathered"),
+        F.transform(F.filter(F.arrays_zip(x.alias("x"), t.alias("t")), lambda z: z["t"] == 1.0), lambda z: z["x"]).alias("masked"),
+        F.flatten(F.zip_with(x, t, lambda a, b: F.array(a, b))).alias("stacked"),
+        top.alias("first_half"), bottom.alias("second_half"),
+        F.flatten(F.zip_with(top, bottom, lambda a, b: F.array(a, b))).alias("transposed"),
+        F.array(A.dot(top, top), A.dot(top, bottom), A.dot(bottom, top), A.dot(bottom, bottom)).alias("product"),
+        F.array(A.dot(top, A.literal_array(vector)), A.dot(bottom, A.literal_array(vector))).alias("projected"),
+    )

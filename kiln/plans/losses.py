@@ -7,7 +7,7 @@ each row with the next row of its model in pred_id order (see ``kiln.operators.p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions import arrays as A
@@ -32,6 +32,25 @@ SELECT model, count(*)::BIGINT AS n, sum(nll) / count(*) AS nll, sum(ce) / count
 FROM rows GROUP BY model
 """
 
+CLASS_WEIGHTED_SQL = f"""
+WITH u AS (
+  SELECT * FROM predictions
+  WHERE (label = -1 OR label BETWEEN 1 AND 10) AND len(list_filter(scores, lambda x: isnan(x))) = 0
+),
+w AS (
+  SELECT model, label, sum(count(*)) OVER (PARTITION BY model) / (10 * count(*)) AS w
+  FROM u WHERE label > 0 GROUP BY model, label
+),
+rows AS (
+  SELECT u.model, coalesce(w.w, 1) AS w,
+    CASE WHEN u.label > 0 THEN -scores[u.label] ELSE 0 END AS nll,
+    CASE WHEN u.label > 0 THEN {_LSE} - scores[u.label] ELSE 0 END AS ce
+  FROM u LEFT JOIN w ON u.model = w.model AND u.label = w.label
+)
+SELECT model, count(*)::BIGINT AS n, sum(w) AS total_weight, sum(w * nll) / sum(w) AS nll, sum(w * ce) / sum(w) AS cross_entropy
+FROM rows GROUP BY model
+"""
+
 DENSE_CLASS_SQL = f"""
 WITH {_USABLE},
 rows AS (
@@ -198,6 +217,30 @@ def class_nll(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def class_weighted(spark: SparkSession, folder: str, weights: list[float] | None = None, n_classes: int = 10) -> DataFrame:
+    """Class NLL and cross-entropy with one weight per class, by default the inverse of the
+    class's share of its model's labelled rows. Rows labelled -1 have weight 1 and no loss."""
+    rows = _clean(spark, folder).filter((F.col("label") == -1) | F.col("label").between(1, n_classes)).select("model", "scores", "label")
+    rows = M.with_log_partition(rows)
+    labelled = F.col("label") > 0
+    per_class = rows.groupBy("model", "label").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(labelled, M.nll_of_log_probs()).otherwise(0.0)).alias("nll"),
+        F.sum(F.when(labelled, M.nll_after_log_softmax()).otherwise(0.0)).alias("ce"),
+    )
+    if weights is None:
+        of_model = F.sum(F.when(labelled, F.col("n"))).over(Window.partitionBy("model"))
+        weight = of_model / (n_classes * F.col("n"))
+    else:
+        weight = F.element_at(A.literal_array(weights), F.greatest("label", F.lit(1)))
+    weighed = per_class.withColumn("w", F.when(labelled, weight).otherwise(1.0))
+    total = F.sum(F.col("w") * F.col("n"))
+    return weighed.groupBy("model").agg(
+        F.sum("n").alias("n"), total.alias("total_weight"),
+        (F.sum(F.col("w") * F.col("nll")) / total).alias("nll"), (F.sum(F.col("w") * F.col("ce")) / total).alias("cross_entropy"),
+    )
+
+
 def dense_class(spark: SparkSession, folder: str, ignore_label: int = -1) -> DataFrame:
     """Softmax cross-entropy per row with an ignored label, normalized three ways."""
     rows = M.with_log_partition(M.usable(_predictions(spark, folder).select("model", "scores", "label")))

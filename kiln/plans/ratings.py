@@ -8,8 +8,12 @@ recommender works on the deduplicated pairs (the hot user has at most one row pe
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.random import uniform
@@ -107,45 +111,116 @@ def sequence_windows(spark: SparkSession, folder: str, size: int = 8, stride: in
     )
 
 
-def recommender(spark: SparkSession, folder: str, rank: int = 8, max_iter: int = 10, reg: float = 1.0,
-                bias_reg: float = 10.0, seed: int = 5, model_dir: str | None = None) -> DataFrame:
-    """Fit a biased factor model on about 80% of the latest ratings and report test RMSE
-    beside the global-mean baseline.
+@dataclass(frozen=True)
+class BiasedFactors:
+    """A fitted recommender: mean + item bias + user bias + a product of embeddings. Users and
+    items are known by dense codes _u and _v."""
+
+    mean: float
+    item_bias: DataFrame
+    user_bias: DataFrame
+    factors: ALSModel
+
 
-    The prediction is mean + item bias + user bias + a dot product of user and item
-    embeddings. Biases are shrunken means of residuals (two grouped aggregates); the
-    embeddings are fitted to what the biases leave over by alternating least squares. A
-    user or item unseen in training contributes no bias and no embedding term."""
+def _coded_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest ratings with dense 32-bit codes for the 64-bit ids, which factorization needs."""
     pairs = latest_pairs(_ratings(spark, folder)).select("user_id", "item_id", F.col("rating").cast("double").alias("rating"))
-    # 64-bit ids get dense 32-bit codes, which the factorization needs
     for key, code in (("user_id", "_u"), ("item_id", "_v")):
         codes = row_index(pairs.select(key).distinct(), [key], key, out=code)
         pairs = pairs.join(codes.select(key, F.col(code).cast("int").alias(code)), key)
-    side = uniform(seed, "recommender-split", "user_id", "item_id")
-    train = pairs.filter(side < 0.8).cache()
-    test = pairs.filter(side >= 0.8)
+    return pairs
+
+
+def fit_factors(train: DataFrame, folder: str, rank: int = 8, max_iter: int = 10, reg: float = 1.0, bias_reg: float = 10.0,
+                seed: int = 5) -> BiasedFactors:
+    """Biases are shrunken means of residuals (two grouped aggregates); the embeddings are fitted
+    to what they leave over by alternating least squares. The model is written to ``folder``."""
     mean = train.agg(F.avg("rating")).collect()[0][0]
     item_bias = train.groupBy("_v").agg((F.sum(F.col("rating") - mean) / (F.count(F.lit(1)) + bias_reg)).alias("_bi"))
     with_bi = train.join(item_bias, "_v")
     user_bias = with_bi.groupBy("_u").agg(
         (F.sum(F.col("rating") - mean - F.col("_bi")) / (F.count(F.lit(1)) + bias_reg)).alias("_bu")
     )
-    resid = with_bi.join(user_bias, "_u").withColumn("_r", (F.col("rating") - mean - F.col("_bi") - F.col("_bu")).cast("float"))
+    rest = with_bi.join(user_bias, "_u").withColumn("_r", (F.col("rating") - mean - F.col("_bi") - F.col("_bu")).cast("float"))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="_u", itemCol="_v", ratingCol="_r",
               coldStartStrategy="nan", seed=seed, checkpointInterval=5)
-    model = als.fit(resid.select("_u", "_v", "_r"))
-    out = model_dir or new_work_dir(spark, "recommender")
-    model.write().overwrite().save(f"{out}/factors")
-    item_bias.write.mode("overwrite").parquet(f"{out}/item_bias")
-    user_bias.write.mode("overwrite").parquet(f"{out}/user_bias")
-    scored = model.transform(test.join(item_bias, "_v", "left").join(user_bias, "_u", "left"))
-    pred = (F.lit(mean) + F.coalesce("_bi", F.lit(0.0)) + F.coalesce("_bu", F.lit(0.0))
+    model = als.fit(rest.select("_u", "_v", "_r"))
+    model.write().overwrite().save(f"{folder}/factors")
+    item_bias.write.mode("overwrite").parquet(f"{folder}/item_bias")
+    user_bias.write.mode("overwrite").parquet(f"{folder}/user_bias")
+    read = train.sparkSession.read.parquet
+    return BiasedFactors(mean, read(f"{folder}/item_bias"), read(f"{folder}/user_bias"), model)
+
+
+def recommender(spark: SparkSession, folder: str, seed: int = 5, model_dir: str | None = None) -> DataFrame:
+    """Fit a biased factor model on about 80% of the latest ratings and report test RMSE
+    beside the global-mean baseline. A user or item unseen in training contributes no bias and
+    no embedding term."""
+    pairs = _coded_pairs(spark, folder)
+    side = uniform(seed, "recommender-split", "user_id", "item_id")
+    train, test = pairs.filter(side < 0.8).cache(), pairs.filter(side >= 0.8)
+    fitted = fit_factors(train, model_dir or new_work_dir(spark, "recommender"), seed=seed)
+    scored = fitted.factors.transform(test.join(fitted.item_bias, "_v", "left").join(fitted.user_bias, "_u", "left"))
+    pred = (F.lit(fitted.mean) + F.coalesce("_bi", F.lit(0.0)) + F.coalesce("_bu", F.lit(0.0))
             + F.when(F.isnan("prediction"), F.lit(0.0)).otherwise(F.col("prediction")))
     result = scored.withColumn("p", F.least(F.lit(5.0), F.greatest(F.lit(1.0), pred))).agg(
         F.count(F.lit(1)).alias("n_test"),
         F.sqrt(F.avg(F.pow(F.col("p") - F.col("rating"), 2))).alias("rmse"),
-        F.sqrt(F.avg(F.pow(F.lit(mean) - F.col("rating"), 2))).alias("baseline_rmse"),
+        F.sqrt(F.avg(F.pow(F.lit(fitted.mean) - F.col("rating"), 2))).alias("baseline_rmse"),
     )
     rows = result.collect()
     train.unpersist()
     return spark.createDataFrame(rows, "n_test bigint, rmse double, baseline_rmse double")
+
+
+def _best_unrated(items, k: int):
+    """Scores a block of items, sorted by id, for each user and keeps the k best not rated yet."""
+
+    def run(batches):
+        ids, codes, bias, vectors = items.value
+        place = {c: i for i, c in enumerate(codes.tolist())}
+        for b in batches:
+            columns = (b.column(n).to_pylist() for n in ("user_id", "base", "features", "rated"))
+            for user, base, features, rated in zip(*columns):
+                score = base + bias + vectors @ np.array(features)
+                score[[place[c] for c in rated if c in place]] = -np.inf
+                n = min(k, int(np.isfinite(score).sum()))
+                if not n:
+                    continue
+                least = np.partition(score, len(score) - n)[len(score) - n]
+                best = np.flatnonzero(score >= least)
+                best = best[np.lexsort((ids[best], -score[best]))][:n]
+                yield pa.RecordBatch.from_pydict({"user_id": pa.array([user] * n, pa.int64()), "item_id": ids[best], "score": score[best]})
+
+    return run
+
+
+def top_items(spark: SparkSession, folder: str, k: int = 10, items_at_once: int = 100_000, model_dir: str | None = None) -> DataFrame:
+    """(user_id, rank, item_id, score): every user's ``k`` unrated items with the highest predicted
+    rating, of equal ones the lower id first.
+
+    Items are sent to the tasks ``items_at_once`` at a time; the best of each block are ranked
+    together in the end, so neither users nor items have to fit anywhere as a whole."""
+    pairs = _coded_pairs(spark, folder).cache()
+    fitted = fit_factors(pairs, model_dir or new_work_dir(spark, "top-items"))
+    users = (
+        pairs.groupBy("user_id", "_u").agg(F.collect_list("_v").alias("rated"))
+        .join(fitted.user_bias, "_u").join(fitted.factors.userFactors.withColumnRenamed("id", "_u"), "_u")
+        .select("user_id", (F.col("_bu") + fitted.mean).alias("base"), "features", "rated")
+    )
+    items = (
+        pairs.select("item_id", "_v").distinct().join(fitted.item_bias, "_v")
+        .join(fitted.factors.itemFactors.withColumnRenamed("id", "_v"), "_v").cache()
+    )
+    found = None
+    for block in range(-(-items.count() // items_at_once)):  # item codes are dense and ascend with the ids
+        rows = items.filter(F.floor(F.col("_v") / items_at_once) == block).orderBy("item_id").collect()
+        sent = spark.sparkContext.broadcast((
+            np.array([r["item_id"] for r in rows]), np.array([r["_v"] for r in rows]), np.array([r["_bi"] for r in rows]), np.array([r["features"] for r in rows]),
+        ))
+        best = users.mapInArrow(_best_unrated(sent, k), "user_id long, item_id long, score double")
+        found = best if found is None else found.unionAll(best)
+    if found is None:
+        return spark.createDataFrame([], "user_id long, rank int, item_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id"))
+    return found.select("user_id", rank.alias("rank"), "item_id", "score").filter(F.col("rank") <= k)

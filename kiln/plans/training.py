@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions import arrays as A
 from kiln.operators import metrics as M
+from kiln.operators import schedules
 from kiln.operators import training as TR
 from kiln.operators.ordering import row_index
 from kiln.session import new_work_dir
@@ -175,3 +176,20 @@ def solver_comparison(spark: SparkSession, folder: str, steps: int = 5) -> DataF
     finally:
         data.unpersist()
     return spark.createDataFrame(rows, "solver string, steps int, loss double")
+
+
+def scheduled_training(spark: SparkSession, folder: str, steps: int = 20, history_path: str | None = None) -> DataFrame:
+    """(schedule, step, rate, loss): full-batch SGD from zero weights under a polynomial, a
+    stepwise and a loss-driven learning rate; the same rows are appended to a history table."""
+    path = history_path or new_work_dir(spark, "scheduled")
+    data = TR.cached(samples(spark, folder).select("x", "label"))
+    rows = []
+    for name, schedule in {
+        "poly": schedules.Polynomial(2.0, steps), "regimes": schedules.Regimes([(5, 2.0), (12, 1.0), (20, 0.2)]),
+        "plateau": schedules.Plateau(2.0, factor=0.5, patience=2, epsilon=0.02),
+    }.items():
+        _, history = TR.run_steps(data, _model(), TR.SGD(schedule=schedule), steps)
+        TR.write_history(spark, path, name, history)
+        rows += [(name, h.step, float(h.rate), float(h.loss)) for h in history]
+    data.unpersist()
+    return spark.createDataFrame(rows, "schedule string, step int, rate double, loss double")

@@ -11,6 +11,8 @@ CASES = [
     (FP.pair_similarity, FP.SIMILARITY_SQL, ["pred_id"]),
     (FP.pair_combinations, FP.COMBINE_SQL, ["pred_id"]),
     (FP.scale_shift, FP.PROJECT_SQL, ["pred_id"]),
+    (FP.elementwise_maths, FP.MATH_SQL, ["pred_id"]),
+    (FP.assembled, FP.ASSEMBLE_SQL, ["pred_id"]),
     (FP.slice_and_pad, FP.SLICE_PAD_SQL, ["pred_id"]),
     (FP.prototype_distances, FP.PROTOTYPES_SQL, ["pred_id"]),
 ]

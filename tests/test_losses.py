@@ -7,6 +7,7 @@ from tests.oracle import check
 
 CASES = [
     (LP.class_nll, LP.CLASS_NLL_SQL, ["model"]),
+    (LP.class_weighted, LP.CLASS_WEIGHTED_SQL, ["model"]),
     (LP.dense_class, LP.DENSE_CLASS_SQL, ["model"]),
     (LP.regression, LP.REGRESSION_SQL, ["model"]),
     (LP.smooth_l1, LP.SMOOTH_L1_SQL, ["model"]),
@@ -27,6 +28,12 @@ def test_matches_sql(spark, sf001, odd, job, sql, key):
         check(job(spark, folder), folder, sql, key)
 
 
+def test_equal_class_weights_change_nothing(spark, sf001):
+    plain = {r["model"]: r for r in LP.class_nll(spark, sf001).collect()}
+    for r in LP.class_weighted(spark, sf001, weights=[1.0] * 10).collect():
+        assert abs(r["nll"] - plain[r["model"]]["nll"]) < 1e-9 and r["n"] == r["total_weight"]
+
+
 def test_simplex_vertices_are_regular():
     v = regular_simplex(10)
     np.testing.assert_allclose(np.linalg.norm(v, axis=1), 1.0, atol=1e-12)

@@ -2,6 +2,7 @@ import numpy as np
 
 from kiln.operators import training as TR
 from kiln.plans import training as P
+from kiln.plans.minibatch import HiddenLayerNet, train_minibatches
 from tests.brute_math import labelled_samples, softmax_loss_grad
 
 
@@ -121,3 +122,38 @@ def test_every_solver_lowers_the_loss(spark, sf001):
         s = 0.99 * s + 0.01 * g * g
         w = w - 1e-2 * g / (np.sqrt(s) + 1e-8)
     assert abs(rows["rmsprop"] - softmax_loss_grad(w, x, y)[0]) < 1e-10
+
+
+def test_schedules_set_the_rate_of_each_step(spark, sf001):
+    rows = P.scheduled_training(spark, sf001).collect()
+    rates = {name: [r.rate for r in rows if r.schedule == name] for name in ("poly", "regimes", "plateau")}
+    np.testing.assert_allclose(rates["poly"], [2 * (1 - t / 20) ** 0.5 for t in range(20)])
+    assert rates["regimes"] == [2.0] * 5 + [1.0] * 7 + [0.2] * 8
+    losses = [r.loss for r in rows if r.schedule == "plateau"]
+    rate, best, wait = 2.0, float("inf"), 0
+    for t in range(20):
+        if t and losses[t - 1] < best - 0.02:
+            best, wait = losses[t - 1], 0
+        elif t:
+            rate, wait = (rate / 2, 0) if wait >= 2 else (rate, wait)
+            wait += 1
+        assert rates["plateau"][t] == rate
+
+
+def test_hidden_layer_gradient_equals_differences():
+    net, draw = HiddenLayerNet(3, 4, 3), np.random.default_rng(2)
+    w, x, y = net.start(1), draw.normal(size=(7, 3)), draw.integers(1, 4, 7)
+    kept = draw.random((7, 4)) >= 0.5
+    _, g, _, _ = net.gradient(w, x, y, kept)
+    for k in range(len(w)):
+        step = np.eye(len(w))[k] * 1e-6
+        assert abs((net.gradient(w + step, x, y, kept)[0] - net.gradient(w - step, x, y, kept)[0]) / 2e-6 / 7 - g[k]) < 1e-5
+
+
+def test_minibatches_learn(spark, sf001, tmp_path):
+    rows = train_minibatches(spark, sf001, work_dir=str(tmp_path / "w")).collect()
+    data = P.samples(spark, sf001).collect()
+    n, held = sum(r.pred_id % 5 != 0 for r in data), [r.label for r in data if r.pred_id % 5 == 0]
+    assert all((r.steps, r.n_train) == (-(-n // 128), n) for r in rows)
+    assert rows[-1].val_top1 > max(held.count(c) for c in set(held)) / len(held)
+    assert spark.read.parquet(str(tmp_path / "w" / "history")).count() == sum(r.steps for r in rows)
