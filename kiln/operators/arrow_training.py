@@ -12,7 +12,7 @@ NumPy arrays of a batch; a user-defined layer or criterion plugs in the same way
 
 from __future__ import annotations
 
-from typing import Callable, Sequence
+from typing import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,17 @@ def _column(b: pa.RecordBatch, name: str) -> np.ndarray:
     return col.to_numpy(zero_copy_only=False)
 
 
+#: Rows given to a model at once, whatever the size of Spark's batches.
+ROWS_AT_ONCE = 256
+
+
+def in_chunks(batches: Iterable[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, none of them empty."""
+    for b in batches:
+        for at in range(0, b.num_rows, rows):
+            yield b.slice(at, rows)
+
+
 def batch_sums(df: DataFrame, cols: Sequence[str], fn: Callable, w: np.ndarray) -> tuple[float, np.ndarray, int]:
     """Sum ``fn(w, *column arrays) -> (loss_sum, grad_sum, n)`` over every row of ``df``."""
     sc = df.sparkSession.sparkContext
@@ -37,9 +48,7 @@ def batch_sums(df: DataFrame, cols: Sequence[str], fn: Callable, w: np.ndarray)
 
     def run(batches):
         acc = None
-        for b in batches:
-            if b.num_rows == 0:
-                continue
+        for b in in_chunks(batches):
             loss, grad, n = fn(bw.value, *[_column(b, c) for c in cols])
             vec = np.concatenate([[loss, n], np.asarray(grad, dtype=np.float64).reshape(-1)])
             acc = vec if acc is None else acc + vec
