@@ -89,7 +89,9 @@ def sequence_windows(spark: SparkSession, folder: str, size: int = 8, stride: in
     Rows are numbered per user through time-range buckets (no per-user window over a whole
     history), each row is copied to the few windows that contain it, and windows are
     regrouped by (user, start), so a group never exceeds ``size`` rows."""
-    latest = latest_pairs(_ratings(spark, folder)).withColumn("_t", F.unix_micros("rated_at"))
+    path = new_work_dir(spark, "latest-pairs")  # read several times below, computed once
+    latest_pairs(_ratings(spark, folder)).withColumn("_t", F.unix_micros("rated_at")).write.parquet(path)
+    latest = spark.read.parquet(path)
     indexed = row_index(latest, ["_t", "item_id"], "_t", by=["user_id"], out="_i")
     counts = latest.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     per = -(-size // stride)

@@ -8,8 +8,11 @@ index over a sortable prefix of each word.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kiln.functions.random import uniform_vector
 from kiln.operators.nms import suppress
@@ -81,26 +84,31 @@ def tree_lines_align(spark: SparkSession, folder: str, out_dir: str | None = Non
     return samples
 
 
-def encode_tree(parents: str = "parents") -> F.Column:
+NODE_ROW = T.StructType([T.StructField(name, T.IntegerType()) for name in ("left", "right", "tag")])
+
+
+@F.pandas_udf(T.ArrayType(NODE_ROW))
+def encode_tree(parents: pd.Series) -> pd.Series:
     """Rows of a tree as array<struct<left, right, tag>>: row 1 is a virtual root whose left
     child is the real root's row; row k + 1 is node k with its (at most two) children's rows,
     0 where absent, and tag = its leaf number (leaves numbered in node order) or 0."""
-    p = F.col(parents)
-    m = F.size(p)
-    nodes = F.sequence(F.lit(1), m)
-    is_leaf = lambda j: ~F.exists(p, lambda q: q == j)
-
-    def row(j):
-        kids = F.filter(nodes, lambda k: F.element_at(p, k) == j)
-        leaf_no = F.size(F.filter(F.sequence(F.lit(1), j), lambda k: is_leaf(k)))
-        return F.struct(
-            F.coalesce(F.try_element_at(kids, F.lit(1)) + 1, F.lit(0)).alias("left"),
-            F.coalesce(F.try_element_at(kids, F.lit(2)) + 1, F.lit(0)).alias("right"),
-            F.when(is_leaf(j), leaf_no).otherwise(F.lit(0)).alias("tag"),
-        )
-
-    root = F.struct((F.array_position(p, 0) + 1).cast("int").alias("left"), F.lit(0).alias("right"), F.lit(-1).alias("tag"))
-    return F.concat(F.array(root), F.transform(nodes, row))
+
+    def rows(pointers) -> list[dict]:
+        up = np.asarray(pointers, dtype=np.int64)
+        children = np.zeros((len(up) + 1, 2), dtype=np.int64)
+        filled = np.zeros(len(up) + 1, dtype=np.int64)
+        for node, parent in enumerate(up.tolist(), start=2):  # a node's row is its number plus 1
+            if 1 <= parent <= len(up):
+                if filled[parent] < 2:
+                    children[parent, filled[parent]] = node
+                filled[parent] += 1
+        leaf = filled[1:] == 0
+        tags = np.where(leaf, np.cumsum(leaf), 0)
+        roots = np.flatnonzero(up == 0)
+        first = {"left": int(roots[0]) + 2 if len(roots) else 1, "right": 0, "tag": -1}
+        return [first] + [{"left": int(l), "right": int(r), "tag": int(t)} for (l, r), t in zip(children[1:], tags)]
+
+    return parents.map(rows)
 
 
 def tree_encode(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import numpy as np
 
+from kiln.operators import images as IM
 from kiln.plans import images as IP
 from tests import brute_images as R
 
@@ -87,10 +88,48 @@ def test_channel_stats_normalize_subtract(spark, sf001):
                 assert np.allclose(_arr(r), R.decoded(by_id[k]) - mean, atol=1e-5)
 
 
-def test_augmentations_run(spark, sf001):
-    for job in (IP.image_color_jitter, IP.image_lighting, IP.image_resize):
-        rows = job(spark, sf001).collect()
-        assert rows and all(len(r["data"]) == r["height"] * r["width"] * r["channels"] for r in rows)
+def test_resize_samples_pixel_centres(spark, sf001):
+    by_id, _ = R.images(sf001)
+    rows = IP.image_resize(spark, sf001, 20, 50).collect()
+    assert {r["image_id"] for r in rows} == {k for k, r in by_id.items() if R.valid(r)}
+    for r in rows[:20]:
+        src, out = R.decoded(by_id[r["image_id"]]).astype(float), _arr(r)
+        for y, x in ((0, 0), (7, 13), (19, 49), (11, 30)):
+            fy, fx = max(0, (y + 0.5) * src.shape[0] / 20 - 0.5), max(0, (x + 0.5) * src.shape[1] / 50 - 0.5)
+            exp = sum(src[min(int(fy) + a, src.shape[0] - 1), min(int(fx) + b, src.shape[1] - 1)]
+                      * (fy % 1 if a else 1 - fy % 1) * (fx % 1 if b else 1 - fx % 1) for a in (0, 1) for b in (0, 1))
+            np.testing.assert_allclose(out[y, x], exp, atol=1e-5)
+
+
+def test_lighting_shifts_each_channel_by_one_value(spark, sf001):
+    by_id, _ = R.images(sf001)
+    shifts = []
+    for r in IP.image_lighting(spark, sf001).collect():
+        gap = _arr(r) - R.decoded(by_id[r["image_id"]])
+        assert np.ptp(gap, axis=(0, 1)).max() < 1e-5
+        shifts.append(gap[0, 0])
+    # each shift is a mix of the three fixed directions with weights in [0, 0.1)
+    weights = np.linalg.solve(np.array(IM.LIGHTING_EIGVEC) * IM.LIGHTING_EIGVAL, np.array(shifts, dtype=float).T)
+    assert weights.min() > -1e-2 and weights.max() < 0.11 and np.std(weights) > 0.01
+
+
+def test_jitter_blends_in_order(spark, sf001):
+    by_id, _ = R.images(sf001)
+    image = np.arange(12, dtype=np.float32).reshape(2, 2, 3)
+    grey = image @ np.array([0.299, 0.587, 0.114], dtype=np.float32)
+    np.testing.assert_allclose(IM._jitter(image, [0.5, 1, 1], [1, 2, 3]), image / 2, rtol=1e-5)
+    np.testing.assert_allclose(IM._jitter(image, [1, 0.25, 1], [3, 1, 2]), image / 4 + 0.75 * grey.mean(), rtol=1e-5)
+    np.testing.assert_allclose(IM._jitter(image, [1, 1, 0.0], [2, 3, 1]), np.repeat(grey[:, :, None], 3, axis=2), rtol=1e-5)
+    rows = IP.image_color_jitter(spark, sf001).collect()
+    assert len(rows) == sum(R.valid(r) and r["channels"] == 3 for r in by_id.values())
+    assert any(not np.allclose(_arr(r), R.decoded(by_id[r["image_id"]])) for r in rows)
+
+
+def test_only_image_ids_are_shuffled(spark, sf001):
+    from kiln.plans.images import labelled_images
+
+    plan = labelled_images(spark, sf001)[0].select(*IP.FOLDER_LOAD_COLUMNS)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(image_id") == 1 and "SortMergeJoin" not in plan and "first(pixels" not in plan
 
 
 def test_shards_round_trip(spark, sf001, tmp_path):
