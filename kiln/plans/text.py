@@ -153,7 +153,9 @@ def one_hot_samples(spark: SparkSession, folder: str, vocab_size: int = 4000) ->
 def length_batches(spark: SparkSession, folder: str, batch_size: int = 128, vocab_size: int = 4000) -> DataFrame:
     """(line_id, pos, length, batch): samples ordered by input length, then line and
     position, cut into consecutive batches so that similar lengths share a batch."""
-    return batches_by_length(next_token_pairs(spark, folder, vocab_size), batch_size)
+    path = new_work_dir(spark, "sample-lengths")
+    next_token_pairs(spark, folder, vocab_size).select("line_id", "pos", "input").write.parquet(path)
+    return batches_by_length(spark.read.parquet(path), batch_size)
 
 
 def batches_by_length(pairs: DataFrame, batch_size: int = 128) -> DataFrame:
@@ -170,7 +172,9 @@ def padded_batches(spark: SparkSession, folder: str, value: int = 0, extra: int
     """(line_id, pos, batch, padded_input, padded_target): every sequence of a batch padded
     with ``value`` to the batch's longest input plus ``extra``, or to ``fixed_length``. A
     fixed length shorter than an input is an error, never a truncation."""
-    pairs = next_token_pairs(spark, folder, vocab_size)
+    path = new_work_dir(spark, "token-pairs")  # read several times below, computed once
+    next_token_pairs(spark, folder, vocab_size).write.parquet(path)
+    pairs = spark.read.parquet(path)
     batches = batches_by_length(pairs, batch_size).select("line_id", "pos", "batch")
     rows = pairs.join(batches, ["line_id", "pos"])
     if fixed_length is not None and fixed_length >= 0:
