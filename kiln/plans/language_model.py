@@ -126,7 +126,7 @@ def train_language_model(spark: SparkSession, folder: str, vocab_size: int = 400
     V.save_dictionary(d, f"{work}/dictionary")
     k = d.filter("kept").count()
     model = ElmanLM(k + 1, hidden)
-    pairs = TR.cached(_pairs_by_file(spark, folder, vocab_size))
+    pairs = TR.cached_evenly(_pairs_by_file(spark, folder, vocab_size))
     train = pairs.filter(F.col("file") == "train.txt").select("input", "target")
     freq = train.select(F.explode("target").alias("t")).groupBy("t").count().collect()
     counts = np.ones(k + 1)
@@ -240,7 +240,7 @@ def sequence_tagger(spark: SparkSession, folder: str, size: int = 8, stride: int
         F.concat(F.array(F.lit(0)), F.slice("ratings", 1, size - 1)).alias("input"),
         F.col("ratings").alias("target"),
     )
-    rows = TR.cached(rows)
+    rows = TR.cached_evenly(rows)
     model = ElmanLM(6, hidden)
     try:
         train = rows.filter("train").select("input", "target")

@@ -202,7 +202,7 @@ def root_accuracy(outputs: DataFrame, by=("split",)) -> DataFrame:
 def train_tree_model(spark: SparkSession, folder: str, epochs: int = 15, lr: float = 0.01, hidden: int = 32,
                      work_dir: str | None = None):
     work = work_dir or new_work_dir(spark, "tree-model")
-    data = TR.cached(tree_samples(spark, folder))
+    data = TR.cached_evenly(tree_samples(spark, folder))
     net = TreeNet(hidden)
     w = net.init(0)
     solver = TR.Adam(lr=lr)
