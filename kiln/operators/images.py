@@ -212,9 +212,9 @@ def _bilinear(x: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
     return rows[:, left] * (1 - dx) + rows[:, right] * dx
 
 
-def resize(df: DataFrame, out_h: int, out_w: int) -> DataFrame:
+def resize(df: DataFrame, out_h: int, out_w: int, keep: Sequence[str] = ()) -> DataFrame:
     """Bilinear resize to out_h x out_w, sampling at pixel centres (edges clamp)."""
-    return per_image(df, lambda x: _bilinear(x, out_h, out_w))
+    return per_image(df, lambda x: _bilinear(x, out_h, out_w), keep=keep)
 
 
 # Fancy-PCA lighting constants: ImageNet RGB eigenvalues and eigenvectors (rows), as used

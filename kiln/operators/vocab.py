@@ -31,6 +31,11 @@ def _head(counts: DataFrame, n: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("count"), F.asc("word"))))
 
 
+def most_frequent(counts: DataFrame, n: int) -> list[str]:
+    """The ``n`` most frequent words, most frequent first (ties by word), as a list."""
+    return [r["word"] for r in counts.orderBy(F.desc("count"), F.asc("word")).limit(n).collect()]
+
+
 def dictionary(counts: DataFrame, vocab_size: int) -> DataFrame:
     """(word, count, kept, index): the ``vocab_size`` most frequent words are kept and get
     0-based ids in ascending frequency, so the most frequent of k kept words has k - 1."""

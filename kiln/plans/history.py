@@ -13,9 +13,10 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.operators.pairs import with_next
 from kiln.session import new_work_dir
 from kiln.sources.tables import read_table
 
@@ -120,23 +121,25 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: last train step, its loss, best validation top-1 (NaN ignored), how many
     times the loss log stepped back (restarts), and the number of distinct logged steps.
 
-    Restarts need the loss rows of a run in time order; that window is partitioned by run,
-    whose loss rows number its steps, not the table's rows."""
+    Rows logged at the same time are ordered by step, so each such group steps back once for every
+    repeated step, and once more if the next group starts no later than it ends."""
     raw = read_table(spark, folder, "train_scalars").distinct()
     hist = resolve_history(raw)
     loss = hist.filter((F.col("split") == "train") & (F.col("tag") == "Loss"))
     last = loss.groupBy("run_id").agg(
-        F.max("step").alias("last_step"), F.max_by("value", "step").alias("final_loss")
+        F.max("step").alias("last_step"), F.max_by("value", "step").alias("final_loss"), F.count("step").alias("n_steps")
     )
     best = (
         hist.filter((F.col("split") == "validation") & (F.col("tag") == "Top1Accuracy") & ~F.isnan("value"))
         .groupBy("run_id").agg(F.max("value").alias("best_val_top1"))
     )
-    seq = raw.filter((F.col("split") == "train") & (F.col("tag") == "Loss")).select("run_id", "step", "wall_time")
-    seq = seq.withColumn("_prev", F.lag("step").over(Window.partitionBy("run_id").orderBy("wall_time", "step")))
-    restarts = seq.groupBy("run_id").agg(
-        F.count(F.when(F.col("step") <= F.col("_prev"), 1)).alias("restarts"),
-        F.countDistinct("step").alias("n_steps"),
+    times = raw.filter((F.col("split") == "train") & (F.col("tag") == "Loss")).groupBy("run_id", F.unix_micros("wall_time").alias("at")).agg(
+        F.min("step").alias("first"), F.max("step").alias("last"),
+        (F.count("step") - F.countDistinct("step")).alias("repeats"),
+    )
+    back = (F.col("next_first") <= F.col("last")).cast("long")
+    restarts = with_next(times, ["run_id"], "at", ["first"]).groupBy("run_id").agg(
+        F.sum(F.col("repeats") + F.coalesce(back, F.lit(0))).alias("restarts")
     )
     runs = raw.select("run_id").distinct()
     out = runs.join(last, "run_id", "left").join(best, "run_id", "left").join(restarts, "run_id", "left")

@@ -10,10 +10,12 @@ steps keyed by (line_id, pos), so no step collects the corpus.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.operators import text as TX
+from kiln.operators import text_stages as TS
 from kiln.operators import vocab as V
 from kiln.operators.ordering import row_index
 from kiln.operators.sketches import frequent_items
@@ -133,6 +135,18 @@ def next_token_pairs(spark: SparkSession, folder: str, vocab_size: int = 4000) -
     )
 
 
+def held_out_pairs(spark: SparkSession, folder: str, vocab_size: int = 4000, model_dir: str | None = None) -> DataFrame:
+    """(line_id, pos, file, input, target) over the validation and test files, prepared by a chain
+    of stages that was fitted on the training file alone, saved, and loaded again."""
+    one = {"inputCol": "sentence", "outputCol": "sentence"}  # so that rows stay narrow
+    chain = Pipeline(stages=[TS.SentenceSplitter(), TS.SentenceMarker(**one), TS.SentenceTokenizer(**one),
+                             TS.DictionaryBuilder(inputCol="sentence", vocabSize=vocab_size), TS.NextTokenPairs()])
+    path = model_dir or new_work_dir(spark, "text-stages")
+    chain.fit(_lines(spark, folder, "train.txt")).save(path)
+    held_out = _lines(spark, folder).filter(F.col("file").isin("val.txt", "test.txt"))
+    return PipelineModel.load(path).transform(held_out).select("line_id", "pos", "file", "input", "target")
+
+
 def one_hot_samples(spark: SparkSession, folder: str, vocab_size: int = 4000) -> DataFrame:
     """Fixed-length language-model samples: ``hot`` holds the position of the single 1 of
     each input step's one-hot vector, padded with the end id to the longest input; ``label``

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from kiln.plans import history as H
 from kiln.plans import training as T
@@ -20,9 +21,19 @@ def test_matches_sql(spark, sf001, odd, job, sql, key):
 
 
 def test_history_table_equals_history(spark, sf001, tmp_path):
-    a = {tuple(r) for r in H.history_table(spark, sf001, out_dir=str(tmp_path / "h")).collect()}
-    b = {tuple(r) for r in H.history(spark, sf001).collect()}
-    assert len(a) == len(b)
+    a, b = (sorted(map(repr, df.collect())) for df in (H.history_table(spark, sf001, out_dir=str(tmp_path / "h")), H.history(spark, sf001)))
+    assert a == b
+
+
+def test_restarts_of_a_run(spark, tmp_path):
+    # made-up log: steps 1 2 3, back to 2, then 3 logged twice at the same time with two losses
+    steps = [(1, 1.0), (2, 0.9), (3, 0.8), (2, 0.85), (3, 0.7), (3, 0.6)]
+    at = ["00:01", "00:02", "00:03", "00:04", "00:05", "00:05"]
+    rows = [("a", "train", "Loss", s, v, f"2026-01-01 {t}:00") for (s, v), t in zip(steps, at)]
+    log = spark.createDataFrame(rows, "run_id string, split string, tag string, step long, value double, wall_time string")
+    log.withColumn("wall_time", F.to_timestamp("wall_time")).write.parquet(str(tmp_path / "train_scalars.parquet"))
+    found = H.run_summary(spark, str(tmp_path)).first()
+    assert (found["last_step"], found["restarts"], found["n_steps"]) == (3, 2, 3)
 
 
 def test_histogram_limits():
