@@ -55,11 +55,10 @@ def batch_sums(df: DataFrame, cols: Sequence[str], fn: Callable, w: np.ndarray)
         if acc is not None:
             yield pa.RecordBatch.from_pydict({"k": np.arange(len(acc), dtype=np.int32), "v": acc})
 
-    rows = df.select(*cols).mapInArrow(run, "k int, v double").groupBy("k").agg(F.sum("v").alias("v")).collect()
+    sums = df.select(*cols).mapInArrow(run, "k int, v double").groupBy("k").agg(F.sum("v").alias("v")).toArrow()
     bw.unpersist()
-    out = np.zeros(max((r["k"] for r in rows), default=1) + 1)
-    for r in rows:
-        out[r["k"]] = r["v"]
+    out = np.zeros(max(sums.num_rows, 2))
+    out[sums["k"].to_numpy()] = sums["v"].to_numpy()
     return float(out[0]), out[2:], int(round(out[1]))
 
 
