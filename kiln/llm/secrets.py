@@ -107,7 +107,24 @@ def random_part(value: Column, alphabet: str, bits: float) -> Column:
     return F.aggregate(F.slice(steps, 1, F.size(codes)), start, step, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
 
 
+def _blanked(text: Column, secrets: Column) -> Column:
+    """``text`` with spaces in place of the sorted ``secrets``, so that all positions stay."""
+    walk = F.aggregate(
+        secrets, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
+        lambda s, x: F.struct(
+            F.concat(
+                s["out"], F.substring(text, s["at"] + 1, F.greatest(F.lit(0), x["start"] - s["at"])),
+                F.repeat(F.lit(" "), F.greatest(F.lit(0), x["end"] - F.greatest(s["at"], x["start"]))),
+            ).alias("out"),
+            F.greatest(s["at"], x["end"]).alias("at"),
+        ),
+        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))),
+    )
+    return F.when(F.size(secrets) > 0, walk).otherwise(text)
+
+
 def _random_strings(text: Column, allowed: tuple[str, ...]) -> Column:
+    """The strings with a random part, each as a whole: its ends belong to the secret as well."""
     found = F.filter(
         _found(text, CANDIDATE, "random"),
         lambda x: ~reduce(or_, (x["value"].rlike(pattern) for pattern in allowed), F.lit(False)),
@@ -118,9 +135,9 @@ def _random_strings(text: Column, allowed: tuple[str, ...]) -> Column:
         for c in reversed(CLASSES):
             value = F.lower(x["value"]) if c.alphabet.islower() else x["value"]
             part = F.when(x["value"].rlike(c.pattern), random_part(value, c.alphabet, c.bits)).otherwise(part)
-        return F.struct(x["kind"].alias("kind"), (x["start"] + part["first"]).alias("start"), (x["start"] + part["last"]).alias("end"))
+        return part["first"].isNotNull()
 
-    return F.filter(F.transform(found, judged), lambda x: x["start"].isNotNull())
+    return F.filter(found, judged)
 
 
 def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
@@ -129,19 +146,20 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
 
     assign: a value of 8 characters or more given to something called a password, secret, token
     or API key; the span holds the name as well. access: AKIA and 12 or more capitals or digits.
-    hex: 32 or more lower-case hexadecimal digits. random: the part of a string of 20 or more
-    characters whose entropy is high for its kind of characters, unless the string matches one of
-    ``allowed`` or overlaps another secret. Spans are sorted by start, then in the order above. Null
+    hex: 32 or more lower-case hexadecimal digits. random: a string of 20 or more characters, outside
+    of the other secrets, with a part whose entropy is high for its kind of characters, unless the
+    string matches one of ``allowed``. Spans are sorted by start, then in the order above. Null
     and empty texts have none.
     """
     text = F.coalesce("text", F.lit(""))
     plain = lambda spans: F.transform(spans, lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     long_enough = F.filter(_found(text, ASSIGNMENT, "assign"), lambda x: F.length(F.regexp_extract(x["value"], ASSIGNMENT, 2)) >= 8)
-    found = docs.withColumn("secrets", F.concat(plain(long_enough), plain(_found(text, ACCESS_KEY, "access")), plain(_found(text, HEX, "hex"))))
-    other = F.filter(_random_strings(text, allowed), lambda x: ~F.exists("secrets", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
     order = F.array(*map(F.lit, KINDS))
-    ranked = F.transform(F.concat("secrets", other), lambda x: F.struct(x["start"].alias("start"), F.array_position(order, x["kind"]).alias("rank"), x["kind"].alias("kind"), x["end"].alias("end")))
-    return found.withColumn("secrets", plain(F.array_sort(ranked)))
+    ranked = lambda spans: plain(F.array_sort(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), F.array_position(order, x["kind"]).alias("rank"), x["kind"].alias("kind"), x["end"].alias("end")))))
+    found = docs.withColumn("secrets", ranked(F.concat(plain(long_enough), plain(_found(text, ACCESS_KEY, "access")), plain(_found(text, HEX, "hex")))))
+    # the rest of the text is used many times, and computed once
+    other = F.flatten(F.transform(F.array(_blanked(text, F.col("secrets"))), lambda rest: plain(_random_strings(rest, allowed))))
+    return found.withColumn("secrets", ranked(F.concat("secrets", other)))
 
 
 def redact(text: Column, secrets: Column, by: str = "[SECRET]") -> Column:

@@ -71,6 +71,16 @@ def test_random_strings_and_the_allow_list(spark):
     assert len(ALLOWED) == 3 and re.fullmatch(ACCESS_KEY, "AKIA" + "A" * 12)
 
 
+def test_redaction_leaves_nothing_of_a_random_string(spark):
+    # made-up keys, some beside another made-up secret
+    draw = random.Random(11)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=40)) for _ in range(300)]
+    texts = [(f"use {k} now", "use [SECRET] now") for k in keys] + [(f"use {k}/{'0f' * 16} now", "use [SECRET][SECRET] now") for k in keys[:8]]
+    rows = find_secrets(spark.createDataFrame(texts, "text string, clean string")).select("text", "clean", F.exists("secrets", lambda x: x["kind"] == "random").alias("found"), redact(F.col("text"), F.col("secrets")).alias("t")).collect()
+    assert sum(r.found for r in rows) > 0.9 * len(rows)
+    assert [r.t for r in rows if r.found] == [r.clean for r in rows if r.found]
+
+
 def test_redaction_merges_overlaps(spark):
     text = "a token=" + "0f" * 20 + " b password: 12345678"  # made up
     row = find_secrets(spark.createDataFrame([(text,), ("clean",)], "text string")).select(redact(F.col("text"), F.col("secrets")).alias("t")).collect()
