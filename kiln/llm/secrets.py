@@ -29,7 +29,8 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z]
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Strings of the characters in ``alphabet`` are random from ``bits`` bits per character on."""
+    """Strings of the characters in ``alphabet`` are random from ``bits`` bits per character on.
+    ``pattern`` finds the runs in a longer string that are judged by this class."""
 
     alphabet: str
     pattern: str
@@ -37,13 +38,16 @@ class CharacterClass:
 
 
 CLASSES = (
-    CharacterClass("0123456789abcdef", r"^[0-9a-fA-F]+$", 3.0),
-    CharacterClass("abcdefghijklmnopqrstuvwxyz0123456789", r"^[a-z0-9]+$|^[A-Z0-9]+$", 3.75),
-    CharacterClass("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-", r"^[A-Za-z0-9+/=_-]+$", 3.95),
+    CharacterClass("0123456789abcdef", r"(?=[a-fA-F]*[0-9])(?=[0-9]*[a-fA-F])[0-9a-fA-F]{20,}", 3.0),
+    CharacterClass("abcdefghijklmnopqrstuvwxyz0123456789", r"(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{20,}|(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{20,}", 3.75),
+    CharacterClass("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-", r"[A-Za-z0-9+/_-]{20,}=*", 3.95),
 )
 
-#: Strings that look random and are no secrets: placeholders, UUIDs, and digests that packages publish.
-ALLOWED = (r"(?i)example|placeholder|redacted", r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", r"(?i)^sha(1|256|384|512)[-=]")
+#: What looks random and is no secret: placeholders, UUIDs, and digests that packages publish.
+ALLOWED = (
+    r"(?i)example|placeholder|redacted", r"(?i)(?<![0-9a-z])[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])",
+    r"(?i)(?<![0-9a-z])sha(1|256|384|512)[-=][A-Za-z0-9+/=_-]+",
+)
 
 
 def _found(text: Column, pattern: str, kind: str) -> Column:
@@ -124,20 +128,25 @@ def _blanked(text: Column, secrets: Column) -> Column:
 
 
 def _random_strings(text: Column, allowed: tuple[str, ...]) -> Column:
-    """The strings with a random part, each as a whole: its ends belong to the secret as well."""
-    found = F.filter(
-        _found(text, CANDIDATE, "random"),
-        lambda x: ~reduce(or_, (x["value"].rlike(pattern) for pattern in allowed), F.lit(False)),
-    )
+    """The strings with a random part, each as a whole: its ends belong to the secret as well.
+
+    A string may hold a name, a separator and a value. So besides the whole string, its runs of
+    one class of characters are judged, each by the threshold of its class. Allowed text clears
+    only what it is a part of: a word in the name says nothing about the value.
+    """
+    def is_random(value: Column, c: CharacterClass) -> Column:
+        return random_part(F.lower(value) if c.alphabet.islower() else value, c.alphabet, c.bits)["first"].isNotNull()
 
     def judged(x: Column) -> Column:
-        part = F.lit(None).cast("struct<first:int,last:int>")
-        for c in reversed(CLASSES):
-            value = F.lower(x["value"]) if c.alphabet.islower() else x["value"]
-            part = F.when(x["value"].rlike(c.pattern), random_part(value, c.alphabet, c.bits)).otherwise(part)
-        return part["first"].isNotNull()
+        value = x["value"]
+        clear = reduce(lambda rest, pattern: F.regexp_replace(rest, pattern, " "), allowed, value)
+        runs = lambda pattern: F.filter(F.regexp_extract_all(value, F.lit(pattern), F.lit(0)), lambda run: clear.contains(run))
+        *narrow, widest = CLASSES
+        # the whole string has all windows of its runs, which count alone only if a part is allowed
+        wide = F.when(clear == value, F.array(value)).otherwise(F.concat(runs(widest.pattern), runs(r"[A-Za-z0-9]{20,}")))
+        return reduce(or_, (F.exists(runs(c.pattern), lambda run: is_random(run, c)) for c in narrow), F.exists(wide, lambda run: is_random(run, widest)))
 
-    return F.filter(found, judged)
+    return F.filter(_found(text, CANDIDATE, "random"), judged)
 
 
 def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
@@ -147,8 +156,8 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     assign: a value of 8 characters or more given to something called a password, secret, token
     or API key; the span holds the name as well. access: AKIA and 12 or more capitals or digits.
     hex: 32 or more lower-case hexadecimal digits. random: a string of 20 or more characters, outside
-    of the other secrets, with a part whose entropy is high for its kind of characters, unless the
-    string matches one of ``allowed``. Spans are sorted by start, then in the order above. Null
+    of the other secrets, with a part whose entropy is high for its kind of characters, unless a
+    match of one of ``allowed`` overlaps that part's run of characters. Spans are sorted by start, then in the order above. Null
     and empty texts have none.
     """
     text = F.coalesce("text", F.lit(""))

@@ -71,6 +71,22 @@ def test_random_strings_and_the_allow_list(spark):
     assert len(ALLOWED) == 3 and re.fullmatch(ACCESS_KEY, "AKIA" + "A" * 12)
 
 
+def test_names_do_not_hide_random_values(spark):
+    # made-up keys and digests
+    draw = random.Random(13)
+    make = lambda letters, n: "".join(draw.choices(letters, k=n))
+    secret = [(f"{name}{make(letters, 32)}", True) for name in ("session=", "KEY_", "auth=", "id/", "example_id=", "EXAMPLE-") for letters in ("0123456789ABCDEF", string.ascii_lowercase + string.digits) for _ in range(50)]
+    secret += [(f"example_id={make(string.ascii_letters + string.digits + '+/', 64)}==", True) for _ in range(50)]
+    plain = [
+        f"integrity=sha512-{make(string.ascii_letters + string.digits + '+/', 86)}==", f"sha256={make('0123456789ABCDEF', 64)}", "id=123e4567-e89b-12d3-a456-426614174000",
+        f"key={make(string.ascii_letters + string.digits, 30)}EXAMPLE", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "img_20240131123456789012345",
+    ]
+    rows = find_secrets(spark.createDataFrame(secret + [(t, False) for t in plain], "text string, secret boolean")).collect()
+    found = [[tuple(x) for x in r.secrets] == [("random", 0, len(r.text))] for r in rows if r.secret]
+    assert sum(found) > 0.95 * len(found)
+    assert [r.text for r in rows if not r.secret and r.secrets] == []
+
+
 def test_redaction_leaves_nothing_of_a_random_string(spark):
     # made-up keys, some beside another made-up secret
     draw = random.Random(11)
