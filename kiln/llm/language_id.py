@@ -22,6 +22,8 @@ from kiln.llm._words import LOWER, WORD_BYTE, chunks, text_buffers
 #: Bytes of sample text per language, and documents they are taken from at most.
 SAMPLE_BYTES = 60_000
 SAMPLE_DOCUMENTS = 60
+#: Characters taken from one document at most, so that the sample has many documents.
+SAMPLE_PER_TEXT = 3_000
 #: Documents are parsed in pieces of so many bytes, all pieces of a batch side by side.
 PIECE = 512
 UNKNOWN = "und"
@@ -160,18 +162,20 @@ def _has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def fit_languages(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES, sample_documents: int = SAMPLE_DOCUMENTS) -> list[Parser]:
+def fit_languages(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES, sample_documents: int = SAMPLE_DOCUMENTS, per_text: int = SAMPLE_PER_TEXT) -> list[Parser]:
     """One parser per value of ``lang`` in ``labelled`` (doc_id, text, lang), from the first
     ``sample_bytes`` bytes of up to ``sample_documents`` documents each, drawn by a hash of
-    their ids. Rows without a text, a letter or a language are not learned from."""
+    their ids. Of a longer text, ``per_text`` characters are taken, from a place that also depends
+    on the id, because many texts may open alike. Rows without a text, a letter or a language are
+    not learned from."""
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text"))).select("doc_id", "lang", "text")
     draw = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit("languages"), "doc_id"), "doc_id")
     chosen = usable.select("doc_id", "lang").withColumn("nth", F.row_number().over(draw)).where(F.col("nth") <= sample_documents)
-    # no text needs more than the whole sample's share of bytes
-    share = sample_bytes // 20
+    places = F.greatest(F.length("text") - per_text + 1, F.lit(1))
+    place = F.pmod(F.xxhash64(F.lit("place"), "doc_id"), places).cast("int") + 1
     rows = (
         usable.join(F.broadcast(chosen.select("doc_id", "nth").distinct()), "doc_id")
-        .select("lang", "nth", F.substring("text", 1, share).alias("text")).orderBy("lang", "nth", "text").collect()
+        .select("lang", "nth", F.substring(F.col("text"), place, F.lit(per_text)).alias("text")).orderBy("lang", "nth", "text").collect()
     )
     samples: dict[str, list[str]] = {}
     for row in rows:

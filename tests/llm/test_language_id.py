@@ -54,3 +54,12 @@ def test_held_out_accuracy(spark, sf001):
     truth = spark.read.parquet(f"{sf001}/documents.parquet").selectExpr("doc_id", "lang")
     rows = document_languages(spark, sf001).join(truth, "doc_id").where("held_out and lang_pred <> 'und'").collect()
     assert len(rows) > 150 and sum(r.lang == r.lang_pred for r in rows) >= 0.97 * len(rows)
+
+
+def test_long_texts_that_open_alike(spark):
+    # made-up documents: the same notice, longer than what is taken of a text, before each body
+    notice = "this notice stands before every text of the collection " * 80
+    bodies = {"de": "der hund und die katze schlafen heute nicht im garten ", "sv": "hunden och katten sover inte ute i dag "}
+    learned = spark.createDataFrame([(10 * i + k, notice + body * 400, lang) for k, (lang, body) in enumerate(bodies.items()) for i in range(8)], "doc_id bigint, text string, lang string")
+    asked = spark.createDataFrame([(body * 3, lang) for lang, body in bodies.items()], "text string, lang string")
+    assert all(r.lang == r.lang_pred for r in identify(asked, fit_languages(learned)).collect())
