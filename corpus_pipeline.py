@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm._store import stored, table
@@ -30,12 +30,23 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return kept.withColumn("lang", named).select(docs.columns)
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """A text for each row that only equal rows share. In its order, smaller ids come first and
+    rows without an id last."""
+    ordered = F.lpad(F.hex(F.col("doc_id").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
+    content = F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns))
+    return F.concat(F.coalesce(ordered, F.lit("none")), F.lit("-"), F.hex(content))
+
+
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates, the one with the smallest id, and
-    one of the rows that repeat an id. Documents without an id are kept."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id")
-    named = docs.where("doc_id is not null").join(kept.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    """Keeps one row of each group of near duplicates: one with the group's smallest id.
+
+    Rows are told apart by all their columns, not by their id, so an id that stands for several
+    texts loses none of them. Texts without words are alike only if their rows are equal.
+    """
+    keyed = docs.withColumn("_key", _row_key(docs))
+    kept = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).where("kept")
+    return keyed.join(kept.select(F.col("doc_id").alias("_key")), "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
