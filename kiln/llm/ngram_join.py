@@ -258,11 +258,11 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 
     Two documents are linked if the Jaccard similarity of their sets of word n-grams reaches
     the threshold. ``n_links`` counts the other documents linked directly, ``class_id`` is the
-    smallest doc_id reachable by links, and ``kept`` marks one row of each class: the one
-    whose id it is. Texts of fewer than ``ngram`` words are alike if their words are equal.
+    smallest doc_id reachable by links, and ``kept`` marks the row whose id it is. Texts of fewer than ``ngram`` words are alike if their words are equal.
 
     Texts without words and null texts are linked to nothing. Rows without an id get a null
-    class and are kept. Rows that repeat an id form one class with all texts of that id.
+    class and are kept. Every row is judged by its own text: an id that stands for several texts
+    may be in several classes, and equal texts with one id get equal rows, all of them kept or none.
     An empty table gives an empty result. Other columns are ignored.
 
     Equal texts are one node throughout, with a count, so a text that fills a third of the

@@ -26,6 +26,15 @@ def test_stages_keep_clean_documents_and_act_on_others(spark, tmp_path):
     assert sorted((r.doc_id for r in out), key=str) == ids[-1] and all(r.n_tokens == len(r.token_ids) > 0 for r in out)
 
 
+def test_an_id_with_several_texts_loses_none(spark):
+    p, q = (" ".join(f"{a}{b}" for b in "abcdefghijklmnopqrstuvwxyz") for a in ("ka", "lo"))
+    rows = [(1, p, "a", "s", 0), (5, p, "a", "s", 0), (5, q, "a", "s", 0), (9, q, "a", "s", 0), (None, q, "a", "s", 0), (5, q, "a", "s", 0)]
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame(order, SCHEMA).repartition(4)
+        kept = pipeline.one_of_near_duplicates(spark, docs, "").collect()
+        assert sorted((r.doc_id, r.text) for r in kept) == [(1, p), (5, q)]
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
