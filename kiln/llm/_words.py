@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 21
+SUM_BYTES = 1 << 22
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -52,11 +53,29 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """A hash of the bytes of each span, by a running sum over ``values`` of all bytes."""
-    up, down = powers_to(len(data) + 1)
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(values[data] * up[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    """A hash of the bytes of each span, by running sums over ``values`` of the bytes.
+
+    Spans are sorted and don't overlap. A sum runs over about ``SUM_BYTES`` at a time, so long
+    texts need no longer tables.
+    """
+    out, i = np.empty(len(starts), dtype=np.uint64), 0
+    while i < len(starts):
+        low = int(starts[i])
+        j = max(i + 1, int(np.searchsorted(ends, low + SUM_BYTES, side="right")))
+        if ends[j - 1] - low > SUM_BYTES:  # one span that is longer
+            whole = 0
+            for at in range(low, int(ends[i]), SUM_BYTES):
+                part = data[at: min(at + SUM_BYTES, int(ends[i]))]
+                whole += int((values[part] * powers_to(len(part))[0][: len(part)]).sum(dtype=np.uint64)) * pow(_BASE, at - low, 1 << 64)
+            out[i] = whole & 0xFFFFFFFFFFFFFFFF
+        else:
+            part = data[low: int(ends[j - 1])]
+            up, down = powers_to(len(part) + 1)
+            total = np.zeros(len(part) + 1, dtype=np.uint64)
+            np.cumsum(values[part] * up[: len(part)], out=total[1:])
+            out[i:j] = (total[ends[i:j] - low] - total[starts[i:j] - low]) * down[starts[i:j] - low]
+        i = j
+    return mix(out)
 
 
 @dataclass
