@@ -2,9 +2,9 @@
 
 A step broadcasts the weights, and every task runs the model's loss-and-gradient function
 over its Arrow batches, accumulating one vector of partial sums per task. The vectors leave
-the task in long form (index, value) and are merged by a grouped sum, so the merge is
-spread over the cluster by parameter block and the driver receives one vector the size of
-the model. Rows never reach the driver.
+the task in long form (index, value). If those of all tasks together are small, the driver adds
+them up; those of larger models are merged by a grouped sum first, so that the driver receives
+one vector the size of the model. Rows never reach the driver.
 
 A model here is any object with ``loss_grad(w, *arrays) -> (loss_sum, grad_sum, n)`` over
 NumPy arrays of a batch; a user-defined layer or criterion plugs in the same way.
@@ -29,6 +29,9 @@ def _column(b: pa.RecordBatch, name: str) -> np.ndarray:
     return col.to_numpy(zero_copy_only=False)
 
 
+#: Partial sums of all tasks that the driver adds up by itself.
+DRIVER_VALUES = 1 << 21
+
 #: Rows given to a model at once, whatever the size of Spark's batches.
 ROWS_AT_ONCE = 256
 
@@ -55,10 +58,12 @@ def batch_sums(df: DataFrame, cols: Sequence[str], fn: Callable, w: np.ndarray)
         if acc is not None:
             yield pa.RecordBatch.from_pydict({"k": np.arange(len(acc), dtype=np.int32), "v": acc})
 
-    sums = df.select(*cols).mapInArrow(run, "k int, v double").groupBy("k").agg(F.sum("v").alias("v")).toArrow()
+    parts = df.select(*cols).mapInArrow(run, "k int, v double")
+    if len(w) * sc.defaultParallelism > DRIVER_VALUES:
+        parts = parts.groupBy("k").agg(F.sum("v").alias("v"))
+    sums = parts.toArrow()
     bw.unpersist()
-    out = np.zeros(max(sums.num_rows, 2))
-    out[sums["k"].to_numpy()] = sums["v"].to_numpy()
+    out = np.bincount(sums["k"].to_numpy(), weights=sums["v"].to_numpy(), minlength=2)
     return float(out[0]), out[2:], int(round(out[1]))
 
 

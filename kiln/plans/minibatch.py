@@ -1,8 +1,9 @@
 """A classifier with a hidden layer, trained in mini-batches.
 
-Every epoch puts the rows in a new random order and cuts it into batches. A batch is one row of
-arrays, so one task computes its gradient, batch statistics included; the driver holds only
-the weights. Scoring and everything that depends on the number of rows runs in parallel.
+Every epoch puts the rows in a new random order and cuts it into batches, of which every core
+holds a slice. A step takes two passes over its batch: the first merges the statistics that
+normalize the hidden values, the second sums the gradient. The weights don't depend on how the
+rows are spread, but for the order of additions. The driver holds only weights and sums.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.operators import arrow_training as AT
 from kiln.operators import training as TR
-from kiln.operators.ordering import row_index
+from kiln.operators.minibatches import steps
 from kiln.plans.training import N_CLASSES, N_FEATURES, samples
 from kiln.session import new_work_dir
 
@@ -52,13 +54,18 @@ class HiddenLayerNet:
         h = np.maximum((first[0] + x @ first[1:] - mean) / np.sqrt(var + SMOOTH) * scale + shift, 0)
         return last[0] + h @ last[1:]
 
-    def gradient(self, w: np.ndarray, x: np.ndarray, y: np.ndarray, kept: np.ndarray):
-        """(summed loss, mean gradient, batch mean, batch variance); ``kept`` marks the hidden
-        values that dropout leaves."""
-        first, scale, shift, last = self.split(w)
+    def moments(self, w: np.ndarray, x: np.ndarray) -> np.ndarray:
+        """Sums of the hidden values and of their squares."""
+        first = self.split(w)[0]
         a = first[0] + x @ first[1:]
-        mean, var = a.mean(axis=0), a.var(axis=0)
-        unit = (a - mean) / np.sqrt(var + SMOOTH)
+        return np.stack([a.sum(axis=0), (a * a).sum(axis=0)])
+
+    def sums(self, w: np.ndarray, x: np.ndarray, y: np.ndarray, kept: np.ndarray, mean: np.ndarray, var: np.ndarray) -> tuple[float, np.ndarray]:
+        """(summed loss, sums for ``merge``) of some rows of a batch with these statistics;
+        ``kept`` marks the hidden values that dropout leaves."""
+        first, scale, shift, last = self.split(w)
+        x = np.hstack([np.ones((len(x), 1)), x])
+        unit = (x @ first - mean) / np.sqrt(var + SMOOTH)
         active = (unit * scale + shift > 0) * kept / (1 - self.dropout)
         h = (unit * scale + shift) * active
         z = last[0] + h @ last[1:]
@@ -67,24 +74,27 @@ class HiddenLayerNet:
         rows = np.arange(len(y))
         dz = np.exp(log_p)
         dz[rows, y - 1] -= 1
-        dz /= len(y)
         du = (dz @ last[1:].T) * active
-        dunit = du * scale
-        da = (dunit - dunit.mean(axis=0) - unit * (dunit * unit).mean(axis=0)) / np.sqrt(var + SMOOTH)
-        grads = [np.vstack([da.sum(axis=0), x.T @ da]), (du * unit).sum(axis=0), du.sum(axis=0), np.vstack([dz.sum(axis=0), h.T @ dz])]
-        return -log_p[rows, y - 1].sum(), np.concatenate([g.ravel() for g in grads]), mean, var
+        parts = [x.T @ du, x.T @ unit, x.sum(axis=0), (du * unit).sum(axis=0), du.sum(axis=0), dz.sum(axis=0), h.T @ dz]
+        return -log_p[rows, y - 1].sum(), np.concatenate([p.ravel() for p in parts])
 
+    def merge(self, w: np.ndarray, sums: np.ndarray, n: int, var: np.ndarray) -> np.ndarray:
+        """The mean gradient of a batch of n rows. Its statistics depend on every row, which takes
+        the batch's mean change out of each hidden value, and the part that follows the value."""
+        _, scale, _, _ = self.split(w)
+        wide, h = self.inputs + 1, self.hidden
+        sizes = [wide * h, wide * h, wide, h, h, self.classes]
+        x_du, x_unit, x_sum, du_unit, du, dz, h_dz = np.split(sums / n, np.cumsum(sizes))
+        first = (x_du.reshape(wide, h) - np.outer(x_sum, du) - x_unit.reshape(wide, h) * du_unit) * scale / np.sqrt(var + SMOOTH)
+        return np.concatenate([first.ravel(), du_unit, du, dz, h_dz])
 
-def _epoch_batches(rows: DataFrame, size: int, seed: int, epoch: int) -> DataFrame:
-    """(batch, x, label): each batch's rows as arrays, in a new random order for every epoch."""
-    keyed = rows.withColumn("_key", F.xxhash64(F.lit(seed), F.lit("batches"), F.lit(epoch), "pred_id"))
-    placed = row_index(keyed, ["_key", "pred_id"], "_key", out="_at")
-    cells = F.sort_array(F.collect_list(F.struct("_at", "x", "label")))
-    return placed.groupBy(F.floor(F.col("_at") / size).cast("long").alias("batch")).agg(cells.alias("_r")).select("batch", "_r.x", "_r.label")
+    def kept(self, seed: int, epoch: int, places: np.ndarray) -> np.ndarray:
+        """Which hidden values of each row survive dropout, drawn for its place in the epoch."""
+        return np.stack([np.random.default_rng([seed, epoch, int(p)]).random(self.hidden) for p in places]) >= self.dropout
 
 
 def train_minibatches(spark: SparkSession, folder: str, batch_size: int = 128, epochs: int = 5, hidden: int = 32, rate: float = 0.01,
-                      seed: int = 3, work_dir: str | None = None) -> DataFrame:
+                      seed: int = 3, work_dir: str | None = None, partitions: int | None = None) -> DataFrame:
     """(epoch, steps, n_train, train_loss, val_top1): mini-batch training on four of five rows.
 
     Rows whose pred_id is a multiple of 5 are held out and scored after every epoch, without
@@ -97,29 +107,23 @@ def train_minibatches(spark: SparkSession, folder: str, batch_size: int = 128, e
     w, solver, step = net.start(seed), TR.Adam(lr=rate), 0
     mean, var, report = np.zeros(hidden), np.ones(hidden), []
     for epoch in range(1, epochs + 1):
-        batches = TR.cached(_epoch_batches(train, batch_size, seed, epoch))
-        n_batches, losses, n_rows, history = batches.count(), 0.0, 0, []
-        for k in range(n_batches):
-            sent = spark.sparkContext.broadcast(w)
-
-            def gradient(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for b in found:
-                    for x, y in zip(b.column("x").to_pylist(), b.column("label").to_pylist()):
-                        kept = np.random.default_rng([seed, epoch, k]).random((len(y), hidden)) >= net.dropout
-                        loss, g, m, v = net.gradient(sent.value, np.array(x), np.array(y), kept)
-                        yield pa.RecordBatch.from_pydict({"n": [len(y)], "v": [np.concatenate([[loss], m, v, g]).tolist()]})
-
-            row = batches.filter(F.col("batch") == k).mapInArrow(gradient, "n long, v array<double>").first()
-            sent.unpersist()
-            loss, m, v, g = np.split(np.array(row["v"]), [1, 1 + hidden, 1 + 2 * hidden])
-            mean, var = 0.9 * mean + 0.1 * m, 0.9 * var + 0.1 * v * row["n"] / max(row["n"] - 1, 1)
-            w = solver.update(w, g, step)
-            step, n_rows, losses = step + 1, n_rows + row["n"], losses + loss[0]
-            history.append(TR.StepRecord(step, loss[0] / row["n"], rate))
-        batches.unpersist()
+        loss, n_rows, history = 0.0, 0, []
+        for batch in steps(train.select("pred_id", "x", "label"), "pred_id", batch_size, seed, epoch, partitions):
+            _, sums, n = AT.batch_sums(batch, ["x"], lambda w, x: (0.0, net.moments(w, x), len(x)), w)
+            own_mean, squares = sums.reshape(2, -1) / n
+            own_var = np.maximum(squares - own_mean**2, 0)
+
+            def gradient(w: np.ndarray, x: np.ndarray, y: np.ndarray, places: np.ndarray) -> tuple[float, np.ndarray, int]:
+                return *net.sums(w, x, y, net.kept(seed, epoch, places), own_mean, own_var), len(x)
+
+            part, sums, _ = AT.batch_sums(batch, ["x", "label", "place"], gradient, w)
+            mean, var = 0.9 * mean + 0.1 * own_mean, 0.9 * var + 0.1 * own_var * n / max(n - 1, 1)
+            w = solver.update(w, net.merge(w, sums, n, own_var), step)
+            step, n_rows, loss = step + 1, n_rows + n, loss + part
+            history.append(TR.StepRecord(step, part / n, rate))
         if history:
             TR.write_history(spark, f"{work}/history", "minibatch", history)
-        report.append((epoch, n_batches, n_rows, float(losses / n_rows) if n_rows else None, _top1(held, net, w, mean, var)))
+        report.append((epoch, len(history), n_rows, loss / n_rows if n_rows else None, _top1(held, net, w, mean, var)))
     data.unpersist()
     spark.createDataFrame([(w.tolist(), mean.tolist(), var.tolist())], "weights array<double>, mean array<double>, var array<double>").write.parquet(f"{work}/model")
     return spark.createDataFrame(report, "epoch int, steps long, n_train long, train_loss double, val_top1 double")

@@ -1,6 +1,8 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from kiln.operators import training as TR
+from kiln.operators.minibatches import steps
 from kiln.plans import training as P
 from kiln.plans.minibatch import HiddenLayerNet, train_minibatches
 from tests.brute_math import labelled_samples, softmax_loss_grad
@@ -144,10 +146,56 @@ def test_hidden_layer_gradient_equals_differences():
     net, draw = HiddenLayerNet(3, 4, 3), np.random.default_rng(2)
     w, x, y = net.start(1), draw.normal(size=(7, 3)), draw.integers(1, 4, 7)
     kept = draw.random((7, 4)) >= 0.5
-    _, g, _, _ = net.gradient(w, x, y, kept)
+
+    def whole(w):
+        mean, squares = net.moments(w, x) / 7
+        parts = [net.sums(w, x[own], y[own], kept[own], mean, squares - mean**2) for own in (slice(3), slice(3, 7))]
+        return sum(p[0] for p in parts) / 7, net.merge(w, sum(p[1] for p in parts), 7, squares - mean**2)
+
+    g = whole(w)[1]
     for k in range(len(w)):
         step = np.eye(len(w))[k] * 1e-6
-        assert abs((net.gradient(w + step, x, y, kept)[0] - net.gradient(w - step, x, y, kept)[0]) / 2e-6 / 7 - g[k]) < 1e-5
+        assert abs((whole(w + step)[0] - whole(w - step)[0]) / 2e-6 - g[k]) < 1e-5
+
+
+def _cached_rows_read(df):
+    """Rows that reading ``df`` took from the cache, by Spark's own count."""
+    df.collect()
+    todo, read = [df._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        name = node.getClass().getSimpleName()
+        if "QueryStage" in name:
+            todo.append(node.plan())
+        if "InMemoryTableScan" in name:
+            read += node.metrics().apply("numOutputRows").value()
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    return read
+
+
+def test_a_step_reads_its_own_rows(spark):
+    rows = spark.range(5000).select("id", F.array_repeat(F.col("id").cast("double"), 20).alias("x"))
+    ids, order = [], []
+    for batch in steps(rows, "id", 64, 1, 0, partitions=8):
+        own = [r.id for r in batch.collect()]
+        assert 0 < _cached_rows_read(batch.select("x")) <= 64
+        ids += own
+        order.append(len(own))
+    assert sorted(ids) == list(range(5000)) and order == [64] * 78 + [8]
+    again = [{r.id for r in batch.collect()} for batch in steps(rows.repartition(3), "id", 2000, 1, 0, partitions=5)]
+    other = [{r.id for r in batch.collect()} for batch in steps(rows, "id", 2000, 1, 1)]
+    assert set(ids[:1984]) < again[0] and set(ids[4032:]) < again[2]  # the same order, cut elsewhere
+    assert again != other and list(map(len, other)) == [2000, 2000, 1000]
+    assert list(steps(rows.limit(0), "id", 64, 1, 0)) == []
+
+
+def test_minibatch_weights_do_not_depend_on_partitions(spark, sf0001, tmp_path):
+    weights = []
+    for n in (1, 8):
+        train_minibatches(spark, sf0001, epochs=2, partitions=n, work_dir=str(tmp_path / str(n)))
+        model = spark.read.parquet(str(tmp_path / str(n) / "model")).first()
+        weights.append(np.concatenate([model.weights, model.mean, model["var"]]))
+    np.testing.assert_allclose(*weights, atol=1e-9)
 
 
 def test_minibatches_learn(spark, sf001, tmp_path):
