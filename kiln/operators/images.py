@@ -194,10 +194,10 @@ def mean_images(df: DataFrame) -> DataFrame:
     return grouped.select(*SHAPE, F.transform("_s", lambda s: s["m"]).alias("mean"))
 
 
-def subtract_mean(df: DataFrame, means: DataFrame) -> DataFrame:
+def subtract_mean(df: DataFrame, means: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Subtract the mean image of the same shape; shapes without a mean are left out."""
     joined = df.join(broadcast_if_small(means), SHAPE, "inner")
-    return per_image(joined, lambda x, m: x - np.reshape(m, x.shape), [F.col("mean")])
+    return per_image(joined, lambda x, m: x - np.reshape(m, x.shape), [F.col("mean")], keep)
 
 
 def _bilinear(x: np.ndarray, out_h: int, out_w: int) -> np.ndarray:

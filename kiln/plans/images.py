@@ -12,10 +12,12 @@ from __future__ import annotations
 from typing import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kiln.operators import image_stages as IS
 from kiln.operators import images as IM
 from kiln.session import new_work_dir
 from kiln.sources.tables import read_distinct, read_table
@@ -119,6 +121,19 @@ def image_subtract_mean(spark: SparkSession, folder: str) -> DataFrame:
     return IM.subtract_mean(valid_images(spark, folder), means).select("image_id", *IM.SHAPE, "data")
 
 
+def prepared_held_out(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """(image_id, shape, data) of the validation images, prepared by a chain of stages that was
+    fitted on the training images alone, saved, and loaded again. Truncated images are written
+    to ``quarantine`` beside the chain."""
+    path = model_dir or new_work_dir(spark, "image-chain")
+    valid, bad = IM.split_valid(_images(spark, folder))
+    bad.write.parquet(f"{path}/quarantine")
+    images = valid.select("image_id", *IM.SHAPE, "pixels", "split")
+    chain = Pipeline(stages=[IS.ImageDecoder(), IS.MeanImage(), IS.ChannelScaler(), IS.PlaneMaker()])
+    chain.fit(images.where("split = 'train'").drop("split")).save(f"{path}/chain")
+    return PipelineModel.load(f"{path}/chain").transform(images.where("split = 'val'").drop("split"))
+
+
 def image_to_planes(spark: SparkSession, folder: str) -> DataFrame:
     """Model input layout: colour as R, G, B planes, grey as one plane."""
     return IM.to_planes(valid_images(spark, folder))
