@@ -43,22 +43,21 @@ def in_chunks(batches: Iterable[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> It
             yield b.slice(at, rows)
 
 
-def batch_sums(df: DataFrame, cols: Sequence[str], fn: Callable, w: np.ndarray) -> tuple[float, np.ndarray, int]:
-    """Sum ``fn(w, *column arrays) -> (loss_sum, grad_sum, n)`` over every row of ``df``."""
+def record_sums(df: DataFrame, fn: Callable, w: np.ndarray) -> tuple[float, np.ndarray, int]:
+    """Sum ``fn(w, record batch) -> (loss_sum, grad_sum, n)`` over every row of ``df``."""
     sc = df.sparkSession.sparkContext
     bw = sc.broadcast(np.asarray(w, dtype=np.float64))
-    cols = list(cols)
 
     def run(batches):
         acc = None
         for b in in_chunks(batches):
-            loss, grad, n = fn(bw.value, *[_column(b, c) for c in cols])
+            loss, grad, n = fn(bw.value, b)
             vec = np.concatenate([[loss, n], np.asarray(grad, dtype=np.float64).reshape(-1)])
             acc = vec if acc is None else acc + vec
         if acc is not None:
             yield pa.RecordBatch.from_pydict({"k": np.arange(len(acc), dtype=np.int32), "v": acc})
 
-    parts = df.select(*cols).mapInArrow(run, "k int, v double")
+    parts = df.mapInArrow(run, "k int, v double")
     if len(w) * sc.defaultParallelism > DRIVER_VALUES:
         parts = parts.groupBy("k").agg(F.sum("v").alias("v"))
     sums = parts.toArrow()
@@ -67,6 +66,12 @@ def batch_sums(df: DataFrame, cols: Sequence[str], fn: Callable, w: np.ndarray)
     return float(out[0]), out[2:], int(round(out[1]))
 
 
+def batch_sums(df: DataFrame, cols: Sequence[str], fn: Callable, w: np.ndarray) -> tuple[float, np.ndarray, int]:
+    """The same for ``fn(w, *column arrays)``."""
+    cols = list(cols)
+    return record_sums(df.select(*cols), lambda w, b: fn(w, *[_column(b, c) for c in cols]), w)
+
+
 def train(df: DataFrame, cols: Sequence[str], fn: Callable, w0: np.ndarray, solver, steps: int,
           on_step: Callable | None = None) -> tuple[np.ndarray, list[float]]:
     """Full-batch steps of ``solver`` on the mean loss; returns weights and per-step losses."""

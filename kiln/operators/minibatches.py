@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.operators.ordering import row_index
 from kiln.operators.training import cached
 
 _BLOCK_ROWS = "spark.sql.inMemoryColumnarStorage.batchSize"
@@ -22,11 +22,16 @@ _BLOCK_ROWS = "spark.sql.inMemoryColumnarStorage.batchSize"
 def dealt(rows: DataFrame, key: str, size: int, seed: int, epoch: int, partitions: int | None = None) -> DataFrame:
     """``rows`` plus ``step`` and ``place``: their batch of ``size`` rows in this epoch, from 0, and
     their place in the epoch's order, which depends on ``key``, ``seed`` and ``epoch`` alone.
-    ``key`` must be numeric and name a row; rows that share it are ordered by their content."""
+    ``key`` names a row; rows that share it are ordered by their content."""
     spark = rows.sparkSession
     n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    drawn = rows.withColumns({"_draw": F.xxhash64(F.lit(seed), F.lit("batches"), F.lit(epoch), key), "_content": F.xxhash64(*rows.columns)})
-    placed = row_index(drawn, ["_draw", key, "_content"], "_draw", out="place").drop("_draw", "_content")
+    # a hash spreads evenly, so equal ranges of it hold about as many rows each
+    part = F.least(F.floor((F.col("_draw") / 2.0**64 + 0.5) * n), F.lit(n - 1)).cast("int")
+    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), F.lit("batches"), F.lit(epoch), key)).withColumn("_part", part)
+    counts = dict(drawn.groupBy("_part").count().collect())
+    before = F.array(*(F.lit(int(x)).cast("long") for x in np.cumsum([0, *(counts.get(k, 0) for k in range(n - 1))])))
+    order = Window.partitionBy("_part").orderBy("_draw", key, F.xxhash64(*rows.columns))
+    placed = drawn.withColumn("place", F.get(before, F.col("_part")) + F.row_number().over(order) - 1).drop("_draw", "_part")
     return placed.withColumn("step", F.floor(F.col("place") / size).cast("int")).repartitionById(n, (F.col("place") % n).cast("int")).sortWithinPartitions("place")
 
 

@@ -1,233 +1,146 @@
-"""Tree-structured sentiment model over the treebank, and root-node evaluation.
-
-Each aligned sentence is a binary tree given by parent pointers (leaves first, root has
-parent 0). Leaf vectors come from the aligned embedding table (pre-trained vectors, small
-random ones for missing words), attached in Spark by exploding words and regrouping. The
-network is recursive: a leaf state is tanh(A e + a), an internal state tanh(B [left; right]
-+ b), and every node predicts one of five sentiments (labels -2..2 shifted to 1..5). Training
-is full-batch Adam where each step sums loss and gradients over the trees of every task
-(back-propagation through structure in NumPy) and merges them per parameter. Outputs are
-per-node score vectors with the root first, and the root-node evaluation is a table
-aggregate over them.
+"""Sentiment of sentences and phrases by a binary tree LSTM, and root-node evaluation.
+
+A tree is a list of parent pointers, words first. Its words' vectors are attached in Spark; a word
+without one gets zeros. The network (``operators.tree_lstm``) predicts one of five sentiments for every node and is
+trained in mini-batches of trees. Fitted weights are saved, and loaded again before they score.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kiln.functions import arrays as A
+from kiln.operators import arrow_training as AT
 from kiln.operators import training as TR
 from kiln.operators.joins import broadcast_if_small
+from kiln.operators.minibatches import steps
+from kiln.operators.tree_lstm import Forest, TreeLSTM
+from kiln.plans.posts import VECTOR_WIDTH, valid_vectors
 from kiln.plans.trees import aligned_sentences, embedding_table
 from kiln.session import new_work_dir
 from kiln.sources.tables import read_table
 
 N_CLASSES = 5
-WIDTH = 50
-
-
-class TreeNet:
-    def __init__(self, hidden: int = 32, width: int = WIDTH, n_classes: int = N_CLASSES):
-        self.h, self.d, self.k = hidden, width, n_classes
-        self.shapes = [(hidden, width), (hidden,), (hidden, 2 * hidden), (hidden,), (n_classes, hidden), (n_classes,)]
-        self.sizes = [int(np.prod(s)) for s in self.shapes]
-
-    def init(self, seed: int = 0) -> np.ndarray:
-        rng = np.random.default_rng(seed)
-        parts = []
-        for s in self.shapes:
-            bound = 1.0 / np.sqrt(s[-1]) if len(s) > 1 else 0.0
-            parts.append(rng.uniform(-bound, bound, s).reshape(-1) if len(s) > 1 else np.zeros(s))
-        return np.concatenate(parts)
-
-    def split(self, w):
-        out, i = [], 0
-        for s, n in zip(self.shapes, self.sizes):
-            out.append(w[i:i + n].reshape(s))
-            i += n
-        return out
-
-    @staticmethod
-    def order(parents: np.ndarray) -> tuple[list[list[int]], list[int], int]:
-        """Children lists (0-based), a bottom-up node order, and the root."""
-        m = len(parents)
-        kids = [[] for _ in range(m)]
-        root = 0
-        for i, p in enumerate(parents):
-            if p == 0:
-                root = i
-            elif 1 <= p <= m:
-                kids[p - 1].append(i)
-        seen, post, stack = set(), [], [(root, False)]
-        while stack:
-            node, done = stack.pop()
-            if done:
-                post.append(node)
-                continue
-            if node in seen:
-                continue
-            seen.add(node)
-            stack.append((node, True))
-            for c in kids[node]:
-                stack.append((c, False))
-        return kids, post, root
-
-    def forward_tree(self, w, parents, leaves):
-        Aw, a, Bw, b, Ow, o = self.split(w)
-        kids, post, root = self.order(parents)
-        m = len(parents)
-        hs = np.zeros((m, self.h))
-        for node in post:
-            if kids[node]:
-                left = hs[kids[node][0]]
-                right = hs[kids[node][1]] if len(kids[node]) > 1 else np.zeros(self.h)
-                hs[node] = np.tanh(Bw @ np.concatenate([left, right]) + b)
-            else:
-                hs[node] = np.tanh(Aw @ leaves[node] + a) if node < len(leaves) else np.zeros(self.h)
-        scores = hs @ Ow.T + o
-        return hs, scores, kids, post, root
-
-    def loss_grad_tree(self, w, parents, leaves, labels):
-        Aw, a, Bw, b, Ow, o = self.split(w)
-        hs, z, kids, post, root = self.forward_tree(w, parents, leaves)
-        m = len(parents)
-        zmax = z.max(axis=1, keepdims=True)
-        lse = zmax[:, 0] + np.log(np.exp(z - zmax).sum(axis=1))
-        y = labels - 1
-        loss = float((lse - z[np.arange(m), y]).sum())
-        dz = np.exp(z - lse[:, None])
-        dz[np.arange(m), y] -= 1.0
-        gA, ga, gB, gb = np.zeros_like(Aw), np.zeros_like(a), np.zeros_like(Bw), np.zeros_like(b)
-        gO, go = dz.T @ hs, dz.sum(axis=0)
-        dh = dz @ Ow
-        for node in reversed(post):
-            da = dh[node] * (1 - hs[node] ** 2)
-            if kids[node]:
-                left = hs[kids[node][0]]
-                right = hs[kids[node][1]] if len(kids[node]) > 1 else np.zeros(self.h)
-                gB += np.outer(da, np.concatenate([left, right]))
-                gb += da
-                dcat = Bw.T @ da
-                dh[kids[node][0]] += dcat[: self.h]
-                if len(kids[node]) > 1:
-                    dh[kids[node][1]] += dcat[self.h:]
-            elif node < len(leaves):
-                gA += np.outer(da, leaves[node])
-                ga += da
-        grad = np.concatenate([g.reshape(-1) for g in (gA, ga, gB, gb, gO, go)])
-        return loss, grad, m
-
-
-def tree_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """(split, line_no, parents, node_labels 1..5 in node order, leaves: one vector per word).
+
+
+def with_word_vectors(trees: DataFrame, key: str, vectors: DataFrame) -> DataFrame:
+    """``trees`` with ``leaves``, the vector of each of their ``words``; ``key`` names a tree."""
+    cells = trees.select(key, F.posexplode("words").alias("_i", "word")).join(broadcast_if_small(vectors.select("word", "vector")), "word", "left")
+    found = F.coalesce(F.col("vector").cast("array<float>"), F.array_repeat(F.lit(0.0).cast("float"), VECTOR_WIDTH))
+    leaves = cells.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_i", found.alias("v")))).alias("_s"))
+    return trees.join(leaves.select(key, F.transform("_s", lambda s: s["v"]).alias("leaves")), key)
+
+
+def treebank_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """(split, tree, parents, node_labels 1..5 in node order, leaves) from the treebank's line files.
     Trees with another label are written to a quarantine table with a reason."""
     samples, _ = aligned_sentences(read_table(spark, folder, "tree_lines"))
     known = F.forall("labels", lambda x: x.between(1, N_CLASSES))
     samples.filter(~known).select("split", "line_no", F.lit("label").alias("reason")).write.parquet(new_work_dir(spark, "tree-quarantine"))
-    samples = samples.filter(known)
-    table = embedding_table(spark, folder).filter(F.col("word").isNotNull()).select("word", "vector")
-    cells = samples.select("split", "line_no", F.posexplode("words").alias("_i", "word"))
-    cells = cells.join(broadcast_if_small(table), "word", "left")
-    zeros = F.array_repeat(F.lit(0.0).cast("float"), WIDTH)
-    leaves = cells.groupBy("split", "line_no").agg(
-        F.sort_array(F.collect_list(F.struct("_i", F.coalesce("vector", zeros).alias("v")))).alias("_s")
-    ).select("split", "line_no", F.transform("_s", lambda s: s["v"]).alias("leaves"))
     # labels were shifted by 3 and rotated right by one (root label first); undo the rotation
     node_labels = F.concat(F.slice("labels", 2, F.size("labels") - 1), F.slice("labels", 1, 1))
-    return samples.select("split", "line_no", "parents", node_labels.alias("node_labels")).join(leaves, ["split", "line_no"])
-
-
-def _tree_sums(df: DataFrame, net: TreeNet, w: np.ndarray):
-    bw = df.sparkSession.sparkContext.broadcast(w)
-
-    def run(batches):
-        acc = None
-        for b in batches:
-            d = b.to_pydict()
-            for p, lab, lv in zip(d["parents"], d["node_labels"], d["leaves"]):
-                labels = np.asarray(lab, dtype=np.int64)
-                l, g, n = net.loss_grad_tree(bw.value, np.asarray(p), np.asarray(lv, dtype=np.float64), labels)
-                vec = np.concatenate([[l, n], g])
-                acc = vec if acc is None else acc + vec
-        if acc is not None:
-            yield pa.RecordBatch.from_pydict({"k": np.arange(len(acc), dtype=np.int32), "v": acc})
-
-    rows = df.select("parents", "node_labels", "leaves").mapInArrow(run, "k int, v double") \
-        .groupBy("k").agg(F.sum("v").alias("v")).collect()
-    bw.unpersist()
-    out = np.zeros(max((r["k"] for r in rows), default=1) + 1)
-    for r in rows:
-        out[r["k"]] = r["v"]
-    return float(out[0]), out[2:], int(round(out[1]))
-
-
-def tree_outputs(df: DataFrame, net: TreeNet, w: np.ndarray) -> DataFrame:
-    """(split, line_no, scores, labels): per-node score vectors and labels, root first."""
-    bw = df.sparkSession.sparkContext.broadcast(w)
-
-    def run(it):
-        for pdf in it:
-            if pdf.empty:
-                continue
-            scores, labels = [], []
-            for p, lab, lv in zip(pdf["parents"], pdf["node_labels"], pdf["leaves"]):
-                p = np.asarray(p)
-                _, z, _, _, root = net.forward_tree(bw.value, p, np.stack(lv).astype(np.float64) if len(lv) else np.zeros((0, WIDTH)))
-                order = [root] + [i for i in range(len(p)) if i != root]
-                scores.append([list(map(float, z[i])) for i in order])
-                labels.append([int(lab[i]) for i in order])
-            yield pd.DataFrame({"split": pdf["split"], "line_no": pdf["line_no"], "scores": scores, "labels": labels})
-
-    schema = T.StructType([
-        T.StructField("split", T.StringType()), T.StructField("line_no", T.LongType()),
-        T.StructField("scores", T.ArrayType(T.ArrayType(T.DoubleType()))), T.StructField("labels", T.ArrayType(T.IntegerType())),
-    ])
-    return df.mapInPandas(run, schema)
-
-
-def root_accuracy(outputs: DataFrame, by=("split",)) -> DataFrame:
-    """Top-1 judged at each tree's first (root) node: (by..., n, top1)."""
-    root = outputs.select(*by, F.element_at("scores", 1).alias("s"), F.element_at("labels", 1).alias("label"))
-    return root.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((A.first_argmax("s") == F.col("label")).cast("double")).alias("top1"),
-    )
-
-
-def train_tree_model(spark: SparkSession, folder: str, epochs: int = 15, lr: float = 0.01, hidden: int = 32,
-                     work_dir: str | None = None):
-    work = work_dir or new_work_dir(spark, "tree-model")
-    data = TR.cached_evenly(tree_samples(spark, folder))
-    net = TreeNet(hidden)
-    w = net.init(0)
-    solver = TR.Adam(lr=lr)
-    train = data.filter(F.col("split") == "train")
-    history = []
-    for e in range(epochs):
-        loss, g, n = _tree_sums(train, net, w)
-        w = solver.update(w, g / max(n, 1), e)
-        history.append((e + 1, loss / max(n, 1)))
-        spark.createDataFrame([(e + 1, w.tolist())], "epoch int, weights array<double>").coalesce(1) \
-            .write.mode("overwrite").parquet(f"{work}/checkpoint")
-    spark.createDataFrame(history, "epoch int, loss double").coalesce(1).write.mode("overwrite").parquet(f"{work}/history")
-    return net, w, data
-
-
-def tree_sentiment(spark: SparkSession, folder: str, epochs: int = 15) -> DataFrame:
-    """Train on the train split and report root sentiment accuracy on dev and test
-    (split, n, top1)."""
-    net, w, data = train_tree_model(spark, folder, epochs)
-    try:
-        held = data.filter(F.col("split") != "train")
-        rows = root_accuracy(tree_outputs(held, net, w)).collect()
-    finally:
-        data.unpersist()
-    return spark.createDataFrame(rows, "split string, n bigint, top1 double")
+    trees = samples.filter(known).select("split", F.xxhash64("split", "line_no").alias("tree"), "parents", node_labels.alias("node_labels"), "words")
+    return with_word_vectors(trees, "tree", embedding_table(spark, folder).filter(F.col("word").isNotNull())).drop("words")
+
+
+def _forest(batch: pa.RecordBatch) -> tuple[Forest, np.ndarray]:
+    vectors = batch.column("leaves").flatten().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    sizes = np.asarray(batch.column("parents").value_lengths(), dtype=np.int64)
+    return Forest.of(batch.column("parents").flatten().to_numpy().astype(np.int64), sizes), vectors.reshape(-1, VECTOR_WIDTH)
+
+
+def fit_tree_model(train: DataFrame, path: str, epochs: int = 12, batch_size: int = 32, rate: float = 0.01, hidden: int = 32,
+                   decay: float = 1e-4, seed: int = 0) -> None:
+    """Trains on ``train`` (tree, parents, node_labels, leaves) and writes the weights, and the loss of
+    every epoch, to ``path``."""
+    spark, net = train.sparkSession, TreeLSTM(VECTOR_WIDTH, hidden, N_CLASSES)
+    w, solver, step, history = net.start(seed), TR.Adam(lr=rate), 0, []
+
+    def loss_grad(w: np.ndarray, batch: pa.RecordBatch) -> tuple[float, np.ndarray, int]:
+        labels = batch.column("node_labels").flatten().to_numpy().astype(np.int64)
+        return *net.loss_grad(w, *_forest(batch), labels), len(labels)
+
+    trees = TR.cached(train.select("tree", "parents", "node_labels", "leaves"))
+    for epoch in range(epochs):
+        total, nodes = 0.0, 0
+        for batch in steps(trees, "tree", batch_size, seed, epoch):
+            loss, g, n = AT.record_sums(batch, loss_grad, w)
+            w = solver.update(w, g / n + decay * w, step)
+            total, nodes, step = total + loss, nodes + n, step + 1
+        history.append((epoch + 1, total / max(nodes, 1)))
+    trees.unpersist()
+    spark.createDataFrame(history, "epoch int, loss double").coalesce(1).write.parquet(f"{path}/history")
+    spark.createDataFrame([(hidden, w.tolist())], "hidden int, weights array<double>").write.parquet(f"{path}/model")
+
+
+def load_tree_model(spark: SparkSession, path: str) -> tuple[TreeLSTM, np.ndarray]:
+    row = spark.read.parquet(f"{path}/model").first()
+    return TreeLSTM(VECTOR_WIDTH, row["hidden"], N_CLASSES), np.array(row["weights"])
+
+
+def root_accuracy(trees: DataFrame, path: str) -> DataFrame:
+    """(split, n, top1): how often the model at ``path`` is right about the roots of ``trees``."""
+    net, w = load_tree_model(trees.sparkSession, path)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in AT.in_chunks(batches):
+            forest, vectors = _forest(b)
+            root = np.flatnonzero(b.column("parents").flatten().to_numpy() == 0)
+            right = net.forward(w, forest, vectors)[0][root].argmax(axis=1) + 1 == b.column("node_labels").flatten().to_numpy()[root]
+            yield pa.RecordBatch.from_arrays([b.column("split"), pa.array(right.astype(float))], ["split", "right"])
+
+    judged = trees.select("split", "parents", "node_labels", "leaves").mapInArrow(judge, "split string, right double")
+    return judged.groupBy("split").agg(F.count(F.lit(1)).alias("n"), F.avg("right").alias("top1"))
+
+
+def tree_sentiment(spark: SparkSession, folder: str, epochs: int = 12, work_dir: str | None = None) -> DataFrame:
+    """Train on the treebank's train split and report how often the sentiment of whole sentences is right
+    in the others (split, n, top1)."""
+    path = work_dir or new_work_dir(spark, "tree-model")
+    trees = treebank_trees(spark, folder)
+    fit_tree_model(trees.filter("split = 'train'"), path, epochs)
+    return root_accuracy(trees.filter("split <> 'train'"), path)
+
+
+def _phrases(forest: Forest, words: list[str]) -> list[str]:
+    """The words under every node, in sentence order."""
+    under: list[list[int]] = [[] for _ in forest.left]
+    for k, node in enumerate(forest.words.tolist()):
+        under[node] = [k]
+    for own in forest.levels:
+        for node in own.tolist():
+            under[node] = sorted(x for child in (forest.left[node], forest.right[node]) if child >= 0 for x in under[child])
+    return [" ".join(words[k] for k in own) for own in under]
+
+
+def phrase_sentiment(spark: SparkSession, folder: str, epochs: int = 12, work_dir: str | None = None) -> DataFrame:
+    """(tree_id, node, phrase, predicted): the sentiment, from -2 to 2, of every phrase in the sentences that
+    are not for training. ``node`` is its 1-based place among the tree's parent pointers."""
+    path = work_dir or new_work_dir(spark, "phrase-model")
+    rows = read_table(spark, folder, "sentence_trees").select("tree_id", F.col("tree_id").alias("tree"), "split", "parents", "labels", "words")
+    trees = with_word_vectors(rows, "tree", valid_vectors(spark, folder))
+    whole = (F.size("labels") == F.size("parents")) & F.forall("labels", lambda x: x.between(-2, 2))
+    labelled = trees.filter((F.col("split") == "train") & whole).withColumn("node_labels", F.transform("labels", lambda x: x + 3))
+    fit_tree_model(labelled, path, epochs)
+    net, w = load_tree_model(spark, path)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in AT.in_chunks(batches):
+            forest, vectors = _forest(b)
+            sizes = np.diff(forest.first)
+            predicted = net.forward(w, forest, vectors)[0].argmax(axis=1) - 2
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.repeat(b.column("tree_id").to_numpy(), sizes)), pa.array((np.arange(sizes.sum()) - np.repeat(forest.first[:-1], sizes) + 1).astype(np.int32)),
+                pa.array(_phrases(forest, b.column("words").flatten().to_pylist()), pa.string()), pa.array(predicted.astype(np.int32)),
+            ], ["tree_id", "node", "phrase", "predicted"])
+
+    held = trees.filter("split <> 'train'").select("tree_id", "parents", "words", "leaves")
+    return held.mapInArrow(score, "tree_id bigint, node int, phrase string, predicted int")
 
 
 EVAL_TREE_ROOT_SQL = """
