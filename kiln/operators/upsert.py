@@ -1,35 +1,30 @@
 """Keeping a latest-value table current from arriving rows, idempotently.
 
-The state lives in Parquet folders under one root. Every application of a batch is an attempt
-with a name of its own:
-
-    versions/<attempt>/    distinct valid rows that no earlier finished attempt holds
-    quarantine/<attempt>/  invalid rows with a reason, likewise
-    latest/<n>-<attempt>/  snapshot n of the keyed table; readers take the highest n
-
-Only attempts named by a finished snapshot count. What a crashed attempt left behind is never
-read, so its batch can be applied again at any time, before or after others. The fold (latest by
-an ordering struct, versions by addition) is associative, so any split of the input in any
-order gives the same table, and applying a batch again changes nothing.
+The table lies in hash buckets (``operators.buckets``), so a batch reads and rewrites only the buckets of its
+own keys. With every key go the hashes of its versions, and invalid rows are kept once each, with
+a reason, in a table of their own. A batch that crashed can therefore be applied again at any time,
+before or after others: any split of the input in any order gives the same table.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.operators.buckets import BucketedTable
+
 
 @dataclass
 class LatestTable:
     """A keyed table holding, per key, the row that is greatest by ``rank`` columns, and how
-    many distinct versions of the key were applied.
+    many distinct versions of the key were applied, for which 8 bytes each are kept.
 
     ``validate`` maps a batch to (valid, quarantine); ``rank`` lists the columns whose
-    struct order picks the winner (for example rated_at, then rating).
+    struct order picks the winner (for example rated_at, then rating). More ``buckets`` make the
+    share smaller that a small batch rewrites.
     """
 
     spark: SparkSession
@@ -39,69 +34,33 @@ class LatestTable:
     rank: Sequence[str]
     validate: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
     count_versions: bool = True
+    buckets: int = 32
 
-    def _path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
-    def _snapshots(self) -> list[tuple[int, str]]:
-        """(n, attempt) of the finished snapshots, in order."""
-        jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(self._path("latest"))
-        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(folder):
-            return []
-        done = [s.getPath() for s in fs.listStatus(folder) if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-        names = [path.getName().partition("-") for path in done]
-        return sorted((int(n), attempt) for n, _, attempt in names)
-
-    def _applied(self, kind: str, snapshots: list[tuple[int, str]]) -> DataFrame:
-        """The rows of one kind that finished attempts wrote."""
-        return self.spark.read.parquet(*[self._path(f"{kind}/{attempt}") for _, attempt in snapshots])
-
-    @property
-    def _version_cols(self) -> list[str]:
-        return list(self.keys) + [c for c in self.values if c not in self.keys]
-
-    def _latest(self, snapshots: list[tuple[int, str]]) -> DataFrame:
-        n, attempt = snapshots[-1]
-        return self.spark.read.parquet(self._path(f"latest/{n}-{attempt}"))
+    def _table(self, name: str, keys: Sequence[str]) -> BucketedTable:
+        return BucketedTable(self.spark, f"{self.root.rstrip('/')}/{name}", keys, self.buckets)
 
     def read(self) -> DataFrame:
-        snapshots = self._snapshots()
-        if not snapshots:
-            raise FileNotFoundError(f"no snapshot under {self._path('latest')}")
-        table = self._latest(snapshots)
-        return table if self.count_versions else table.drop("n_versions")
+        rows = self._table("latest", self.keys).read()
+        return rows.select(*self.keys, *self.values, *([F.size("versions").cast("long").alias("n_versions")] if self.count_versions else []))
 
     def quarantine(self) -> DataFrame:
-        return self._applied("quarantine", self._snapshots())
+        return self._table("quarantine", []).read()
 
     def _fold(self, rows: DataFrame) -> DataFrame:
-        best = F.max(F.struct(*[F.col(c) for c in self.rank], *[F.col(c) for c in self.values if c not in self.rank]))
-        agg = rows.groupBy(*self.keys).agg(best.alias("_best"), F.count(F.lit(1)).alias("n_versions"))
-        return agg.select(*self.keys, *[F.col(f"_best.{c}").alias(c) for c in self.values], "n_versions")
+        best = F.max(F.struct(*self.rank, *[c for c in self.values if c not in self.rank]))
+        versions = [F.array_distinct(F.flatten(F.collect_set("versions"))).alias("versions")] if self.count_versions else []
+        folded = rows.groupBy(*self.keys).agg(best.alias("_best"), *versions)
+        return folded.select(*self.keys, *[F.col(f"_best.{c}").alias(c) for c in self.values], *(["versions"] if versions else []))
 
     def apply(self, batch: DataFrame) -> None:
         """Fold one batch of raw rows into the table; rows applied before change nothing."""
         valid, bad = self.validate(batch)
-        snapshots, attempt = self._snapshots(), uuid.uuid4().hex
-        fresh = valid.select(*self._version_cols).distinct()
-        if self.count_versions:
-            if snapshots:
-                fresh = fresh.join(self._applied("versions", snapshots), self._version_cols, "left_anti")
-            fresh.write.parquet(self._path(f"versions/{attempt}"))
-            fresh = self.spark.read.parquet(self._path(f"versions/{attempt}"))
         if bad is not None:
-            bad = bad.subtract(self._applied("quarantine", snapshots).select(bad.columns)) if snapshots else bad.distinct()
-            bad.write.parquet(self._path(f"quarantine/{attempt}"))
-        merged = self._fold(fresh)
-        if snapshots:
-            both = self._latest(snapshots).unionByName(merged)
-            best = F.max(F.struct(*[F.col(c) for c in self.rank], *[F.col(c) for c in self.values if c not in self.rank]))
-            merged = both.groupBy(*self.keys).agg(best.alias("_best"), F.sum("n_versions").alias("n_versions"))
-            merged = merged.select(*self.keys, *[F.col(f"_best.{c}").alias(c) for c in self.values], "n_versions")
-        following = snapshots[-1][0] + 1 if snapshots else 0
-        merged.select(*self.keys, *self.values, F.col("n_versions").cast("long")).write.parquet(self._path(f"latest/{following}-{attempt}"))
+            self._table("quarantine", bad.columns).merge(bad.distinct(), DataFrame.distinct)
+        rows = valid.select(*self.keys, *self.values)
+        if self.count_versions:
+            rows = rows.withColumn("versions", F.array(F.xxhash64(*rows.columns)))
+        self._table("latest", self.keys).merge(rows, self._fold)
 
 
 def rating_validation(batch: DataFrame) -> tuple[DataFrame, DataFrame]:

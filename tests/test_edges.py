@@ -66,3 +66,20 @@ def test_a_crashed_batch_can_follow_a_later_one(spark, tmp_path, monkeypatch):
         table.apply(first)
     assert sorted((r.user_id, r.rating, r.n_versions) for r in table.read().collect()) == [(1, 5, 1), (2, 4, 1)]
     assert sorted((r.user_id, r.reason) for r in table.quarantine().collect()) == [(1, "rating"), (3, "rating")]
+
+
+def test_a_small_batch_rewrites_a_small_share(spark, tmp_path):
+    table = latest_ratings(spark, str(tmp_path))
+    table.apply(_ratings(spark, *[(k, k % 7, 3, "2026-01-02") for k in range(2000)]))
+    files = lambda: {p for p in (tmp_path / "latest" / "rows").rglob("*.parquet")}
+    before = files()
+    table.apply(_ratings(spark, (5, 5, 4, "2026-01-03"), (9000, 1, 1, "2026-01-01")))
+    assert len({p.parent.name for p in before}) == 32 and len({p.parent.name for p in files() - before}) <= 2
+    rows = {(r.user_id, r.item_id): (r.rating, r.n_versions) for r in table.read().collect()}
+    assert len(rows) == 2001 and rows[5, 5] == (4, 2) and rows[9000, 1] == (1, 1) and rows[6, 6] == (3, 1)
+
+
+def test_a_table_without_valid_rows_is_empty(spark, tmp_path):
+    table = latest_ratings(spark, str(tmp_path))
+    table.apply(_ratings(spark, (1, 1, 9, "2026-01-02")))
+    assert table.read().collect() == [] and table.quarantine().count() == 1
