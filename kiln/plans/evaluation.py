@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kiln.functions import arrays as A
 from kiln.operators import metrics as M
 from kiln.operators.joins import broadcast_if_small
+from kiln.operators.user_metrics import roc_areas
 from kiln.sources.tables import read_table
 
 _USABLE = """
@@ -207,3 +208,9 @@ def best_k_classes(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
         F.col("b.s").alias("score"),
     )
 
+
+def target_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """(model, class, n_pos, n_neg, auc): how well each class's scores tell the rows whose targets name it
+    from the others, as the area under the ROC curve, within 0.1% of its exact value. Rows with a NaN score are left out."""
+    rows = read_table(spark, folder, "predictions").select("model", "scores", "targets").filter(~A.has_nan("scores"))
+    return spark.createDataFrame(roc_areas(rows, ["model"], 10), "model string, class int, n_pos bigint, n_neg bigint, auc double")
