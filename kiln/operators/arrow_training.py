@@ -43,8 +43,9 @@ def in_chunks(batches: Iterable[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> It
             yield b.slice(at, rows)
 
 
-def record_sums(df: DataFrame, fn: Callable, w: np.ndarray) -> tuple[float, np.ndarray, int]:
-    """Sum ``fn(w, record batch) -> (loss_sum, grad_sum, n)`` over every row of ``df``."""
+def record_sums(df: DataFrame, fn: Callable, w: np.ndarray, size: int | None = None) -> tuple[float, np.ndarray, int]:
+    """Sum ``fn(w, record batch) -> (loss_sum, grad_sum, n)`` over every row of ``df``. ``size`` is
+    the length of grad_sum if it is not that of ``w``."""
     sc = df.sparkSession.sparkContext
     bw = sc.broadcast(np.asarray(w, dtype=np.float64))
 
@@ -58,7 +59,7 @@ def record_sums(df: DataFrame, fn: Callable, w: np.ndarray) -> tuple[float, np.n
             yield pa.RecordBatch.from_pydict({"k": np.arange(len(acc), dtype=np.int32), "v": acc})
 
     parts = df.mapInArrow(run, "k int, v double")
-    if len(w) * sc.defaultParallelism > DRIVER_VALUES:
+    if (size or len(w)) * sc.defaultParallelism > DRIVER_VALUES:
         parts = parts.groupBy("k").agg(F.sum("v").alias("v"))
     sums = parts.toArrow()
     bw.unpersist()
@@ -66,10 +67,10 @@ def record_sums(df: DataFrame, fn: Callable, w: np.ndarray) -> tuple[float, np.n
     return float(out[0]), out[2:], int(round(out[1]))
 
 
-def batch_sums(df: DataFrame, cols: Sequence[str], fn: Callable, w: np.ndarray) -> tuple[float, np.ndarray, int]:
+def batch_sums(df: DataFrame, cols: Sequence[str], fn: Callable, w: np.ndarray, size: int | None = None) -> tuple[float, np.ndarray, int]:
     """The same for ``fn(w, *column arrays)``."""
     cols = list(cols)
-    return record_sums(df.select(*cols), lambda w, b: fn(w, *[_column(b, c) for c in cols]), w)
+    return record_sums(df.select(*cols), lambda w, b: fn(w, *[_column(b, c) for c in cols]), w, size)
 
 
 def train(df: DataFrame, cols: Sequence[str], fn: Callable, w0: np.ndarray, solver, steps: int,

@@ -11,14 +11,15 @@ from typing import Callable
 
 import numpy as np
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.operators import images as IM
 from kiln.operators.joins import broadcast_if_small
+from kiln.operators.table_model import TableModel
 from kiln.session import new_work_dir
 
 
@@ -60,44 +61,6 @@ class PlaneMaker(_Stage):
         return IM.to_planes(df, _others(df, "shape"))
 
 
-class _TableWriter(MLWriter):
-    def __init__(self, model: TableModel) -> None:
-        super().__init__()
-        self.model = model
-
-    def saveImpl(self, path: str) -> None:
-        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession)
-        self.model.table.write.parquet(f"{path}/table")
-
-
-class _TableReader(MLReader):
-    def __init__(self, kind: type[TableModel]) -> None:
-        super().__init__()
-        self.kind = kind
-
-    def load(self, path: str) -> TableModel:
-        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
-        model = self.kind(self.sparkSession.read.parquet(f"{path}/table"))
-        model._resetUid(metadata["uid"])
-        DefaultParamsReader.getAndSetParams(model, metadata)
-        return model
-
-
-class TableModel(Model, MLWritable, MLReadable):
-    """A fitted stage whose state is a table."""
-
-    def __init__(self, table: DataFrame | None = None) -> None:
-        super().__init__()
-        self.table = table
-
-    def write(self) -> MLWriter:
-        return _TableWriter(self)
-
-    @classmethod
-    def read(cls) -> MLReader:
-        return _TableReader(cls)
-
-
 class _TableEstimator(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     """Learns ``learn(images)`` and keeps it as written, so that it is computed once."""
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.functions import arrays as A
+from kiln.operators import arrow_training as AT
 from kiln.operators import training as TR
 
 
@@ -157,16 +158,15 @@ class LinearRegressor(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol,
         n = check_features(df, self.getFeaturesCol())
         m = check_features(df, self.getLabelCol())
         rows = df.select(_as_array(df, self.getFeaturesCol()).alias("x"), _as_array(df, self.getLabelCol()).alias("y"))
-        xs = [F.lit(1.0)] + [F.col("x")[i] for i in range(n)]
-        ys = [F.col("y")[o] for o in range(m)]
-        aggs = [F.sum(xs[i] * xs[j]).alias(f"a{i}_{j}") for i in range(n + 1) for j in range(i, n + 1)]
-        aggs += [F.sum(xs[i] * ys[o]).alias(f"b{i}_{o}") for i in range(n + 1) for o in range(m)]
-        r = rows.agg(*aggs).collect()[0]
-        a = np.zeros((n + 1, n + 1))
-        for i in range(n + 1):
-            for j in range(i, n + 1):
-                a[i, j] = a[j, i] = r[f"a{i}_{j}"]
-        b = np.array([[r[f"b{i}_{o}"] for o in range(m)] for i in range(n + 1)])
+
+        def products(_: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray, int]:
+            x = np.hstack([np.ones((len(x), 1)), x])
+            return 0.0, x.T @ np.hstack([x, y]), len(x)
+
+        _, sums, rows_used = AT.batch_sums(rows, ["x", "y"], products, np.zeros(0), size=(n + 1) * (n + 1 + m))
+        if not rows_used:
+            raise ValueError("no training rows")
+        a, b = np.split(sums.reshape(n + 1, n + 1 + m), [n + 1], axis=1)
         coef, *_ = np.linalg.lstsq(a, b, rcond=None)
         return LinearRegressorModel(featuresCol=self.getFeaturesCol(), predictionCol=self.getPredictionCol(),
                                     numFeatures=n, numOutputs=m, coefficients=[float(v) for v in coef.T.reshape(-1)])

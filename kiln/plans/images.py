@@ -9,16 +9,13 @@ them into record shards.
 
 from __future__ import annotations
 
-from typing import Callable, Iterator
-
-import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kiln.operators import image_stages as IS
 from kiln.operators import images as IM
+from kiln.operators.table_functions import register as register_table_functions
 from kiln.session import new_work_dir
 from kiln.sources.tables import read_distinct, read_table
 
@@ -172,37 +169,9 @@ def image_shards_build(spark: SparkSession, folder: str, block_size: int = 12800
     return back.select("image_id", "split", "file_name", "label", "height", "width", "pixels")
 
 
-def _drop_truncated_and_flip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Example stage: keep valid images and emit each one twice, as stored and mirrored."""
-    import numpy as np
-
-    for b in batches:
-        d = b.to_pydict()
-        out = {k: [] for k in d}
-        out["variant"] = []
-        for i in range(b.num_rows):
-            h, w, c, px = d["height"][i], d["width"][i], d["channels"][i], d["pixels"][i]
-            if len(px) != h * w * c:
-                continue
-            arr = np.frombuffer(px, dtype=np.uint8).reshape(h, w, c)
-            for name, img in (("stored", arr), ("mirrored", arr[:, ::-1, :])):
-                for k in d:
-                    out[k].append(d[k][i])
-                out["pixels"][-1] = img.tobytes()
-                out["variant"].append(name)
-        yield pa.RecordBatch.from_pydict(out, schema=b.schema.append(pa.field("variant", pa.string())))
-
-
-def partition_stage(df: DataFrame, stage: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                    schema) -> DataFrame:
-    """Run a user's stage over every partition as Arrow batches; the stage may emit any
-    number of rows per input row."""
-    return df.mapInArrow(stage, schema)
-
-
 def udtf_partition_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply an example user stage to each partition of the image table: truncated images
-    are dropped and every other image is emitted as stored and mirrored."""
+    """The stored images as they are and mirrored, by a table function in SQL; truncated images
+    are dropped."""
+    register_table_functions(spark)
     images = read_table(spark, folder, "image_files").select("image_id", "height", "width", "channels", "pixels")
-    schema = T.StructType(list(images.schema.fields) + [T.StructField("variant", T.StringType())])
-    return partition_stage(images, _drop_truncated_and_flip, schema)
+    return spark.sql("SELECT * FROM with_mirrored(TABLE({images}))", images=images)

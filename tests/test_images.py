@@ -1,6 +1,8 @@
 import numpy as np
+import pytest
 
 from kiln.operators import images as IM
+from kiln.operators.table_functions import register
 from kiln.plans import images as IP
 from tests import brute_images as R
 
@@ -149,3 +151,17 @@ def test_partition_stage(spark, sf001):
     rows = IP.udtf_partition_stage(spark, sf001).collect()
     raw_valid = sum(1 for r in __import__("pyarrow.parquet", fromlist=["x"]).read_table(f"{sf001}/image_files.parquet").to_pylist() if R.valid(r))
     assert len(rows) == 2 * raw_valid
+    for r in rows[:40]:
+        x = np.frombuffer(by_id[r["image_id"]]["pixels"], np.uint8).reshape(r["height"], r["width"], r["channels"])
+        assert bytes(r["pixels"]) == (x if r["variant"] == "stored" else x[:, ::-1]).tobytes()
+
+
+def test_table_functions_follow_their_input(spark):
+    register(spark)
+    spark.createDataFrame([(g, k, b"ab") for g in "xyz" for k in range(5)], "g string, k int, pixels binary").createOrReplaceTempView("some_rows")
+    rows = spark.sql("SELECT * FROM numbered(TABLE(some_rows) PARTITION BY g ORDER BY k DESC)")
+    assert rows.columns == ["g", "k", "pixels", "number"] and sorted((r.g, r.k, r.number) for r in rows.collect()) == [(g, k, 5 - k) for g in "xyz" for k in range(5)]
+    images = spark.sql("SELECT * FROM with_mirrored(TABLE(SELECT pixels, 1 AS height, 2 AS width, 1 AS channels, k FROM some_rows WHERE g = 'x' AND k < 2))")
+    assert sorted((r.k, r.variant, bytes(r.pixels)) for r in images.collect()) == [(k, v, p) for k in range(2) for v, p in (("mirrored", b"ba"), ("stored", b"ab"))]
+    with pytest.raises(Exception, match="no column channels"):
+        spark.sql("SELECT * FROM with_mirrored(TABLE(some_rows))").collect()

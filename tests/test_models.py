@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from kiln.operators import arrow_training as AT
-from kiln.operators.ml import LinearSoftmaxClassifier
+from kiln.operators.ml import LinearRegressor, LinearSoftmaxClassifier
 from kiln.plans import models as MP
 from tests.brute_math import labelled_samples
 
@@ -70,3 +70,13 @@ def test_user_objective_and_validation_run(spark, sf001):
     assert [r["step"] for r in v] == [5, 10, 12] and v[-1]["stopped"]
     p = MP.predict_outputs(spark, sf001, max_iter=5).collect()
     assert all(len(r["output"]) == 10 for r in p)
+
+
+def test_wide_regression_equals_least_squares(spark):
+    draw = np.random.default_rng(0)
+    x = draw.normal(size=(900, 400))
+    y = x @ draw.normal(size=(400, 2)) + 3 + draw.normal(size=(900, 2))
+    df = spark.createDataFrame(list(zip(x.tolist(), y.tolist())), "features array<double>, label array<double>").repartition(5)
+    model = LinearRegressor().fit(df)
+    expected = np.linalg.lstsq(np.hstack([np.ones((900, 1)), x]), y, rcond=None)[0]
+    np.testing.assert_allclose(np.reshape(model.getOrDefault(model.coefficients), (2, 401)), expected.T, atol=1e-8)
