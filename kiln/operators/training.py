@@ -340,7 +340,8 @@ def lbfgs(
     """Limited-memory BFGS with a secant line search; ``evaluate`` is one full-table pass.
 
     The line search fits the directional derivative at 0 and at the trial step and moves to
-    the zero of that line (exact for quadratic losses), keeping whichever point is lowest.
+    the zero of that line (exact for quadratic losses), keeping whichever point is lowest. If
+    neither is lower than the start, the step gets shorter until it is.
     """
     w = np.array(w0, dtype=float)
     f, g = evaluate(w)
@@ -379,6 +380,9 @@ def lbfgs(
                 f2, g2 = evaluate(w + t_star * d)
                 if f2 <= best[0]:
                     best = (f2, g2, t_star)
+        while best[0] > f and abs(gd * best[2]) > 1e-12 * max(1.0, abs(f)):  # too far: the loss isn't quadratic here
+            t = best[2] / 4
+            best = (*evaluate(w + t * d), t)
         f_new, g_new, t_used = best
         if f_new > f:
             break

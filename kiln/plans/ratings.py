@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.random import uniform
 from kiln.operators.ordering import row_index
+from kiln.operators.embeddings import RatingModel
 from kiln.operators.upsert import latest_ratings, rating_validation
 from kiln.session import new_work_dir
 from kiln.sources.tables import read_table
@@ -226,3 +227,33 @@ def top_items(spark: SparkSession, folder: str, k: int = 10, items_at_once: int
         return spark.createDataFrame([], "user_id long, rank int, item_id long, score double")
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id"))
     return found.select("user_id", rank.alias("rank"), "item_id", "score").filter(F.col("rank") <= k)
+
+
+def refreshed_model(spark: SparkSession, folder: str, since: str = "2026-06-01", model_dir: str | None = None) -> DataFrame:
+    """Train embeddings on the ratings before ``since``, bring them up to date with the others alone, and
+    report how both judge a fifth of those (n_test, n_new_users, n_new_items, rmse_before, rmse_after, baseline_rmse).
+
+    The model's tables are kept under ``model_dir``. The refresh reads them from there and writes only
+    the users and items that have new ratings. The baseline is the mean of all ratings trained on."""
+    root = model_dir or new_work_dir(spark, "rating-model")
+    pairs = latest_pairs(_ratings(spark, folder)).select("user_id", "item_id", F.col("rating").cast("double").alias("rating"), "rated_at").cache()
+    new = F.col("rated_at") >= F.to_timestamp(F.lit(since))
+    held_out = F.pmod(F.col("user_id") + F.col("item_id"), F.lit(5)) == 0
+    old, added, test = pairs.filter(~new), pairs.filter(new & ~held_out), pairs.filter(new & held_out)
+    (n_old, old_mean), (n_added, added_mean) = (side.agg(F.count("*"), F.avg("rating")).first() for side in (old, added))
+    mean = old_mean if n_old else 3.0
+    overall = (n_old * mean + n_added * (added_mean or 0)) / (n_old + n_added) if n_old + n_added else None
+
+    RatingModel(spark, root).train(old, mean)
+    model = RatingModel(spark, root)
+    known = {name: model.table(name).read().select("id") for name in ("users", "items")}
+    n_new = [added.select(F.col(key).alias("id")).distinct().join(known[name], "id", "left_anti").count() for name, key in (("users", "user_id"), ("items", "item_id"))]
+    gap = lambda c: F.sqrt(F.avg(F.pow(c - F.col("rating"), 2)))
+    before = model.predict(test, mean).agg(F.count("*"), gap(F.col("predicted")), gap(F.lit(overall).cast("double"))).first()
+    model.train(added, mean, rounds=2)
+    after = model.predict(test, mean).agg(gap(F.col("predicted"))).first()[0]
+    pairs.unpersist()
+    return spark.createDataFrame(
+        [(before[0], *n_new, before[1], after, before[2])],
+        "n_test bigint, n_new_users bigint, n_new_items bigint, rmse_before double, rmse_after double, baseline_rmse double",
+    )

@@ -29,10 +29,10 @@ class NearestMean:
 
     def loss_grad(self, w, x, y):
         z = self.forward(w, x)
-        p = np.exp(z - z.max(axis=1, keepdims=True))
-        p /= p.sum(axis=1, keepdims=True)
+        z -= z.max(axis=1, keepdims=True)
+        log_p = z - np.log(np.exp(z).sum(axis=1, keepdims=True))
         rows = np.arange(len(y))
-        loss, d = -np.log(p[rows, y - 1]).sum(), p.copy()
+        loss, d = -log_p[rows, y - 1].sum(), np.exp(log_p)
         d[rows, y - 1] -= 1
         return loss, (2 * d[:, :, None] * (x[:, None, :] - w.reshape(1, 3, 2))).sum(axis=0).ravel(), len(y)
 
