@@ -8,6 +8,7 @@ of its characters are updated by the one that enters and the one that leaves.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -50,24 +51,52 @@ ALLOWED = (
 )
 
 
+#: Texts are cut into blocks of so many characters, so that a piece is found without counting from the start.
+BLOCK = 4096
+_STEPS = [1 << k for k in range(27)]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it. Every round reaches twice as far, so the time grows
+    little faster than the number of values."""
+    steps = F.filter(F.array(*map(F.lit, _STEPS)), lambda step: step < F.size(values))
+    return F.aggregate(steps, values, lambda s, step: F.transform(s, lambda x, i: F.when(i < step, x).otherwise(combine(x, F.get(s, i - step)))))
+
+
 def _found(text: Column, pattern: str, kind: str) -> Column:
     """(kind, start, end, value) of all matches, as characters: what lies between the matches
     has known lengths, and so have they."""
     rests, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    sizes = F.arrays_zip(F.transform(rests, F.length).alias("rest"), matches.alias("value"))
-    empty = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
-    walk = F.aggregate(
-        sizes, F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-        lambda s, x: F.when(x["value"].isNull(), s).otherwise(F.struct(
-            (s["at"] + x["rest"] + F.length(x["value"])).alias("at"),
-            F.concat(s["spans"], F.array(F.struct(
-                F.lit(kind).alias("kind"), (s["at"] + x["rest"]).alias("start"),
-                (s["at"] + x["rest"] + F.length(x["value"])).alias("end"), x["value"].alias("value"),
-            ))).alias("spans"),
-        )),
-        lambda s: s["spans"],
+    sizes = F.zip_with(F.slice(rests, 1, F.size(matches)), matches, lambda rest, value: F.length(rest) + F.length(value))
+    ends = F.flatten(F.transform(F.array(sizes), lambda known: _running(known, lambda x, y: x + y)))
+    spans = F.transform(F.arrays_zip(matches.alias("value"), ends.alias("end")), lambda x: F.struct(
+        F.lit(kind).alias("kind"), (x["end"] - F.length(x["value"])).alias("start"), x["end"].alias("end"), x["value"].alias("value"),
+    ))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>"))
+
+
+def _replaced(text: Column, spans: Column, put: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``put(span, covered)`` in place of what each of the sorted ``spans`` adds to
+    those before it, which cover the text up to ``covered``."""
+    known = F.struct(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)).alias("blocks"), F.length(text).alias("size"),
+        spans.alias("spans"), F.transform(spans, lambda x: x["end"]).alias("ends"),
     )
-    return F.when(text.rlike(pattern), walk).otherwise(empty)
+
+    def rebuilt(s: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            first = F.floor(start / BLOCK).cast("int")
+            blocks = F.slice(s["blocks"], first + 1, F.greatest(F.ceil(end / BLOCK).cast("int") - first, F.lit(0)))
+            return F.substring(F.array_join(blocks, ""), start - first * BLOCK + 1, F.greatest(end - start, F.lit(0)))
+
+        covered = F.concat(F.array(F.lit(0)), s["covered"])
+        parts = F.transform(F.arrays_zip(s["spans"].alias("span"), covered.alias("covered")), lambda x: F.when(
+            x["span"].isNull(), piece(x["covered"], s["size"])  # after the last span
+        ).otherwise(F.concat(piece(x["covered"], x["span"]["start"]), put(x["span"], x["covered"]))))
+        return F.array_join(parts, "")
+
+    bound = F.transform(F.array(known), lambda s: s.withField("covered", _running(s["ends"], F.greatest)))
+    return F.when(F.size(spans) > 0, F.array_join(F.transform(bound, rebuilt), "")).otherwise(text)
 
 
 def _weight(count: Column) -> Column:
@@ -113,18 +142,7 @@ def random_part(value: Column, alphabet: str, bits: float) -> Column:
 
 def _blanked(text: Column, secrets: Column) -> Column:
     """``text`` with spaces in place of the sorted ``secrets``, so that all positions stay."""
-    walk = F.aggregate(
-        secrets, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
-        lambda s, x: F.struct(
-            F.concat(
-                s["out"], F.substring(text, s["at"] + 1, F.greatest(F.lit(0), x["start"] - s["at"])),
-                F.repeat(F.lit(" "), F.greatest(F.lit(0), x["end"] - F.greatest(s["at"], x["start"]))),
-            ).alias("out"),
-            F.greatest(s["at"], x["end"]).alias("at"),
-        ),
-        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(secrets) > 0, walk).otherwise(text)
+    return _replaced(text, secrets, lambda x, covered: F.repeat(F.lit(" "), F.greatest(F.lit(0), x["end"] - F.greatest(covered, x["start"]))))
 
 
 def _random_strings(text: Column, allowed: tuple[str, ...]) -> Column:
@@ -173,15 +191,7 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
 
 def redact(text: Column, secrets: Column, by: str = "[SECRET]") -> Column:
     """``text`` with each secret, or run of overlapping ones, replaced."""
-    kept = F.aggregate(
-        secrets, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
-        lambda s, x: F.struct(
-            F.when(x["start"] >= s["at"], F.concat(s["out"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(by))).otherwise(s["out"]).alias("out"),
-            F.greatest(s["at"], x["end"]).alias("at"),
-        ),
-        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(secrets) > 0, kept).otherwise(text)
+    return _replaced(text, secrets, lambda x, covered: F.when(x["start"] >= covered, F.lit(by)).otherwise(F.lit("")))
 
 
 def _spelled(spans: Column) -> Column:

@@ -109,3 +109,16 @@ def test_all_documents(spark, sf001):
     assert len(rows) == len(docs) and any(r.n_assign for r in rows)
     for r in rows:
         assert [s for s in r.spans.split(",") if s and not s.startswith("random")] == [f"{k}:{a}:{b}" for k, a, b in patterns(docs[r.doc_id])]
+
+
+def test_a_text_full_of_secrets(spark):
+    """Made-up digests: a quadratic search would take hours for a checksum file like this."""
+    lines = [f"{k:064x}  fîle{k}" for k in range(60_000)]
+    at, expected = 0, []
+    for line in lines:
+        expected.append(("hex", at, at + 64))
+        at += len(line) + 1
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    row = find_secrets(docs).select("secrets", redact(F.col("text"), F.col("secrets")).alias("clean")).first()
+    assert [tuple(x) for x in row.secrets] == expected
+    assert row.clean == "\n".join(f"[SECRET]  fîle{k}" for k in range(60_000))
