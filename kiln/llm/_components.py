@@ -8,22 +8,33 @@ from pyspark.sql import functions as F
 from kiln.llm._store import stored
 
 
-def _smallest(links: DataFrame) -> DataFrame:
-    return links.groupBy("a").agg(F.min("b").alias("least"))
+#: Nodes with more than this share of all links are joined apart; there are fewer than 1 / HEAVY.
+HEAVY = 0.001
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _with_smallest(links: DataFrame, n: int) -> DataFrame:
+    """``links``, n rows at most, plus ``least``, the smallest b that a is linked to.
+
+    The few nodes that hold many links each get it by broadcast, so that their links stay where
+    they are instead of meeting in one task."""
+    smallest = links.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("links"))
+    heavy = smallest.where(F.col("links") > n * HEAVY).select("a", F.col("least").alias("heavy"))
+    marked = links.join(F.broadcast(heavy), "a", "left")
+    light = marked.where("heavy is null").drop("heavy").join(smallest.where(F.col("links") <= n * HEAVY).select("a", "least"), "a")
+    return marked.where("heavy is not null").withColumnRenamed("heavy", "least").unionByName(light)
+
+
+def _large_star(links: DataFrame, n: int) -> DataFrame:
     """Every node hands its smallest neighbour to its larger neighbours."""
     both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = _smallest(both).select("a", F.least("a", "least").alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return _with_smallest(both, 2 * n).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, n: int) -> DataFrame:
     """Every node hands its smallest neighbour to its smaller neighbours and takes it itself."""
-    least = _smallest(links)
-    moved = links.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.unionAll(least.select("a", F.col("least").alias("b"))).distinct()
+    known = _with_smallest(links, n)
+    moved = known.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.unionAll(known.select("a", F.col("least").alias("b"))).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -45,4 +56,5 @@ def components(links: DataFrame) -> DataFrame:
         if seen == before or seen[0] == 0:
             return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = seen
-        now = stored(_small_star(_large_star(now)), "links")
+        handed = stored(_large_star(now, seen[0]), "handed")
+        now = stored(_small_star(handed, seen[0]), "links")
