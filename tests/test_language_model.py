@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 
 from kiln.plans import language_model as LM
@@ -18,16 +20,9 @@ def test_gradient_matches_finite_differences():
 def test_beats_unigram_frequencies(spark, sf001):
     counts, index = R.dictionary(sf001)
     k = len(index)
-    freq = {}
-    for ts in R.corpus_tokens(sf001, "train.txt").values():
-        for t in ts[1:]:
-            i = index.get(t, k)
-            freq[i] = freq.get(i, 0) + 1
-    total = sum(freq.values())
+    seen = Counter(index.get(t, k) for ts in R.corpus_tokens(sf001, "train.txt").values() for t in ts)
     val = [index.get(t, k) for ts in R.corpus_tokens(sf001, "val.txt").values() for t in ts[1:]]
-    # an id never seen as a training target has frequency 0, so the baseline loss is infinite
-    with np.errstate(divide="ignore"):
-        base = -np.mean([np.log(freq.get(i, 0) / total) for i in val])
-    r = LM.language_model(spark, sf001, epochs=4).collect()[0]
+    base = -np.mean([np.log((seen[i] + 1) / (seen.total() + k + 1)) for i in val])  # ids never seen count as well
+    r = LM.language_model(spark, sf001).collect()[0]
     assert r["n_tokens"] == len(val)
     assert r["loss"] < base
