@@ -1,9 +1,9 @@
 """A classifier with a hidden layer, trained in mini-batches.
 
-Every epoch puts the rows in a new random order and cuts it into batches, of which every core
-holds a slice. A step takes two passes over its batch: the first merges the statistics that
-normalize the hidden values, the second sums the gradient. The weights don't depend on how the
-rows are spread, but for the order of additions. The driver holds only weights and sums.
+Every epoch puts the rows in a new random order and cuts it into batches. The model travels from one
+run of batches to the next, and is updated where their rows are. A step takes two passes over its
+batch: the first gives the statistics that normalize the hidden values, the second the gradient.
+The weights don't depend on how the rows are spread. The driver holds only weights and losses.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import arrow_training as AT
 from kiln.operators import training as TR
-from kiln.operators.minibatches import steps
+from kiln.operators.minibatches import train_in_order
 from kiln.plans.training import N_CLASSES, N_FEATURES, samples
 from kiln.session import new_work_dir
 
@@ -104,26 +104,26 @@ def train_minibatches(spark: SparkSession, folder: str, batch_size: int = 128, e
     net = HiddenLayerNet(N_FEATURES, hidden, N_CLASSES)
     data = TR.cached(samples(spark, folder))
     train, held = data.filter(F.col("pred_id") % 5 != 0), data.filter(F.col("pred_id") % 5 == 0)
-    w, solver, step = net.start(seed), TR.Adam(lr=rate), 0
-    mean, var, report = np.zeros(hidden), np.ones(hidden), []
+
+    def update(state: tuple, batch: pa.RecordBatch) -> tuple[tuple, float, int]:
+        w, solver, step, mean, var, epoch = state
+        x, y, places = (AT._column(batch, c) for c in ("x", "label", "place"))
+        n = len(x)
+        own_mean, squares = net.moments(w, x) / n
+        own_var = np.maximum(squares - own_mean**2, 0)
+        loss, sums = net.sums(w, x, y, net.kept(seed, epoch, places), own_mean, own_var)
+        mean, var = 0.9 * mean + 0.1 * own_mean, 0.9 * var + 0.1 * own_var * n / max(n - 1, 1)
+        return (solver.update(w, net.merge(w, sums, n, own_var), step), solver, step + 1, mean, var, epoch), loss, n
+
+    w, solver, step, mean, var, report = net.start(seed), TR.Adam(lr=rate), 0, np.zeros(hidden), np.ones(hidden), []
     for epoch in range(1, epochs + 1):
-        loss, n_rows, history = 0.0, 0, []
-        for batch in steps(train.select("pred_id", "x", "label"), "pred_id", batch_size, seed, epoch, partitions):
-            _, sums, n = AT.batch_sums(batch, ["x"], lambda w, x: (0.0, net.moments(w, x), len(x)), w)
-            own_mean, squares = sums.reshape(2, -1) / n
-            own_var = np.maximum(squares - own_mean**2, 0)
-
-            def gradient(w: np.ndarray, x: np.ndarray, y: np.ndarray, places: np.ndarray) -> tuple[float, np.ndarray, int]:
-                return *net.sums(w, x, y, net.kept(seed, epoch, places), own_mean, own_var), len(x)
-
-            part, sums, _ = AT.batch_sums(batch, ["x", "label", "place"], gradient, w)
-            mean, var = 0.9 * mean + 0.1 * own_mean, 0.9 * var + 0.1 * own_var * n / max(n - 1, 1)
-            w = solver.update(w, net.merge(w, sums, n, own_var), step)
-            step, n_rows, loss = step + 1, n_rows + n, loss + part
-            history.append(TR.StepRecord(step, part / n, rate))
+        state, log = train_in_order(train.select("pred_id", "x", "label"), "pred_id", batch_size, seed, epoch, update, (w, solver, step, mean, var, epoch), partitions)
+        history = [TR.StepRecord(step + k + 1, loss / n, rate) for k, (loss, n) in enumerate(log)]
+        w, solver, step, mean, var, _ = state
         if history:
             TR.write_history(spark, f"{work}/history", "minibatch", history)
-        report.append((epoch, len(history), n_rows, loss / n_rows if n_rows else None, _top1(held, net, w, mean, var)))
+        n_rows = sum(n for _, n in log)
+        report.append((epoch, len(log), n_rows, sum(loss for loss, _ in log) / n_rows if n_rows else None, _top1(held, net, w, mean, var)))
     data.unpersist()
     spark.createDataFrame([(w.tolist(), mean.tolist(), var.tolist())], "weights array<double>, mean array<double>, var array<double>").write.parquet(f"{work}/model")
     return spark.createDataFrame(report, "epoch int, steps long, n_train long, train_loss double, val_top1 double")

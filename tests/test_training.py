@@ -205,3 +205,13 @@ def test_minibatches_learn(spark, sf001, tmp_path):
     assert all((r.steps, r.n_train) == (-(-n // 128), n) for r in rows)
     assert rows[-1].val_top1 > max(held.count(c) for c in set(held)) / len(held)
     assert spark.read.parquet(str(tmp_path / "w" / "history")).count() == sum(r.steps for r in rows)
+
+
+def test_smaller_batches_take_no_more_jobs(spark, sf0001, tmp_path):
+    jobs = []
+    for size in (64, 4):
+        spark.sparkContext.setJobGroup(f"batches-{size}", "")
+        report = train_minibatches(spark, sf0001, batch_size=size, epochs=1, work_dir=str(tmp_path / str(size))).collect()
+        jobs.append((report[0].steps, len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"batches-{size}"))))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1][0] > jobs[0][0] and jobs[1][1] <= jobs[0][1] + 1
