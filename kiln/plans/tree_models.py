@@ -18,7 +18,7 @@ from kiln.functions import arrays as A
 from kiln.operators import arrow_training as AT
 from kiln.operators import training as TR
 from kiln.operators.joins import broadcast_if_small
-from kiln.operators.minibatches import steps
+from kiln.operators.minibatches import train_in_order
 from kiln.operators.tree_lstm import Forest, TreeLSTM
 from kiln.plans.posts import VECTOR_WIDTH, valid_vectors
 from kiln.plans.trees import aligned_sentences, embedding_table
@@ -59,20 +59,22 @@ def fit_tree_model(train: DataFrame, path: str, epochs: int = 12, batch_size: in
     """Trains on ``train`` (tree, parents, node_labels, leaves) and writes the weights, and the loss of
     every epoch, to ``path``."""
     spark, net = train.sparkSession, TreeLSTM(VECTOR_WIDTH, hidden, N_CLASSES)
-    w, solver, step, history = net.start(seed), TR.Adam(lr=rate), 0, []
 
-    def loss_grad(w: np.ndarray, batch: pa.RecordBatch) -> tuple[float, np.ndarray, int]:
-        labels = batch.column("node_labels").flatten().to_numpy().astype(np.int64)
-        return *net.loss_grad(w, *_forest(batch), labels), len(labels)
+    def update(state: tuple, batch: pa.RecordBatch) -> tuple[tuple, float, int]:
+        w, solver, step = state
+        loss, g, n = 0.0, np.zeros(len(w)), 0
+        for part in AT.in_chunks([batch]):
+            own = part.column("node_labels").flatten().to_numpy().astype(np.int64)
+            more, grad = net.loss_grad(w, *_forest(part), own)
+            loss, g, n = loss + more, g + grad, n + len(own)
+        return (solver.update(w, g / n + decay * w, step), solver, step + 1), loss, n
 
     trees = TR.cached(train.select("tree", "parents", "node_labels", "leaves"))
+    state, history = (net.start(seed), TR.Adam(lr=rate), 0), []
     for epoch in range(epochs):
-        total, nodes = 0.0, 0
-        for batch in steps(trees, "tree", batch_size, seed, epoch):
-            loss, g, n = AT.record_sums(batch, loss_grad, w)
-            w = solver.update(w, g / n + decay * w, step)
-            total, nodes, step = total + loss, nodes + n, step + 1
-        history.append((epoch + 1, total / max(nodes, 1)))
+        state, log = train_in_order(trees, "tree", batch_size, seed, epoch, update, state)
+        history.append((epoch + 1, sum(loss for loss, _ in log) / max(sum(n for _, n in log), 1)))
+    w = state[0]
     trees.unpersist()
     spark.createDataFrame(history, "epoch int, loss double").coalesce(1).write.parquet(f"{path}/history")
     spark.createDataFrame([(hidden, w.tolist())], "hidden int, weights array<double>").write.parquet(f"{path}/model")

@@ -76,3 +76,16 @@ def test_phrases_are_judged_better_than_by_their_commonest_sentiment(spark, requ
                 labels[own[node - 1]] += 1
                 right += r.predicted == own[node - 1]
     assert not got and right > max(labels.values())
+
+
+def test_smaller_batches_of_trees_take_no_more_jobs(spark, tmp_path):
+    leaf = [float(k % 3) for k in range(TM.VECTOR_WIDTH)]
+    trees = spark.createDataFrame([(k, [3, 3, 0], [1, 2, 3], [leaf, leaf]) for k in range(40)],
+                                  "tree long, parents array<int>, node_labels array<int>, leaves array<array<float>>")
+    jobs = []
+    for size in (40, 4):
+        spark.sparkContext.setJobGroup(f"trees-{size}", "")
+        TM.fit_tree_model(trees, str(tmp_path / str(size)), epochs=1, batch_size=size)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"trees-{size}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] <= jobs[0] + 1
