@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kiln.operators import arrow_training as AT
 from kiln.operators import training as TR
 from kiln.operators import vocab as V
 from kiln.plans import text as TXP
@@ -26,6 +27,10 @@ from kiln.session import new_work_dir
 from kiln.sources.tables import read_table
 
 
+#: Tokens that are scored against the whole dictionary at once.
+TOKENS_AT_ONCE = 128
+
+
 class ElmanLM:
     def __init__(self, vocab: int, hidden: int = 32):
         self.v, self.h = vocab, hidden
@@ -77,22 +82,29 @@ class ElmanLM:
         n, L = ids.shape
         dE, dU, db, dW, dc = np.zeros_like(E), np.zeros_like(U), np.zeros_like(b), np.zeros_like(W), np.zeros_like(c)
         loss = 0.0
+        # the output layer is the widest by far: it sees only real tokens, and so few at once that they stay in the CPU's cache
+        step, row = np.nonzero(mask.T)
+        dh_out = np.zeros((L, n, self.h))
+        for at in range(0, len(step), TOKENS_AT_ONCE):
+            t, i = step[at: at + TOKENS_AT_ONCE], row[at: at + TOKENS_AT_ONCE]
+            h, k = hs[t + 1, i], np.arange(len(t))
+            p = h @ W.T
+            p += c
+            p -= p.max(axis=1, keepdims=True)
+            right = p[k, tg[i, t]]
+            np.exp(p, out=p)
+            total = p.sum(axis=1)
+            loss += float((np.log(total) - right).sum())
+            p /= total[:, None]
+            p[k, tg[i, t]] -= 1.0
+            dW += p.T @ h
+            dc += p.sum(axis=0)
+            dh_out[t, i] = p @ W
         dh_next = np.zeros((n, self.h))
         for t in reversed(range(L)):
             m = mask[:, t]
-            h = hs[t + 1]
-            z = h @ W.T + c
-            zmax = z.max(axis=1, keepdims=True)
-            lse = zmax[:, 0] + np.log(np.exp(z - zmax).sum(axis=1))
-            rows = np.arange(n)
-            loss += float(((lse - z[rows, tg[:, t]]) * m).sum())
-            p = np.exp(z - lse[:, None])
-            p[rows, tg[:, t]] -= 1.0
-            p *= m[:, None]
-            dW += p.T @ h
-            dc += p.sum(axis=0)
-            dh = p @ W + dh_next
-            da = dh * (1 - h ** 2) * m[:, None]
+            dh = dh_out[t] + dh_next
+            da = dh * (1 - hs[t + 1] ** 2) * m[:, None]
             dU += da.T @ hs[t]
             db += da.sum(axis=0)
             np.add.at(dE, ids[:, t], da)
@@ -160,20 +172,16 @@ def _sums(df: DataFrame, fn, w):
 
     def run(batches):
         acc = None
-        for b in batches:
-            if b.num_rows == 0:
-                continue
+        for b in AT.in_chunks(batches):
             loss, grad, n = fn(bw.value, _lists(b, "input"), _lists(b, "target"))
             vec = np.concatenate([[loss, n], grad])
             acc = vec if acc is None else acc + vec
         if acc is not None:
             yield pa.RecordBatch.from_pydict({"k": np.arange(len(acc), dtype=np.int32), "v": acc})
 
-    rows = df.mapInArrow(run, "k int, v double").groupBy("k").agg(F.sum("v").alias("v")).collect()
+    sums = df.mapInArrow(run, "k int, v double").groupBy("k").agg(F.sum("v").alias("v")).toArrow()
     bw.unpersist()
-    out = np.zeros(max((r["k"] for r in rows), default=1) + 1)
-    for r in rows:
-        out[r["k"]] = r["v"]
+    out = np.bincount(sums["k"].to_numpy(), weights=sums["v"].to_numpy(), minlength=2)
     return float(out[0]), out[2:], int(round(out[1]))
 
 

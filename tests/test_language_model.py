@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -26,3 +27,13 @@ def test_beats_unigram_frequencies(spark, sf001):
     r = LM.language_model(spark, sf001).collect()[0]
     assert r["n_tokens"] == len(val)
     assert r["loss"] < base
+
+
+def test_many_sentences_are_not_scored_against_the_whole_dictionary_at_once():
+    m = LM.ElmanLM(4001, 4)
+    sentences = [np.array([1, 2, 3])] * 2000
+    tracemalloc.start()
+    m.loss_grad(m.init(1), sentences, sentences)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2000 * 4001 * 8  # the scores of one word of each sentence
