@@ -166,23 +166,7 @@ def train_language_model(spark: SparkSession, folder: str, vocab_size: int = 400
 
 def _sums(df: DataFrame, fn, w):
     """Arrow partial sums where the columns are variable-length id arrays."""
-    import pyarrow as pa
-
-    bw = df.sparkSession.sparkContext.broadcast(w)
-
-    def run(batches):
-        acc = None
-        for b in AT.in_chunks(batches):
-            loss, grad, n = fn(bw.value, _lists(b, "input"), _lists(b, "target"))
-            vec = np.concatenate([[loss, n], grad])
-            acc = vec if acc is None else acc + vec
-        if acc is not None:
-            yield pa.RecordBatch.from_pydict({"k": np.arange(len(acc), dtype=np.int32), "v": acc})
-
-    sums = df.mapInArrow(run, "k int, v double").groupBy("k").agg(F.sum("v").alias("v")).toArrow()
-    bw.unpersist()
-    out = np.bincount(sums["k"].to_numpy(), weights=sums["v"].to_numpy(), minlength=2)
-    return float(out[0]), out[2:], int(round(out[1]))
+    return AT.record_sums(df, lambda wv, b: fn(wv, _lists(b, "input"), _lists(b, "target")), w)
 
 
 def language_model(spark: SparkSession, folder: str, epochs: int = 8, work_dir: str | None = None) -> DataFrame:
