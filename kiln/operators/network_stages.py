@@ -64,13 +64,12 @@ class NetworkClassifier(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol
     def _fit(self, df: DataFrame) -> NetworkClassifierModel:
         network: TrainableNetwork = self.getOrDefault(self.network)
         check_features(df, self.getFeaturesCol())
-        rows = TR.cached(df.select(_as_array(df, self.getFeaturesCol()).alias("x"), F.col(self.getLabelCol()).cast("int").alias("y")))
+        with AT.packed(df.select(_as_array(df, self.getFeaturesCol()).alias("x"), F.col(self.getLabelCol()).cast("int").alias("y"))) as rows:
 
-        def evaluate(w: np.ndarray) -> tuple[float, np.ndarray]:
-            loss, g, n = AT.batch_sums(rows, ["x", "y"], network.loss_grad, w)
-            return loss / n, g / n
+            def evaluate(w: np.ndarray) -> tuple[float, np.ndarray]:
+                loss, g, n = AT.batch_sums(rows, ["x", "y"], network.loss_grad, w)
+                return loss / n, g / n
 
-        w = TR.lbfgs(evaluate, network.init(self.getSeed()), max_iter=self.getMaxIter(), tol_grad=1e-5, tol_change=1e-9)[0]
-        rows.unpersist()
+            w = TR.lbfgs(evaluate, network.init(self.getSeed()), max_iter=self.getMaxIter(), tol_grad=1e-5, tol_change=1e-9)[0]
         table = df.sparkSession.createDataFrame([(bytearray(cloudpickle.dumps(network)), w.tolist())], "network binary, weights array<double>")
         return self._copyValues(NetworkClassifierModel(table))
