@@ -77,8 +77,9 @@ def two_input_classifier(spark: SparkSession, folder: str, steps: int = 100, hid
             raise ValueError("no training rows")
         mean, spread = np.array(scales[:width]), np.array([s or 1.0 for s in scales[width:]])
         net = NN.Network([NN.Linear(width, hidden), NN.Tanh(), NN.Linear(hidden, N_SCORES + N_TARGETS)], (width,))
-        w, _ = AT.train(train, ["x", "label", "targets"], lambda wv, x, y, t: joint_loss(net, wv, (x - mean) / spread, y, t),
-                        net.init(0), TR.Adam(lr=lr), steps)
+        with AT.packed(train.select("x", "label", "targets")) as packed:
+            w, _ = AT.train(packed, ["x", "label", "targets"], lambda wv, x, y, t: joint_loss(net, wv, (x - mean) / spread, y, t),
+                            net.init(0), TR.Adam(lr=lr), steps)
 
         def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for b in AT.in_chunks(batches):
