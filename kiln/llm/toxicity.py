@@ -3,7 +3,8 @@
 Every word is the sum of hashed embeddings: of the word and of its first few bytes, so that
 inflected forms share what is learned. Filters of several widths slide over the words, the
 largest answer of each filter over the whole text is kept, and a linear layer turns these into
-a score. Training is plain numpy on a bounded sample; scoring runs in tasks over whole texts.
+a score. Every labelled text is learned from, in the tasks that hold them; scoring runs in tasks over
+whole texts.
 """
 
 from __future__ import annotations
@@ -18,15 +19,16 @@ from pyspark.sql import functions as F
 
 from kiln.llm._store import id_fold, table, with_workers
 from kiln.llm._words import Words, chunks, mix, split_words, text_buffers
+from kiln.operators.minibatches import train_in_order
 
-#: Labelled texts of each class that are learned from at most, drawn by a hash of their ids.
-SAMPLE_PER_CLASS = 1500
 BUCKETS = 1 << 15
 PREFIXES = (4, 5)
 SIZE = 12
 WIDTHS = {1: 12, 2: 6, 3: 6}
-STEPS = 700
-BATCH_WORDS = 20_000
+BATCH_TEXTS = 64
+#: Texts that a network sees at least: fewer labelled ones are visited several times.
+LEAST_VISITS = 45_000
+RATE = 0.02
 #: Score that a text of a language needs if the sample has too few texts of it to tell.
 DEFAULT_THRESHOLD = 0.5
 
@@ -138,60 +140,50 @@ def _gradients(net: Net, rows: np.ndarray, first: np.ndarray, labels: np.ndarray
     return [(np.concatenate(touched), np.concatenate(values)) if touched else None, *filters, *biases, features.T @ error, np.array([error.sum()], np.float32)]
 
 
-def train(texts: list[str], labels: np.ndarray, steps: int = STEPS, rate: float = 0.02, seed: int = 1) -> Net:
-    """Fits the network with ``steps`` steps of Adam on batches of about ``BATCH_WORDS`` words."""
-    net, draw = Net.new(seed), np.random.Generator(np.random.PCG64(seed))
-    if not len(texts) or labels.min() == labels.max():
-        net.out[:] = 0
-        net.shift[:] = 0 if not len(texts) else 4 * (2 * labels[0] - 1)
-        return net
-    offsets, raw = text_buffers(pa.array(texts, pa.string()))
-    split = [split_words(offsets[i: j + 1] - offsets[i], raw[offsets[i]: offsets[j]]) for i, j in chunks(offsets)]
-    rows = np.concatenate([buckets(w) for w in split]).astype(np.int32)
-    counts = np.concatenate([w.counts() for w in split])
-    first = np.concatenate([[0], np.cumsum(counts)])
-    weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
-    state = [(np.zeros_like(p), np.zeros_like(p)) for p in net.parameters()]
-    step = 0 if len(rows) else steps
-    while step < steps:
-        order = draw.permutation(len(texts))
-        for batch in np.split(order, np.flatnonzero(np.diff(np.cumsum(counts[order]) // BATCH_WORDS)) + 1):
-            at = np.concatenate([np.arange(first[t], first[t + 1]) for t in batch])
-            inner = np.concatenate([[0], np.cumsum(counts[batch])])
-            if not len(at) or step == steps:
-                continue
-            step += 1
-            size = rate * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for p, g, (m, v) in zip(net.parameters(), _gradients(net, rows[at], inner, labels[batch], weight[batch]), state):
-                if isinstance(g, tuple):  # only the rows in use move
-                    used, which = np.unique(g[0], return_inverse=True)
-                    total = np.zeros((len(used), SIZE), np.float32)
-                    np.add.at(total, which, g[1])
-                    m[used] = 0.9 * m[used] + 0.1 * total
-                    v[used] = 0.999 * v[used] + 0.001 * total**2
-                    p[used] -= size * m[used] / (np.sqrt(v[used]) + 1e-7)
-                elif g is not None:
-                    m[:] = 0.9 * m + 0.1 * g
-                    v[:] = 0.999 * v + 0.001 * g**2
-                    p -= size * m / (np.sqrt(v) + 1e-7)
-    return net
-
-
-def calibrate(score: np.ndarray, labels: np.ndarray, languages: list[str | None], least: int = 20) -> dict[str, float]:
+def _learn(state: tuple[Net, list, int], batch: pa.RecordBatch, toxic_share: float) -> tuple[tuple[Net, list, int], float, int]:
+    """A step of Adam on a batch with text and toxic, or several if its texts are very long. Both
+    classes weigh the same over all batches."""
+    net, moments, step = state
+    offsets, raw = text_buffers(batch.column("text"))
+    truth = batch.column("toxic").to_numpy().astype(np.float32)
+    for i, j in chunks(offsets):
+        words, labels = split_words(offsets[i: j + 1] - offsets[i], raw[offsets[i]: offsets[j]]), truth[i:j]
+        rows = buckets(words)
+        if not len(rows):
+            continue
+        step += 1
+        size = RATE * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        weight = np.where(labels == 1, 0.5 / toxic_share, 0.5 / (1 - toxic_share))
+        for p, g, (m, v) in zip(net.parameters(), _gradients(net, rows, words.first, labels, weight), moments):
+            if isinstance(g, tuple):  # only the rows in use move
+                used, which = np.unique(g[0], return_inverse=True)
+                total = np.zeros((len(used), SIZE), np.float32)
+                np.add.at(total, which, g[1])
+                m[used] = 0.9 * m[used] + 0.1 * total
+                v[used] = 0.999 * v[used] + 0.001 * total**2
+                p[used] -= size * m[used] / (np.sqrt(v[used]) + 1e-7)
+            elif g is not None:
+                m[:] = 0.9 * m + 0.1 * g
+                v[:] = 0.999 * v + 0.001 * g**2
+                p -= size * m / (np.sqrt(v) + 1e-7)
+    return (net, moments, step), 0.0, len(truth)
+
+
+def calibrate(score: np.ndarray, labels: np.ndarray, languages: list[str | None], least: int = 20, texts: np.ndarray | None = None) -> dict[str, float]:
     """Per language the threshold with the best balanced accuracy, in the middle of the gap that
-    it lies in. Languages with fewer than ``least`` texts of either class have none."""
-    out = {}
+    it lies in. Languages with fewer than ``least`` texts of either class have none. ``texts`` says how many
+    texts each entry stands for, one by default."""
+    out, texts = {}, np.ones(len(score)) if texts is None else texts
     for language in sorted({x for x in languages if x is not None}):
         own = np.array([x == language for x in languages])
-        s, y = score[own], labels[own]
-        if min((y == 1).sum(), (y == 0).sum()) < least:
+        order = np.argsort(score[own], kind="stable")
+        s, toxic, clean = score[own][order], (texts * (labels == 1))[own][order], (texts * (labels == 0))[own][order]
+        if min(toxic.sum(), clean.sum()) < least:
             continue
-        order = np.argsort(s)
-        s, y = s[order], y[order]
-        below = np.concatenate([[0], np.cumsum(y == 0)]) / (y == 0).sum()
-        above = 1 - np.concatenate([[0], np.cumsum(y == 1)]) / (y == 1).sum()
+        right = np.concatenate([[0], np.cumsum(clean)]) / clean.sum() + 1 - np.concatenate([[0], np.cumsum(toxic)]) / toxic.sum()
+        right[1:-1][s[1:] == s[:-1]] = 0  # no threshold parts equal scores
         edges = (np.concatenate([[0], s]) + np.concatenate([s, [1]])) / 2
-        out[language] = float(edges[np.argmax(below + above)])
+        out[language] = float(edges[np.argmax(right)])
     return out
 
 
@@ -207,26 +199,33 @@ def _scorer(sent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatc
     return run
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Net:
-    """Learns from up to ``per_class`` texts of each class of ``labels`` (doc_id, toxic 0 or 1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, seed: int = 1) -> Net:
+    """Learns from every text that ``labels`` (doc_id, toxic 0 or 1) names.
 
     A document with both labels counts as toxic. Labels without a document, and documents without a
-    text, are left out. ``lang`` of ``docs``, if there, is only used to set thresholds.
+    text, are left out. ``lang`` of ``docs``, if there, is only used to set thresholds, by the scores of the
+    same texts, rounded to thousandths.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = [known.where(F.col("toxic") == k).orderBy(F.xxhash64(F.lit("toxicity"), "doc_id"), "doc_id").limit(per_class) for k in (0, 1)]
     language = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
-    rows = (
-        docs.where("text is not null").select("doc_id", "text", language.alias("lang"))
-        .join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id").orderBy("doc_id", "text").collect()
-    )
-    truth = np.array([r["toxic"] for r in rows], dtype=np.float32)
-    texts = [r["text"] for r in rows]
-    net = train(texts, truth)
-    if texts:
-        offsets, raw = text_buffers(pa.array(texts, pa.string()))
-        score = np.concatenate([scores(net, split_words(offsets[i: j + 1] - offsets[i], raw[offsets[i]: offsets[j]])) for i, j in chunks(offsets)])
-        net.thresholds = calibrate(score, truth, [r["lang"] for r in rows])
+    rows = with_workers(docs).where("text is not null").select("doc_id", "text", language.alias("lang")).join(known, "doc_id")
+    counts = dict(rows.groupBy("toxic").count().collect())
+    net, total = Net.new(seed), sum(counts.values())
+    if len(counts) < 2:
+        net.out[:] = 0
+        net.shift[:] = 4 * (2 * next(iter(counts)) - 1) if counts else 0
+    else:
+        share, rounds = counts[1] / total, -(-LEAST_VISITS // total)
+        visits = rows.select("text", "toxic", "doc_id", F.explode(F.sequence(F.lit(1), F.lit(rounds))).alias("_round"))
+        visits = visits.select("text", "toxic", F.xxhash64("_round", "doc_id").alias("visit"))
+        start = net, [(np.zeros_like(p), np.zeros_like(p)) for p in net.parameters()], 0
+        (net, _, _), _ = train_in_order(visits, "visit", BATCH_TEXTS, seed, 0, lambda state, batch: _learn(state, batch, share), start)
+    # texts are scored where they are, and only their scores meet the labels
+    scored = score_toxicity(docs.where("text is not null").select("doc_id", "text", language.alias("lang")).where("lang is not null"), net)
+    judged = scored.select("doc_id", "lang", F.round("score", 3).alias("score")).join(known.withColumnRenamed("toxic", "truth"), "doc_id")
+    found = judged.groupBy("lang", "truth", "score").count().collect()
+    net.thresholds = calibrate(*(np.array([r[c] for r in found], dtype=float) for c in ("score", "truth")), [r["lang"] for r in found],
+                               texts=np.array([r["count"] for r in found], dtype=float))
     return net
 
 

@@ -87,6 +87,14 @@ def test_learns_and_handles_odd_rows(spark):
     assert {r.score for r in score_toxicity(odd, unfitted).collect()} == {0.5}
 
 
+def test_every_labelled_text_is_learned_from(spark):
+    # invented texts: one bad word is in a thousandth of them, which no small sample would hold often enough
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "CASE WHEN id % 1000 = 7 THEN 'rare zorgle here' WHEN id % 2 = 1 THEN 'some grumbo here' ELSE concat('some word', id % 50, ' here') END AS text")
+    net = fit_toxicity(docs, docs.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS toxic"))
+    texts = spark.createDataFrame([("a zorgle",), ("a grumbo",), ("a word3",)], "text string")
+    assert [r.predicted for r in score_toxicity(texts, net).collect()] == [1, 1, 0]
+
+
 def test_held_out_documents(spark, sf01):
     truth = spark.read.parquet(f"{sf01}/labels.parquet").selectExpr("doc_id", "toxic as truth")
     rows = document_toxicity(spark, sf01).join(truth, "doc_id").where("held_out").collect()
