@@ -11,8 +11,6 @@ every step goes to a history table; weights and solver state are checkpointed ea
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.operators import arrow_training as AT
+from kiln.operators import checkpoints as CP
 from kiln.operators import training as TR
 from kiln.operators import vocab as V
 from kiln.plans import text as TXP
@@ -32,8 +31,11 @@ TOKENS_AT_ONCE = 128
 
 
 class ElmanLM:
-    def __init__(self, vocab: int, hidden: int = 32):
-        self.v, self.h = vocab, hidden
+    """The maths of the network. The output layer, which is the widest by far, is trained in ``dtype``;
+    everything else, and sums over tokens, are in double precision."""
+
+    def __init__(self, vocab: int, hidden: int = 32, dtype: type = np.float64):
+        self.v, self.h, self.dtype = vocab, hidden, dtype
         self.sizes = [vocab * hidden, hidden * hidden, hidden, vocab * hidden, vocab]
 
     def init(self, seed: int = 0, log_freq: np.ndarray | None = None) -> np.ndarray:
@@ -68,7 +70,9 @@ class ElmanLM:
         n, L = ids.shape
         hs = np.zeros((L + 1, n, self.h))
         for t in range(L):
-            hs[t + 1] = np.where(mask[:, t:t + 1], np.tanh(E[ids[:, t]] + hs[t] @ U.T + b), hs[t])
+            own = np.flatnonzero(mask[:, t])  # few sequences are as long as the longest
+            hs[t + 1] = hs[t]
+            hs[t + 1, own] = np.tanh(E[ids[own, t]] + hs[t, own] @ U.T + b)
         return hs, ids, mask
 
     def logits(self, w, h):
@@ -80,35 +84,40 @@ class ElmanLM:
         hs, ids, mask = self.forward(w, inputs)
         tg, _ = self._pad(targets)
         n, L = ids.shape
-        dE, dU, db, dW, dc = np.zeros_like(E), np.zeros_like(U), np.zeros_like(b), np.zeros_like(W), np.zeros_like(c)
+        dE, dW, dc = np.zeros_like(E), np.zeros_like(W), np.zeros_like(c)
         loss = 0.0
-        # the output layer is the widest by far: it sees only real tokens, and so few at once that they stay in the CPU's cache
+        # the output layer sees only real tokens, and so few at once that they stay in the CPU's cache
         step, row = np.nonzero(mask.T)
-        dh_out = np.zeros((L, n, self.h))
+        dh_out = np.zeros((len(step), self.h))
+        out = np.hstack([W, c[:, None]]).astype(self.dtype)  # the bias is the weight of a state that is always 1
+        states = np.hstack([hs[step + 1, row], np.ones((len(step), 1))]).astype(self.dtype)
+        wanted = tg[row, step]
         for at in range(0, len(step), TOKENS_AT_ONCE):
-            t, i = step[at: at + TOKENS_AT_ONCE], row[at: at + TOKENS_AT_ONCE]
-            h, k = hs[t + 1, i], np.arange(len(t))
-            p = h @ W.T
-            p += c
+            h, y = states[at: at + TOKENS_AT_ONCE], wanted[at: at + TOKENS_AT_ONCE]
+            k = np.arange(len(y))
+            p = h @ out.T
             p -= p.max(axis=1, keepdims=True)
-            right = p[k, tg[i, t]]
+            right = p[k, y]
             np.exp(p, out=p)
             total = p.sum(axis=1)
-            loss += float((np.log(total) - right).sum())
-            p /= total[:, None]
-            p[k, tg[i, t]] -= 1.0
-            dW += p.T @ h
-            dc += p.sum(axis=0)
-            dh_out[t, i] = p @ W
-        dh_next = np.zeros((n, self.h))
+            loss += float((np.log(total) - right).sum(dtype=np.float64))
+            p[k, y] -= total  # all of p is still to be divided by total: cheaper where there are fewer columns
+            d = p.T @ (h / total[:, None])
+            dW += d[:, :-1]
+            dc += d[:, -1]
+            dh_out[at: at + len(y)] = (p @ out)[:, :-1] / total[:, None]
+        dh_next, da = np.zeros((n, self.h)), np.zeros((len(step), self.h))
+        first = np.searchsorted(step, np.arange(L + 1))
         for t in reversed(range(L)):
-            m = mask[:, t]
-            dh = dh_out[t] + dh_next
-            da = dh * (1 - hs[t + 1] ** 2) * m[:, None]
-            dU += da.T @ hs[t]
-            db += da.sum(axis=0)
-            np.add.at(dE, ids[:, t], da)
-            dh_next = da @ U + dh * (~m)[:, None]
+            now = slice(first[t], first[t + 1])
+            da[now] = (dh_out[now] + dh_next[row[now]]) * (1 - hs[t + 1, row[now]] ** 2)
+            dh_next[row[now]] = da[now] @ U
+        dU, db = da.T @ hs[step, row], da.sum(axis=0)
+        if len(step):
+            words = ids[row, step]
+            order = np.argsort(words, kind="stable")
+            seen, starts = np.unique(words[order], return_index=True)
+            dE[seen] = np.add.reduceat(da[order], starts)
         grad = np.concatenate([dE.reshape(-1), dU.reshape(-1), db, dW.reshape(-1), dc])
         return loss, grad, int(mask.sum())
 
@@ -117,9 +126,9 @@ class ElmanLM:
         return self.logits(w, hs[-1]).argmax(axis=1)
 
 
-def _pairs_by_file(spark, folder, vocab_size):
-    """(line_id, pos, file, input, target) for every corpus file, ids from the train.txt dictionary."""
-    ids = TXP.token_ids(spark, folder, vocab_size)
+def _pairs_by_file(spark, folder, kept, k):
+    """(line_id, pos, file, input, target) for every corpus file, ids from the ``k`` words ``kept``."""
+    ids = V.lookup_ids(TXP.sentence_tokens(spark, folder), ["line_id", "pos"], "tokens", kept, unknown_id=k)
     files = read_table(spark, folder, "corpus_lines").select("line_id", "file")
     n = F.size("ids") - 1
     return ids.join(files, "line_id").select(
@@ -128,17 +137,18 @@ def _pairs_by_file(spark, folder, vocab_size):
 
 
 def _lists(b, name):
-    return [np.asarray(v, dtype=np.int64) for v in b.column(name).to_pylist()]
+    ends = np.cumsum(np.asarray(b.column(name).value_lengths()))
+    return np.split(b.column(name).flatten().to_numpy().astype(np.int64), ends[:-1])
 
 
 def train_language_model(spark: SparkSession, folder: str, vocab_size: int = 4000, hidden: int = 32, epochs: int = 8,
                          lr: float = 0.01, work_dir: str | None = None):
     work = work_dir or new_work_dir(spark, "language-model")
-    d = TXP.corpus_dictionary(spark, folder, vocab_size)
-    V.save_dictionary(d, f"{work}/dictionary")
-    k = d.filter("kept").count()
-    model = ElmanLM(k + 1, hidden)
-    pairs = TR.cached_evenly(_pairs_by_file(spark, folder, vocab_size))
+    V.save_dictionary(TXP.corpus_dictionary(spark, folder, vocab_size), f"{work}/dictionary")
+    kept = V.load_dictionary(spark, f"{work}/dictionary").filter("kept")
+    k = kept.count()
+    model = ElmanLM(k + 1, hidden, np.float32)
+    pairs = TR.cached_evenly(_pairs_by_file(spark, folder, kept, k))
     train = pairs.filter(F.col("file") == "train.txt").select("input", "target")
     freq = train.select(F.explode("target").alias("t")).groupBy("t").count().collect()
     counts = np.ones(k + 1)
@@ -148,17 +158,12 @@ def train_language_model(spark: SparkSession, folder: str, vocab_size: int = 400
     w = model.init(0, log_freq)
     solver = TR.Adam(lr=lr)
 
-    def fn(wv, inp, tgt):
-        return model.loss_grad(wv, [np.asarray(a, dtype=np.int64) for a in inp], [np.asarray(a, dtype=np.int64) for a in tgt])
-
     history = []
     for e in range(epochs):
-        loss, g, n = _sums(train, fn, w)
+        loss, g, n = _sums(train, model.loss_grad, w)
         w = solver.update(w, g / max(n, 1), e)
         history.append(("lm", e + 1, loss / max(n, 1), solver.rate(e)))
-        state = json.dumps({"epoch": e + 1, "state": solver.state_dict()})
-        spark.createDataFrame([(e + 1, w.tolist(), state)], "epoch int, weights array<double>, solver string") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{work}/checkpoint")
+        CP.save_checkpoint(spark, f"{work}/checkpoint", e + 1, w, solver)
     spark.createDataFrame(history, "run string, step bigint, loss double, rate double").coalesce(1) \
         .write.mode("append").parquet(f"{work}/history")
     return model, w, pairs, log_freq
@@ -186,7 +191,7 @@ def generate(spark: SparkSession, folder: str, prompt_len: int = 3, n_words: int
     by ``n_words`` words with the trained model (line_id, pos, prompt, generated)."""
     work = new_work_dir(spark, "generate")
     model, w, pairs, _ = train_language_model(spark, folder, epochs=epochs, work_dir=work)
-    words = TXP.corpus_dictionary(spark, folder).filter("kept").select("word", "index").collect()
+    words = V.load_dictionary(spark, f"{work}/dictionary").filter("kept").select("word", "index").collect()
     names = {r["index"]: r["word"] for r in words}
     bw = spark.sparkContext.broadcast(w)
     bnames = spark.sparkContext.broadcast(names)

@@ -1,3 +1,4 @@
+import time
 import tracemalloc
 from collections import Counter
 
@@ -37,3 +38,19 @@ def test_many_sentences_are_not_scored_against_the_whole_dictionary_at_once():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 2000 * 4001 * 8  # the scores of one word of each sentence
+
+
+def test_single_precision_is_faster_and_gives_the_same_gradient():
+    draw = np.random.default_rng(0)
+    sentences = [draw.integers(0, 4001, 12) for _ in range(256)]
+    took, found = {}, {}
+    for dtype in (np.float64, np.float32):
+        m = LM.ElmanLM(4001, 32, dtype)
+        w = m.init(1)
+        for _ in range(3):
+            began = time.process_time()
+            found[dtype] = m.loss_grad(w, sentences, sentences)
+            took[dtype] = min(took.get(dtype, np.inf), time.process_time() - began)
+    assert abs(found[np.float32][0] / found[np.float64][0] - 1) < 1e-6
+    np.testing.assert_allclose(found[np.float32][1], found[np.float64][1], atol=1e-3)
+    assert took[np.float32] < took[np.float64]
