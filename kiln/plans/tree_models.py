@@ -70,14 +70,15 @@ def fit_tree_model(train: DataFrame, path: str, epochs: int = 12, batch_size: in
         return (solver.update(w, g / n + decay * w, step), solver, step + 1), loss, n
 
     trees = TR.cached(train.select("tree", "parents", "node_labels", "leaves"))
+    n_trees = trees.count()
     state, history = (net.start(seed), TR.Adam(lr=rate), 0), []
     for epoch in range(epochs):
-        state, log = train_in_order(trees, "tree", batch_size, seed, epoch, update, state)
+        state, log = train_in_order(trees, "tree", batch_size, seed, epoch, update, state, n_rows=n_trees)
         history.append((epoch + 1, sum(loss for loss, _ in log) / max(sum(n for _, n in log), 1)))
     w = state[0]
     trees.unpersist()
     spark.createDataFrame(history, "epoch int, loss double").coalesce(1).write.parquet(f"{path}/history")
-    spark.createDataFrame([(hidden, w.tolist())], "hidden int, weights array<double>").write.parquet(f"{path}/model")
+    spark.createDataFrame([(hidden, w.tolist())], "hidden int, weights array<double>").coalesce(1).write.parquet(f"{path}/model")
 
 
 def load_tree_model(spark: SparkSession, path: str) -> tuple[TreeLSTM, np.ndarray]:
@@ -104,7 +105,8 @@ def tree_sentiment(spark: SparkSession, folder: str, epochs: int = 12, work_dir:
     """Train on the treebank's train split and report how often the sentiment of whole sentences is right
     in the others (split, n, top1)."""
     path = work_dir or new_work_dir(spark, "tree-model")
-    trees = treebank_trees(spark, folder)
+    treebank_trees(spark, folder).write.parquet(f"{path}/trees")  # read by training and by judging
+    trees = spark.read.parquet(f"{path}/trees")
     fit_tree_model(trees.filter("split = 'train'"), path, epochs)
     return root_accuracy(trees.filter("split <> 'train'"), path)
 
