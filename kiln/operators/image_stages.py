@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from typing import Callable
 
-import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -18,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.operators import images as IM
-from kiln.operators.joins import broadcast_if_small
 from kiln.operators.table_model import TableModel
 from kiln.session import new_work_dir
 
@@ -92,9 +90,8 @@ class ChannelScalerModel(TableModel):
     channel that never varied, or wasn't seen, stays as it is."""
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        joined = df.join(broadcast_if_small(self.table), "channels", "left")
-        divide = lambda x, std: x if std is None else x / np.where(np.equal(std, 0), 1.0, std)
-        return IM.per_image(joined, divide, [F.col("deviations")], _others(df, "deviations"))
+        divisors = F.transform("deviations", lambda std: F.when(std == 0, 1.0).otherwise(std))
+        return IM.divide_channels(df, self.table.select("channels", divisors.alias("divisors")), _others(df, "divisors"))
 
 
 class ChannelScaler(_TableEstimator):

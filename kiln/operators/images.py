@@ -195,9 +195,20 @@ def mean_images(df: DataFrame) -> DataFrame:
 
 
 def subtract_mean(df: DataFrame, means: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Subtract the mean image of the same shape; shapes without a mean are left out."""
-    joined = df.join(broadcast_if_small(means), SHAPE, "inner")
-    return per_image(joined, lambda x, m: x - np.reshape(m, x.shape), [F.col("mean")], keep)
+    """Subtract the mean image of the same shape; shapes without a mean are left out. The means
+    never reach a Python worker, where every image would carry a copy."""
+    images = decode(df, keep) if "pixels" in df.columns else df.select("image_id", *SHAPE, "data", *keep)
+    change = F.zip_with("data", "mean", lambda x, m: (x - m).cast("float"))
+    return images.join(broadcast_if_small(means), SHAPE, "inner").select("image_id", *SHAPE, change.alias("data"), *keep)
+
+
+def divide_channels(df: DataFrame, divisors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Divide every stored channel by its number in ``divisors`` (channels, divisors); images with a
+    number of channels that isn't there stay as they are."""
+    images = decode(df, keep) if "pixels" in df.columns else df.select("image_id", *SHAPE, "data", *keep)
+    change = F.transform("data", lambda x, i: (x / F.get("divisors", i % F.col("channels"))).cast("float"))
+    joined = images.join(broadcast_if_small(divisors), "channels", "left")
+    return joined.select("image_id", *SHAPE, F.when(F.col("divisors").isNull(), F.col("data")).otherwise(change).alias("data"), *keep)
 
 
 def _bilinear(x: np.ndarray, out_h: int, out_w: int) -> np.ndarray:

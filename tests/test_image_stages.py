@@ -47,3 +47,8 @@ def test_stages_keep_other_columns_and_come_back_from_disk(spark, tmp_path):
     for i, name, data in by_id(again.transform(df.where("image_id in (1, 4)"))):
         assert name == f"n{i}"
         np.testing.assert_allclose(data, [(i - 2) / deviation, 0, (i - 2) / deviation], atol=1e-5)
+
+
+def test_only_decoding_and_planes_need_python(spark, sf001, tmp_path, capsys):
+    P.prepared_held_out(spark, sf001, str(tmp_path / "m")).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 2  # each one more is a worker for every running task
