@@ -1,6 +1,8 @@
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 
+from kiln.operators import nms
 from kiln.operators.nms import greedy_keep
 from kiln.plans import trees as TP
 from tests.oracle import check
@@ -50,6 +52,41 @@ def test_greedy_keep_identical_boxes():
     assert kept == [1, 2]
 
 
+def _boxes(n_groups: int, n: int) -> pd.DataFrame:
+    rng = np.random.default_rng(3)
+    m = n_groups * n
+    x, y = rng.uniform(0, 40, (2, m)).astype(np.float32)
+    boxes = pd.DataFrame({"det_id": np.arange(m), "image_id": np.arange(m) // (2 * n), "class_id": (np.arange(m) // n % 2).astype(np.int32),
+                          "x1": x, "y1": y, "x2": x + 20, "y2": y + 20, "score": rng.integers(0, 5, m).astype(np.float32)})
+    return boxes.sort_values(["image_id", "class_id", "score", "det_id"], ascending=[True, True, False, True], ignore_index=True)
+
+
+def test_groups_of_a_batch_are_suppressed_together(monkeypatch):
+    calls = []
+    monkeypatch.setattr(nms, "greedy_keep", lambda *args: calls.append(1) or greedy_keep(*args))
+    boxes = _boxes(200, 6)
+    got = pd.concat(nms._suppress_sorted(0.4)([boxes]))
+    assert dict(zip(got["det_id"], got["rank"])) == _brute(boxes.to_dict("records"), 0.4)
+    assert len(calls) == 2  # whole groups, and the last one, which the next batch could go on with
+
+
+def test_groups_are_cut_by_batches_anywhere():
+    boxes = _boxes(5, 9)
+    for size in (1, 4, 9, 20):
+        got = pd.concat(nms._suppress_sorted(0.4)(boxes[i:i + size] for i in range(0, len(boxes), size)))
+        assert dict(zip(got["det_id"], got["rank"])) == _brute(boxes.to_dict("records"), 0.4)
+
+
+def test_boxes_without_image_or_class_are_not_kept(spark):
+    rows = [(1, 7, 1, 0.9), (1, 7, 1, 0.9), (2, None, 1, 0.8), (3, 7, None, 0.7), (4, None, None, None), (5, 8, 2, 0.6)]
+    boxes = spark.createDataFrame([(d, i, c, 0.0, 0.0, 9.0, 9.0, s) for d, i, c, s in rows],
+                                  "det_id long, image_id long, class_id int, x1 float, y1 float, x2 float, y2 float, score float")
+    kept, quarantine = nms.suppress(boxes)
+    assert sorted((r["det_id"], r["rank"]) for r in kept.collect()) == [(1, 1), (5, 1)]
+    assert [r["det_id"] for r in quarantine.collect()] == [4]
+    assert nms.suppress(boxes.limit(0))[0].collect() == []
+
+
 def test_align_matches_sql(spark, sf001, odd):
     for folder in (sf001, odd):
         check(TP.tree_lines_align(spark, folder), folder, TP.ALIGN_SQL, ["split", "line_no"])
