@@ -2,6 +2,8 @@ from collections import Counter
 
 import pytest
 
+from kiln.operators import text as TX
+from kiln.operators import vocab as V
 from kiln.plans import posts as PP
 from kiln.plans import text as TP
 from tests import brute_text as R
@@ -64,6 +66,18 @@ def test_small_vocabulary_discards(spark, sf001):
     assert rows == {w: c for w, c in counts.items() if w not in index}
 
 
+def test_word_counts_cut_each_text_once(spark):
+    texts = spark.createDataFrame([(1, "b a. b"), (2, ""), (3, None)], "line_id long, text string")
+    counts = V.word_counts(texts.select(TX.tokens("text").alias("tokens")))
+    assert {r["word"]: r["count"] for r in counts.collect()} == {"a": 1, "b": 2, ".": 1}
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
+def test_word_counts_of_odd_arrays(spark):
+    rows = spark.createDataFrame([(["a", None, "a"],), ([],), (None,), ([None],)], "tokens array<string>")
+    assert {r["word"]: r["count"] for r in V.word_counts(rows).collect()} == {"a": 2, None: 2}
+
+
 def test_ids_and_pairs_match_python(spark, sf001):
     counts, index = R.dictionary(sf001)
     k = len(index)
