@@ -73,6 +73,13 @@ def test_word_counts_cut_each_text_once(spark):
     assert counts._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
 
 
+def test_dictionary_of_ids_reads_stored_counts(spark, sf0001, monkeypatch):
+    plans, dictionary = [], V.dictionary
+    monkeypatch.setattr(V, "dictionary", lambda counts, n: plans.append(counts._jdf.queryExecution().optimizedPlan().toString()) or dictionary(counts, n))
+    assert TP.next_token_pairs(spark, sf0001).count() > 0
+    assert len(plans) == 1 and "regexp_extract_all" not in plans[0]
+
+
 def test_word_counts_of_odd_arrays(spark):
     rows = spark.createDataFrame([(["a", None, "a"],), ([],), (None,), ([None],)], "tokens array<string>")
     assert {r["word"]: r["count"] for r in V.word_counts(rows).collect()} == {"a": 2, None: 2}
@@ -107,6 +114,13 @@ def test_small_vocab_words_round_trip(spark, sf001):
             assert w == o if o in index else w in discards
 
 
+def test_one_hot_samples_match_pairs(spark, sf0001):
+    pairs = {(r["line_id"], r["pos"]): (r["input"], r["target"]) for r in TP.next_token_pairs(spark, sf0001).collect()}
+    longest = max(len(i) for i, _ in pairs.values())
+    got = {(r["line_id"], r["pos"]): (r["hot"], r["label"]) for r in TP.one_hot_samples(spark, sf0001).collect()}
+    assert got == {k: (i + t[-1:] * (longest - len(i)), [x + 1 for x in t] + [i[0] + 1] * (longest - len(i))) for k, (i, t) in pairs.items()}
+
+
 def test_length_batches_laws(spark, sf001):
     rows = TP.length_batches(spark, sf001, batch_size=7).collect()
     ordered = sorted(rows, key=lambda r: (r["length"], r["line_id"], r["pos"]))
