@@ -188,6 +188,16 @@ def test_post_jobs_match_python(spark, sf001, odd):
             assert fitted[p] == ids
 
 
+def test_ascii_words_of_odd_texts(spark):
+    texts = [None, "", " \n", "ab cde-FGH1ijkl", "Stra\u00dfe na\u00efve", "\u212aelvin \u0130stanbul", "x" * 70000]  # a Kelvin sign becomes k in lower case
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    for least in (0, 1, 3):
+        got = rows.select("n", TX.ascii_words("text", least).alias("w"))
+        assert {r["n"]: r["w"] for r in got.collect()} == {n: None if t is None else R.ascii_words(t, max(least, 1)) for n, t in enumerate(texts)}
+        assert got._jdf.queryExecution().optimizedPlan().toString().count("regexp") == 1
+        assert "split(" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_split_sides_are_stable(spark, sf001):
     a = {r["post_id"]: r["side"] for r in PP.train_validation_sides(spark, sf001).collect()}
     b = {r["post_id"]: r["side"] for r in PP.train_validation_sides(spark, sf001).repartition(5).collect()}
